@@ -33,6 +33,12 @@ def oid(c: Column | str) -> Column:
     return col_of(c).getField("$oid")
 
 
+def doc_id(wrapper: Column | str) -> Column:
+    """A document's own id: the ``$oid`` text when it is a JSON string, else null."""
+    v = col_of(wrapper).getField("$oid")
+    return F.when(F.schema_of_variant(v) == "STRING", F.try_variant_get(v, "$", "string"))
+
+
 def variant_oid(v: Column | str) -> Column:
     """An id that is either ``{"$oid": text}`` or a plain string, read as variant."""
     v = col_of(v)

@@ -18,10 +18,12 @@ Submissions additionally carry their own ``_id``.
 
 OID = "struct<`$oid`: string>"
 DATE = "struct<`$date`: variant>"
+# A document's own id is read as variant: only a JSON string counts as an id.
+DOC_ID = "struct<`$oid`: variant>"
 
 # Form document: 78 top-level fields in the store's declared order.
 FORM_DDL = f"""
-_id {OID},
+_id {DOC_ID},
 formSchedule struct<schedules: array<string>>,
 project {OID},
 projects array<{OID}>,
@@ -162,7 +164,7 @@ maskingConfig array<string>
 # Submission document: its own _id plus 33 top-level fields in declared order.
 _ANSWER = f"array<struct<label: string, textValue: string, value: string, _id: {OID}>>"
 SUBMISSION_DDL = f"""
-_id {OID},
+_id {DOC_ID},
 appVersion string,
 formId int,
 formUiniqueId {OID},
@@ -206,7 +208,7 @@ __v int
 """
 
 # The few fields every line is checked for before anything else is read.
-ENVELOPE_DDL = f"_id {OID}, modifiedAt {DATE}, createdAt {DATE}"
+ENVELOPE_DDL = f"_id {DOC_ID}, modifiedAt {DATE}, createdAt {DATE}"
 
 CORRUPT_COLUMN = "_corrupt_record"
 

@@ -84,7 +84,7 @@ def parse_forms(current: DataFrame) -> DataFrame:
 
 def form_meta(parsed: DataFrame) -> DataFrame:
     """One row per form with its header fields, ids unwrapped and dates as instants."""
-    cols = [C.oid("f._id").alias("form_id")]
+    cols = [F.col("form_id")]
     for out, src in _META_COLUMNS:
         c = F.col(f"f.{src}")
         if src in _OID_FIELDS:

@@ -67,7 +67,7 @@ def parsed_lines(lines: DataFrame, collection: Collection) -> DataFrame:
     ddl = FORM_DDL if collection.code == "f" else SUBMISSION_DDL
     doc = F.from_json("raw_json", compact(ddl))
     out = lines.where("valid").select("line_no", "doc_id", "version", doc.alias("d"))
-    top = out.select("line_no", "doc_id", "version", "d.*")
+    top = out.select("line_no", "doc_id", "version", "d.*").drop("_id")
     for name, dtype in top.dtypes:
         if dtype.startswith("struct<$date"):
             top = top.withColumn(name, C.date_value(F.col(name)))

@@ -38,7 +38,7 @@ def envelope_fields(raw_json: Column | str = "raw_json") -> list[Column]:
     also proves the line parses.
     """
     head = F.from_json(C.col_of(raw_json), compact(ENVELOPE_DDL))
-    doc_id = C.oid(head.getField("_id"))
+    doc_id = C.doc_id(head.getField("_id"))
     version = F.coalesce(C.date_value(head.getField("modifiedAt")), C.date_value(head.getField("createdAt")))
     return [doc_id.alias("doc_id"), version.alias("version")]
 
