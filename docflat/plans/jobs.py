@@ -500,3 +500,66 @@ def merge_load_state(spark, root, run_time=None):
 def reconcile_load_state(spark, root):
     """What the load state recorded against what the exports now hold, per document."""
     return incremental.reconcile_load_state(_current_both(spark, root), read_load_state(spark, root))
+
+
+# ---------------------------------------------------------------- loads
+
+
+def load_forms(spark, root):
+    """Full load of the 16 form tables into a fresh target; returns the receipts."""
+    from docflat.plans import loads
+
+    return loads.full_load(spark, root, FORMS, loads.new_target(spark, "load_forms"))
+
+
+def load_submissions(spark, root):
+    """Full load of the 6 submission tables into a fresh target; returns the receipts."""
+    from docflat.plans import loads
+
+    return loads.full_load(spark, root, SUBMISSIONS, loads.new_target(spark, "load_submissions"))
+
+
+def incremental_form_load(spark, root):
+    """Load new or changed forms against the recorded load state; returns each document's action."""
+    from docflat.plans import loads
+
+    actions, _ = loads.incremental_load(
+        spark, root, FORMS, read_load_state(spark, root), loads.new_target(spark, "incremental_form_load")
+    )
+    return actions
+
+
+def incremental_submission_load(spark, root):
+    """Load new or changed submissions against the recorded load state; returns each document's action."""
+    from docflat.plans import loads
+
+    actions, _ = loads.incremental_load(
+        spark, root, SUBMISSIONS, read_load_state(spark, root), loads.new_target(spark, "incremental_submission_load")
+    )
+    return actions
+
+
+def load_manifest(spark, root):
+    """Receipts of one incremental run over both collections, one per destination table."""
+    from docflat.plans import loads
+
+    target = loads.new_target(spark, "incremental_load")
+    state = read_load_state(spark, root)
+    manifests = [loads.incremental_load(spark, root, c, state, target)[1] for c in COLLECTIONS]
+    return manifests[0].unionByName(manifests[1])
+
+
+def load_first_submission(spark, root):
+    """The command-line run for one document: rebuild the first current submission's rows.
+
+    The target first receives a full load, so the run visibly replaces one
+    document and leaves every other one as it was.
+    """
+    from docflat.plans import loads
+
+    target = loads.new_target(spark, "load_single_document")
+    loads.full_load(spark, root, SUBMISSIONS, target)
+    first = documents.first_document(spark, root, SUBMISSIONS).first()
+    if first is None:
+        raise LookupError("the submission export holds no valid document")
+    return loads.load_single_document(spark, root, SUBMISSIONS.code, first["doc_id"], target)
