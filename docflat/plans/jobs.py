@@ -563,3 +563,43 @@ def load_first_submission(spark, root):
     if first is None:
         raise LookupError("the submission export holds no valid document")
     return loads.load_single_document(spark, root, SUBMISSIONS.code, first["doc_id"], target)
+
+
+# ---------------------------------------------------------------- exchange and advanced reports
+
+
+def export_extended_json(spark, root):
+    """Write every current submission as an Extended JSON line and return the lines read back."""
+    from docflat.config import fresh_dir
+    from docflat.operators import exchange
+
+    out = fresh_dir(spark, "extended_json")
+    exchange.write_lines(exchange.extended_json(versions.current_submissions(spark, root)), out)
+    lines = spark.read.text(out)
+    doc_id = F.from_json("value", "_id struct<`$oid`: string>").getField("_id").getField("$oid")
+    return lines.select(doc_id.alias("doc_id"), F.col("value").alias("json_text"))
+
+
+def partitioned_answer_export(spark, root):
+    """Write final answers partitioned by form and month; report each written partition."""
+    from docflat.config import fresh_dir
+    from docflat.operators import exchange
+
+    out = fresh_dir(spark, "answers_by_form_month")
+    rows = exchange.answers_by_form_month(_answers(CurrentTables(spark, root))).checkpoint(eager=True)
+    exchange.write_answers_by_form_month(rows, out)
+    return exchange.partition_report(rows)
+
+
+def near_duplicate_submissions(spark, root):
+    """Pairs of submissions of one form with nearly identical answers."""
+    from docflat.operators import similarity
+
+    return similarity.near_duplicates(_answers(CurrentTables(spark, root)))
+
+
+def location_clusters(spark, root, k: int = 8):
+    """Survey positions grouped into k geographic clusters, far positions flagged."""
+    from docflat.operators import geo
+
+    return geo.location_clusters(location_quality(spark, root), k=k)
