@@ -27,6 +27,7 @@ from docflat.config import Collection, collection_for, fresh_dir, work_dir
 from docflat.operators import errors, forms, incremental, submissions, versions
 from docflat.sinks import tables
 from docflat.sources import exports
+from docflat.sources.exports import with_envelope
 
 MANIFEST_SCHEMA = "destination_table string, rows_written bigint, status string"
 
@@ -98,10 +99,14 @@ def load_documents(
 
 def full_load(spark: SparkSession, root: str, collection: Collection, target: str) -> DataFrame:
     """Load every current document of a collection; bad lines go to the error table."""
+    return load_lines(spark, exports.read_export(spark, root, collection), collection, target)
+
+
+def load_lines(spark: SparkSession, lines: DataFrame, collection: Collection, target: str) -> DataFrame:
+    """Load the current document of every valid id among export lines."""
     run_id = tables.new_run_id()
-    lines = exports.read_export(spark, root, collection)
     quarantine(lines, collection, target, run_id)
-    current = versions.current_documents(spark, root, collection)
+    current = versions.latest_per_document(with_envelope(lines, collection))
     return load_documents(spark, current, collection, target, run_id)
 
 
@@ -120,11 +125,23 @@ def incremental_load(
     The merged load state is written to ``<target>/load_state`` after the
     tables.
     """
+    lines = exports.read_export(spark, root, collection)
+    return incremental_load_lines(spark, lines, collection, load_state, target, run_time)
+
+
+def incremental_load_lines(
+    spark: SparkSession,
+    lines: DataFrame,
+    collection: Collection,
+    load_state: DataFrame,
+    target: str,
+    run_time: dt.datetime | None = None,
+) -> tuple[DataFrame, DataFrame]:
+    """:func:`incremental_load` over a DataFrame of export lines."""
     run_id = tables.new_run_id()
     run_time = run_time or dt.datetime.now(dt.timezone.utc)
-    lines = exports.read_export(spark, root, collection)
     quarantine(lines, collection, target, run_id)
-    current = versions.current_documents(spark, root, collection)
+    current = versions.latest_per_document(with_envelope(lines, collection))
     classified = incremental.classify_documents(current, load_state, collection).checkpoint(eager=True)
     chosen = classified.where("chosen").select(*versions.CURRENT_COLUMNS)
     manifest = load_documents(spark, chosen, collection, target, run_id)

@@ -17,9 +17,23 @@ from docflat.functions.schemas import ENVELOPE_DDL, compact
 EXPORT_COLUMNS = ("line_no", "batch_no", "exported_at", "source", "raw_json")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread lines over all cores when the files split into fewer partitions.
+
+    JSON parsing dominates every job, and a file with a single row group is
+    read by a single task. Inputs of many files already split into at least
+    as many partitions as there are cores and are left alone, so this adds a
+    shuffle only where it buys parallelism.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_export(spark: SparkSession, root: str, collection: Collection) -> DataFrame:
     """All lines of one collection's export table, unchanged."""
-    return spark.read.parquet(table_path(root, collection.table)).select(*EXPORT_COLUMNS)
+    return spread(spark.read.parquet(table_path(root, collection.table)).select(*EXPORT_COLUMNS))
 
 
 def scan_collection(spark: SparkSession, root: str, code: str) -> DataFrame:
