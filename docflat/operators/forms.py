@@ -77,9 +77,11 @@ _OID_FIELDS = {"project", "organisationId"}
 _DATE_FIELDS = {"expiryDate", "createdAt", "modifiedAt"}
 
 
-def parse_forms(current: DataFrame) -> DataFrame:
-    """``form_id`` and the typed nested document ``f`` of every form line."""
-    return current.select(F.col("doc_id").alias("form_id"), F.from_json("raw_json", compact(FORM_DDL)).alias("f"))
+def parse_forms(current: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """``form_id`` and the typed nested document ``f`` of every form line, plus ``carry`` columns."""
+    return current.select(
+        F.col("doc_id").alias("form_id"), *carry, F.from_json("raw_json", compact(FORM_DDL)).alias("f")
+    )
 
 
 def form_meta(parsed: DataFrame) -> DataFrame:

@@ -38,10 +38,10 @@ _META_ORDER = (
 )
 
 
-def parse_submissions(current: DataFrame) -> DataFrame:
-    """``submission_id`` and the typed nested document ``s`` of every submission line."""
+def parse_submissions(current: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """``submission_id`` and the typed nested document ``s`` of every submission line, plus ``carry`` columns."""
     return current.select(
-        F.col("doc_id").alias("submission_id"), F.from_json("raw_json", compact(SUBMISSION_DDL)).alias("s")
+        F.col("doc_id").alias("submission_id"), *carry, F.from_json("raw_json", compact(SUBMISSION_DDL)).alias("s")
     )
 
 

@@ -5,8 +5,8 @@ Every run follows the same steps:
 
 1. classify every export line; rejected lines go to ``<target>/_errors``;
 2. choose the documents to load (all current ones, the changed ones, or one
-   id) and checkpoint their current lines once, so the tables are all built
-   from one materialised input;
+   id), parse them once and checkpoint the typed documents, so every table
+   is built from one materialised, columnar input;
 3. write each table's rows for the chosen documents, the header table
    (``form_meta`` / ``submission_meta``) last; any write error fails the run;
 4. commit the run by recording the loaded documents, then, for incremental
@@ -43,10 +43,21 @@ def document_key(collection: Collection) -> str:
     return "form_id" if collection.code == "f" else "submission_id"
 
 
-def build_tables(current: DataFrame, collection: Collection) -> dict[str, DataFrame]:
+def parse(current: DataFrame, collection: Collection) -> DataFrame:
+    """Typed nested documents of current lines, with their envelope columns carried."""
+    carry = ("doc_id", "version", "line_no", "exported_at")
     if collection.code == "f":
-        return forms.form_tables(current)
-    return submissions.submission_tables(current)
+        return forms.parse_forms(current, carry)
+    return submissions.parse_submissions(current, carry)
+
+
+def build_from_parsed(parsed: DataFrame, collection: Collection) -> dict[str, DataFrame]:
+    builders = forms.BUILDERS if collection.code == "f" else submissions.BUILDERS
+    return {name: builders[name](parsed) for name in table_names(collection)}
+
+
+def build_tables(current: DataFrame, collection: Collection) -> dict[str, DataFrame]:
+    return build_from_parsed(parse(current, collection), collection)
 
 
 def table_schema(spark: SparkSession, collection: Collection, name: str):
@@ -63,11 +74,6 @@ def quarantine(lines: DataFrame, collection: Collection, target: str, run_id: st
     return classified
 
 
-def _stage(chosen: DataFrame) -> DataFrame:
-    """Materialise the chosen lines once in the checkpoint folder."""
-    return chosen.select(*versions.CURRENT_COLUMNS).checkpoint(eager=True)
-
-
 def load_documents(
     spark: SparkSession,
     chosen: DataFrame,
@@ -82,13 +88,15 @@ def load_documents(
     rows written and status 'ok'. Empty tables are written too.
     """
     work_dir(spark)
-    staged = _stage(chosen)
-    built = build_tables(staged, collection)
+    # Parse once and materialise the typed documents: every table then reads
+    # columnar nested data instead of parsing the JSON text again.
+    parsed = parse(chosen.select(*versions.CURRENT_COLUMNS), collection).checkpoint(eager=True)
+    built = build_from_parsed(parsed, collection)
     receipts = []
     for name in table_names(collection):
         receipts.append((name, tables.write_rows(built[name], target, name, run_id, jdbc), "ok"))
     tables.commit_run(
-        staged.select(F.lit(collection.name).alias("collection"), "doc_id", "version", "line_no", "exported_at"),
+        parsed.select(F.lit(collection.name).alias("collection"), "doc_id", "version", "line_no", "exported_at"),
         target,
         run_id,
     )

@@ -45,25 +45,32 @@ def scan_collection(spark: SparkSession, root: str, code: str) -> DataFrame:
     return read_export(spark, root, collection_for(code))
 
 
-def envelope_fields(raw_json: Column | str = "raw_json") -> list[Column]:
-    """Document id and version of a line, read with one narrow JSON parse.
+def parsed_once(lines: DataFrame, parsed: Column, name: str) -> DataFrame:
+    """Add a parsed column that later filters cannot duplicate.
 
-    Text that is not one JSON object parses to nulls, so a non-empty id
-    also proves the line parses.
+    The optimizer pushes a filter below the projection that computes its
+    inputs, repeating the expression in the filter. For a JSON parse that
+    means parsing every document twice or more; produced by a generator
+    instead, the parse stays a single evaluation and filters on it stay above.
     """
-    head = F.from_json(C.col_of(raw_json), compact(ENVELOPE_DDL))
-    doc_id = C.doc_id(head.getField("_id"))
-    version = F.coalesce(C.date_value(head.getField("modifiedAt")), C.date_value(head.getField("createdAt")))
-    return [doc_id.alias("doc_id"), version.alias("version")]
+    return lines.select("*", F.inline(F.array(F.struct(parsed.alias(name)))))
 
 
 def with_envelope(lines: DataFrame, collection: Collection) -> DataFrame:
     """Add ``collection, doc_id, version, valid`` to export lines.
 
-    A line is valid when its source label, trimmed and lower-cased, is the
-    collection's and its text is a JSON object with a non-empty ``_id.$oid``.
+    The id and version come from one narrow JSON parse. Text that is not one
+    JSON object parses to nulls, so a non-empty id also proves the line
+    parses. A line is valid when its source label, trimmed and lower-cased,
+    is the collection's and it has such an id.
     """
-    out = lines.select(F.lit(collection.name).alias("collection"), "*", *envelope_fields())
+    head = F.from_json(F.col("raw_json"), compact(ENVELOPE_DDL))
+    staged = parsed_once(lines, head, "_head")
+    doc_id = C.doc_id(F.col("_head._id"))
+    version = F.coalesce(C.date_value(F.col("_head.modifiedAt")), C.date_value(F.col("_head.createdAt")))
+    out = staged.select(
+        F.lit(collection.name).alias("collection"), *lines.columns, doc_id.alias("doc_id"), version.alias("version")
+    )
     valid = (C.clean_label(F.col("source")) == collection.label) & (F.length("doc_id") > 0)
     return out.withColumn("valid", F.coalesce(valid, F.lit(False)))
 
