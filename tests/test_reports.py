@@ -39,7 +39,9 @@ def questions(spark, root):
 
 
 def nn(v):
-    return None if v is None or (isinstance(v, float) and math.isnan(v)) else v
+    if v is None or v is pd.NaT or (isinstance(v, float) and math.isnan(v)):
+        return None
+    return int(v) if isinstance(v, float) and v.is_integer() else v
 
 
 def _key(row):
@@ -300,6 +302,6 @@ def test_location_quality(spark, root):
             st = "out_of_range"
         else:
             st = "ok"
-        want.append((r.submission_id, lat, lng, acc, st))
+        want.append((r.submission_id, nn(lat), nn(lng), nn(acc), st))
     got = jobs.location_quality(spark, root).toPandas()
     assert sorted(map(str, rows(got, ["submission_id", "lat", "lng", "accuracy", "status"]))) == sorted(map(str, want))
