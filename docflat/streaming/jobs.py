@@ -12,13 +12,14 @@ repeats a line.
 * :func:`start_quarantine` appends rejected lines, with reasons, through the
   file sink, whose commit log makes the output exactly-once.
 * :func:`start_hourly_counts` counts distinct submissions per form and hour of
-  creation with an event-time watermark of 48 hours: Spark drops lines older
-  than the watermark and deduplicates within it.
+  creation, dropping lines more than 48 hours behind the newest creation time
+  of earlier export batches.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -32,10 +33,9 @@ from docflat.sources.exports import EXPORT_COLUMNS, with_envelope
 
 EXPORT_SCHEMA = "line_no bigint, batch_no int, exported_at timestamp, source string, raw_json string"
 
-# Lines are late when their creation time is more than this before the latest
-# creation time of earlier micro-batches. Spark drops rows at or below the
-# watermark; one extra millisecond keeps a line exactly 48 hours behind.
-LATENESS = "48 hours 1 millisecond"
+# A line is late when its creation time is more than this many hours before
+# the newest creation time of earlier export batches.
+LATE_AFTER_HOURS = 48
 
 
 def read_arrivals(spark: SparkSession, source_dir: str, files_per_batch: int = 1) -> DataFrame:
@@ -124,32 +124,73 @@ def start_quarantine(
     )
 
 
-def start_hourly_counts(
-    spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str, collection: Collection = SUBMISSIONS
-) -> StreamingQuery:
-    """Keep the distinct (form, hour, submission) triples of lines that arrive in time.
-
-    One micro-batch per arriving file. The watermark follows the greatest
-    creation time seen in earlier micro-batches; lines further behind are
-    dropped, the rest deduplicated within the watermark and appended once to
-    ``out_dir`` by the file sink. :func:`hourly_counts` totals them.
-    """
-    lines = with_envelope(read_arrivals(spark, source_dir, 1), collection).where("valid")
+def _created_lines(batch: DataFrame, collection: Collection) -> DataFrame:
+    """Valid lines with creation time and form: ``batch_no, doc_id, form_unique_id, created_at``."""
     head = F.from_json("raw_json", "formUiniqueId struct<`$oid`: string>, createdAt struct<`$date`: variant>")
-    events = lines.select(
+    lines = with_envelope(batch, collection).where("valid")
+    return lines.select(
+        "batch_no",
         "doc_id",
         oid(head.getField("formUiniqueId")).alias("form_unique_id"),
         date_value(head.getField("createdAt")).alias("created_at"),
     ).where(F.col("created_at").isNotNull())
+
+
+def count_micro_batch(batch: DataFrame, out_dir: str, attempt: str, collection: Collection = SUBMISSIONS) -> None:
+    """Keep the in-time lines of one micro-batch and record each batch's newest creation time.
+
+    A line of export batch ``b`` is late when its creation time is more than
+    48 hours before the newest creation time of all valid lines of batches
+    before ``b``. Those maxima are kept per batch number in ``<out>/marks``,
+    so the result does not depend on how batches are grouped into
+    micro-batches or on restarts. Kept (form, hour, submission) triples go to
+    ``<out>/kept``; repeats there are harmless because counts are distinct.
+    """
+    spark = batch.sparkSession
+    lines = _created_lines(batch, collection).persist()
+    here = lines.groupBy("batch_no").agg(F.max("created_at").alias("newest"))
+    try:
+        marks = spark.read.parquet(f"{out_dir}/marks").select("batch_no", "newest")
+    except AnalysisException:
+        marks = here.where(F.lit(False))
+    # One row per batch number: bounded by the batches seen, not by the lines.
+    per_batch = marks.unionByName(here).groupBy("batch_no").agg(F.max("newest").alias("newest"))
+    before = Window.orderBy("batch_no").rowsBetween(Window.unboundedPreceding, -1)
+    thresholds = per_batch.select(
+        "batch_no", (F.max("newest").over(before) - F.expr(f"INTERVAL {LATE_AFTER_HOURS} HOURS")).alias("threshold")
+    )
     kept = (
-        events.withWatermark("created_at", LATENESS)
+        lines.join(F.broadcast(thresholds), "batch_no")
+        .where(F.col("threshold").isNull() | (F.col("created_at") >= F.col("threshold")))
         .where(F.col("form_unique_id").isNotNull())
-        .withColumn("window_start", utc_hour_start("created_at"))
-        .dropDuplicatesWithinWatermark(["form_unique_id", "window_start", "doc_id"])
+        .select("form_unique_id", utc_hour_start("created_at").alias("window_start"), "doc_id", "batch_no")
     )
+    kept.write.mode("errorifexists").parquet(f"{out_dir}/kept/attempt={attempt}")
+    here.write.mode("errorifexists").parquet(f"{out_dir}/marks/attempt={attempt}")
+    lines.unpersist()
+
+
+def start_hourly_counts(
+    spark: SparkSession,
+    source_dir: str,
+    out_dir: str,
+    checkpoint: str,
+    collection: Collection = SUBMISSIONS,
+    files_per_batch: int = 8,
+) -> StreamingQuery:
+    """Count distinct submissions per form and UTC hour as export files arrive.
+
+    Lateness is decided per export batch number (see
+    :func:`count_micro_batch`); the checkpoint makes restarts resume after
+    the last completed micro-batch. :func:`hourly_counts` totals the result.
+    """
+
+    def each(batch: DataFrame, batch_id: int) -> None:
+        count_micro_batch(batch, out_dir, f"{tables.new_run_id()}b{batch_id:09d}", collection)
+
+    stream = read_arrivals(spark, source_dir, files_per_batch)
     return (
-        kept.writeStream.format("parquet")
-        .option("path", out_dir)
+        stream.writeStream.foreachBatch(each)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -157,6 +198,6 @@ def start_hourly_counts(
 
 
 def hourly_counts(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Distinct submissions per form and UTC hour from the kept triples."""
-    kept = spark.read.parquet(out_dir)
+    """Distinct submissions per form and UTC hour among the kept lines."""
+    kept = spark.read.parquet(f"{out_dir}/kept")
     return kept.groupBy("form_unique_id", "window_start").agg(F.count_distinct("doc_id").alias("submissions"))
