@@ -108,18 +108,25 @@ def choice_value_violations(answers: DataFrame, questions: DataFrame, options: D
     return bad.select(*_VIOLATION_KEYS)
 
 
-def required_question_missing(meta: DataFrame, validations: DataFrame, answers: DataFrame) -> DataFrame:
-    """Required questions (first language) that a submission left without a non-blank answer."""
+def required_question_missing(validations: DataFrame, answered: DataFrame) -> DataFrame:
+    """Required questions (first language) that a submission left without a non-blank answer.
+
+    ``answered`` has one row per submission with the ids it answered; each
+    form's required ids are one small array, so the check is a join of one
+    row per submission with one row per form and an array difference.
+    """
     required = (
         validations.where((F.col("language_pos") == 0) & (F.col("validation_id") == "required"))
         .where(F.col("question_id").isNotNull())
-        .select(F.col("form_id").alias("form_unique_id"), "question_id")
-        .distinct()
+        .groupBy("form_id")
+        .agg(F.collect_set("question_id").alias("_required"))
+    )
+    subs = answered.join(required, answered["formUniqueId"] == required["form_id"])
+    missing = subs.select(
+        "submission_id", F.explode(F.array_except("_required", "answered")).alias("question_id"),
+        F.col("formUniqueId").alias("form_unique_id"),
     )
-    expected = meta.select("submission_id", F.col("formUniqueId").alias("form_unique_id")).join(required, "form_unique_id")
-    answered = answers.where(C.non_blank("value")).select("submission_id", "question_id").distinct()
-    missing = expected.join(answered, ["submission_id", "question_id"], "left_anti")
-    return missing.select("submission_id", "question_id", "form_unique_id")
+    return missing
 
 
 def unknown_questions(sub_questions: DataFrame, form_ids: DataFrame, questions: DataFrame) -> DataFrame:
@@ -156,30 +163,28 @@ def translation_coverage(languages: DataFrame, questions: DataFrame) -> DataFram
     )
 
 
-def submission_completeness(meta: DataFrame, form_ids: DataFrame, questions: DataFrame, answers: DataFrame) -> DataFrame:
-    """Share of its form's first-language questions each submission answered (non-blank)."""
-    first = questions.where((F.col("language_pos") == 0) & F.col("question_id").isNotNull()).select(
-        "form_id", "question_id"
-    ).distinct()
-    counts = form_ids.join(first.groupBy("form_id").agg(F.count("*").alias("_q")), "form_id", "left").select(
-        F.col("form_id").alias("formUniqueId"), F.coalesce("_q", F.lit(0)).cast("int").alias("form_questions")
-    )
-    answered = (
-        answers.where(C.non_blank("value"))
-        .select("submission_id", "formUniqueId", "question_id")
-        .distinct()
-        .join(first.withColumnRenamed("form_id", "formUniqueId"), ["formUniqueId", "question_id"], "left_semi")
-        .groupBy("submission_id")
-        .agg(F.count("*").cast("int").alias("answered"))
+def submission_completeness(answered: DataFrame, form_ids: DataFrame, questions: DataFrame) -> DataFrame:
+    """Share of its form's first-language questions each submission answered (non-blank).
+
+    One row per submission joined to one row per form holding the form's
+    first-language question ids; the answered count is an array intersection.
+    """
+    first = (
+        questions.where((F.col("language_pos") == 0) & F.col("question_id").isNotNull())
+        .groupBy("form_id")
+        .agg(F.collect_set("question_id").alias("_ids"))
     )
-    out = meta.select("submission_id", "formUniqueId").join(counts, "formUniqueId", "left").join(
-        answered, "submission_id", "left"
+    per_form = form_ids.join(first, "form_id", "left").select(
+        F.col("form_id").alias("formUniqueId"), F.coalesce("_ids", F.array().cast("array<string>")).alias("_ids")
     )
-    fq = F.col("form_questions")
-    done = F.coalesce(F.col("answered"), F.lit(0))
+    out = answered.join(per_form, "formUniqueId", "left")
+    fq = F.size("_ids")
+    done = F.when(F.col("_ids").isNull(), F.lit(0)).otherwise(F.size(F.array_intersect("_ids", "answered")))
     return out.select(
-        "submission_id", fq.alias("form_questions"), done.alias("answered"),
-        F.when(fq > 0, done / fq).alias("completeness"),
+        "submission_id",
+        F.when(F.col("_ids").isNotNull(), fq).cast("int").alias("form_questions"),
+        done.cast("int").alias("answered"),
+        F.when(F.col("_ids").isNotNull() & (fq > 0), done / fq).alias("completeness"),
     )
 
 

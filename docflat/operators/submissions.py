@@ -154,3 +154,26 @@ def answers_in_context(parsed: DataFrame, array: str = "answer") -> DataFrame:
         "question_id", C.oid("a._id").alias("answer_id"), *fields("a", ["label", "textValue", "value"]),
         "submission_id", "question_pos", "answer_pos", "formUniqueId", "language", "createdAt",
     )
+
+
+def answered_questions(parsed: DataFrame) -> DataFrame:
+    """Per submission: its form and the distinct ids of questions with a non-blank final answer.
+
+    Computed inside each document with higher-order functions, so the
+    answers are never exploded or shuffled.
+    """
+    answered = F.filter(
+        F.transform(
+            "s.question",
+            lambda q: F.when(
+                F.exists(q.getField("answer"), lambda a: F.trim(a.getField("value")) != ""),
+                q.getField("_id").getField("$oid"),
+            ),
+        ),
+        lambda qid: qid.isNotNull(),
+    )
+    return parsed.select(
+        "submission_id",
+        C.oid("s.formUiniqueId").alias("formUniqueId"),
+        F.coalesce(F.array_distinct(answered), F.array().cast("array<string>")).alias("answered"),
+    )

@@ -76,27 +76,25 @@ def all_envelopes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def duplicate_lines(spark: SparkSession, root: str) -> DataFrame:
-    """Texts exported on two or more lines of the same table, byte for byte."""
+    """Texts exported on two or more lines of the same table, byte for byte.
+
+    Lines are first grouped on a digest of their text (two 64/32-bit hashes
+    and the length), so the first shuffle carries fixed-size keys only. Just
+    the lines whose digest repeats are then grouped on their full text,
+    which makes the result exact whatever the digest does.
+    """
     env = all_envelopes(spark, root)
-    # Group on a 128-bit digest plus the length instead of the text itself, so
-    # the shuffle carries fixed-size keys; the text is compared afterwards.
-    keyed = env.select(
-        "collection", "line_no", "doc_id", "raw_json",
-        F.xxhash64("raw_json").alias("h1"), F.hash("raw_json").alias("h2"), F.length("raw_json").alias("n"),
-    )
-    groups = keyed.groupBy("collection", "h1", "h2", "n").agg(
-        F.min("line_no").alias("first_line_no"), F.count("*").alias("copies")
-    ).where("copies >= 2")
-    first = keyed.join(groups, ["collection", "h1", "h2", "n"]).where(F.col("line_no") == F.col("first_line_no"))
-    # Verify that every member of a digest group carries the same text as its first line.
-    members = keyed.join(
-        first.select("collection", "h1", "h2", "n", "first_line_no", F.col("raw_json").alias("first_text")),
-        ["collection", "h1", "h2", "n"],
-    ).where(F.col("raw_json") == F.col("first_text"))
-    exact = members.groupBy("collection", "first_line_no").agg(F.count("*").alias("copies")).where("copies >= 2")
-    return exact.join(first.select("collection", "first_line_no", "doc_id"), ["collection", "first_line_no"]).select(
-        "collection", "first_line_no", "copies", "doc_id"
+    digest = [F.xxhash64("raw_json").alias("_h1"), F.hash("raw_json").alias("_h2"), F.length("raw_json").alias("_n")]
+    keyed = env.select("collection", "line_no", "doc_id", "raw_json", *digest)
+    keys = ["collection", "_h1", "_h2", "_n"]
+    repeated = keyed.groupBy(*keys).agg(F.count("*").alias("_c")).where("_c >= 2").select(*keys)
+    candidates = keyed.join(repeated, keys, "left_semi")
+    exact = candidates.groupBy("collection", "raw_json").agg(
+        F.min("line_no").alias("first_line_no"),
+        F.count("*").alias("copies"),
+        F.min_by("doc_id", "line_no").alias("doc_id"),
     )
+    return exact.where("copies >= 2").select("collection", "first_line_no", "copies", "doc_id")
 
 
 def late_lines(spark: SparkSession, root: str) -> DataFrame:

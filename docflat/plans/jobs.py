@@ -296,7 +296,9 @@ def answers_with_question_labels(spark, root):
 def submission_completeness(spark, root):
     """Share of its form's questions each submission answered."""
     t = CurrentTables(spark, root)
-    return quality.submission_completeness(_meta(t), t.current_form_ids(), t.form("form_questions"), _answers(t))
+    return quality.submission_completeness(
+        submissions.answered_questions(t.subs()), t.current_form_ids(), t.form("form_questions")
+    )
 
 
 def sync_delay_by_device(spark, root):
@@ -395,7 +397,7 @@ def choice_value_violations(spark, root):
 def required_question_missing(spark, root):
     """Required questions left without a non-blank answer."""
     t = CurrentTables(spark, root)
-    return quality.required_question_missing(_meta(t), t.form("form_validation"), _answers(t))
+    return quality.required_question_missing(t.form("form_validation"), submissions.answered_questions(t.subs()))
 
 
 def duplicate_transactions(spark, root):
