@@ -146,16 +146,35 @@ def location_quality(location: DataFrame) -> DataFrame:
 
 
 def surveyor_sessions(meta: DataFrame, gap_minutes: int = 30) -> DataFrame:
-    """Work sessions per login: a break longer than ``gap_minutes`` starts a new one."""
+    """Work sessions per login: a break longer than ``gap_minutes`` starts a new one.
+
+    A busy surveyor's whole history never sits in one task: rows are ordered
+    within (login, UTC day) only. Each day's first row looks back to the last
+    row of the login's previous working day through a per-day summary (one
+    row per login and day), and session numbers are offset by the sessions
+    started on earlier days the same way. A session may span midnight.
+    """
     rows = meta.where(F.col("loginId").isNotNull() & F.col("createdAt").isNotNull()).select(
-        F.col("loginId").alias("login_id"), "createdAt", "formUniqueId", "submission_id"
+        F.col("loginId").alias("login_id"), "createdAt", "formUniqueId", "submission_id",
+        utc_date("createdAt").alias("_day"),
+    )
+    in_day = Window.partitionBy("login_id", "_day").orderBy("createdAt", "submission_id")
+    rows = rows.withColumn("_prev", F.lag("createdAt").over(in_day))
+    days = rows.groupBy("login_id", "_day").agg(F.max("createdAt").alias("_last"))
+    by_day = Window.partitionBy("login_id").orderBy("_day")
+    days = days.withColumn("_prev_day_last", F.lag("_last").over(by_day))
+    rows = rows.join(days.select("login_id", "_day", "_prev_day_last"), ["login_id", "_day"])
+    prev = F.coalesce(F.col("_prev"), F.col("_prev_day_last"))
+    gap = F.unix_micros("createdAt") - F.unix_micros(prev)
+    rows = rows.withColumn("_new", F.when(prev.isNull() | (gap > F.lit(gap_minutes * 60 * 1_000_000)), 1).otherwise(0))
+    rows = rows.withColumn("_in_day", F.sum("_new").over(in_day.rowsBetween(Window.unboundedPreceding, 0)))
+    starts = rows.groupBy("login_id", "_day").agg(F.sum("_new").alias("_starts"))
+    starts = starts.withColumn(
+        "_offset", F.coalesce(F.sum("_starts").over(by_day.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     )
-    w = Window.partitionBy("login_id").orderBy("createdAt", "submission_id")
-    gap = F.unix_micros("createdAt") - F.unix_micros(F.lag("createdAt").over(w))
-    flagged = rows.withColumn(
-        "_new", F.when(gap.isNull() | (gap > F.lit(gap_minutes * 60 * 1_000_000)), 1).otherwise(0)
+    numbered = rows.join(starts.select("login_id", "_day", "_offset"), ["login_id", "_day"]).withColumn(
+        "_session", F.col("_offset") + F.col("_in_day")
     )
-    numbered = flagged.withColumn("_session", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
     return numbered.groupBy("login_id", "_session").agg(
         F.min("createdAt").alias("session_start"),
         F.max("createdAt").alias("session_end"),

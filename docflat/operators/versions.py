@@ -100,16 +100,26 @@ def duplicate_lines(spark: SparkSession, root: str) -> DataFrame:
 def late_lines(spark: SparkSession, root: str) -> DataFrame:
     """Valid lines that arrived after a line with a later version of the same document.
 
-    Arrival order is ``exported_at`` then ``line_no``; the running maximum of
-    earlier versions is a window over each document's lines.
+    Arrival order is ``exported_at`` then ``line_no``. A document with very
+    many lines is never ordered in one task: lines are ordered within
+    (document, UTC export day), and each day sees the newest version of the
+    document's earlier days through a per-day summary.
     """
-    env = all_envelopes(spark, root).where("valid AND version IS NOT NULL")
-    w = (
-        Window.partitionBy("collection", "doc_id")
+    env = all_envelopes(spark, root).where("valid AND version IS NOT NULL").select(
+        "collection", "doc_id", "line_no", "exported_at", "version", "batch_no",
+        F.date_from_unix_date(F.floor(F.unix_micros("exported_at") / F.lit(86_400_000_000)).cast("int")).alias("_day"),
+    )
+    in_day = (
+        Window.partitionBy("collection", "doc_id", "_day")
         .orderBy("exported_at", "line_no")
         .rowsBetween(Window.unboundedPreceding, -1)
     )
-    seen = env.withColumn("newest_seen", F.max("version").over(w))
+    env = env.withColumn("_seen_today", F.max("version").over(in_day))
+    days = env.groupBy("collection", "doc_id", "_day").agg(F.max("version").alias("_day_max"))
+    earlier = Window.partitionBy("collection", "doc_id").orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    days = days.withColumn("_seen_before", F.max("_day_max").over(earlier))
+    seen = env.join(days.select("collection", "doc_id", "_day", "_seen_before"), ["collection", "doc_id", "_day"])
+    seen = seen.withColumn("newest_seen", F.greatest("_seen_today", "_seen_before"))
     return seen.where(F.col("newest_seen") > F.col("version")).select(
         "collection", "line_no", "doc_id", "version", "newest_seen", "batch_no"
     )
