@@ -19,6 +19,7 @@ rows without deleting anything.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,6 +31,8 @@ from docflat.sources import exports
 from docflat.sources.exports import with_envelope
 
 MANIFEST_SCHEMA = "destination_table string, rows_written bigint, status string"
+# Table writes of one run submitted to Spark at the same time.
+WRITE_THREADS = 8
 
 
 def table_names(collection: Collection) -> tuple[str, ...]:
@@ -92,9 +95,15 @@ def load_documents(
     # columnar nested data instead of parsing the JSON text again.
     parsed = parse(chosen.select(*versions.CURRENT_COLUMNS), collection).checkpoint(eager=True)
     built = build_from_parsed(parsed, collection)
-    receipts = []
-    for name in table_names(collection):
-        receipts.append((name, tables.write_rows(built[name], target, name, run_id, jdbc), "ok"))
+    names = table_names(collection)
+    children, header = names[:-1], names[-1]
+    # The child tables are independent jobs over the same materialised input;
+    # submitting them together keeps the cluster busy while small tables
+    # finish. The header table is written only after all of them succeeded.
+    with ThreadPoolExecutor(max_workers=min(len(children), WRITE_THREADS)) as pool:
+        futures = {n: pool.submit(tables.write_rows, built[n], target, n, run_id, jdbc) for n in children}
+        receipts = [(n, futures[n].result(), "ok") for n in children]
+    receipts.append((header, tables.write_rows(built[header], target, header, run_id, jdbc), "ok"))
     tables.commit_run(
         parsed.select(F.lit(collection.name).alias("collection"), "doc_id", "version", "line_no", "exported_at"),
         target,
