@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from docflat.functions import columns as C
-from docflat.operators.stats import lower_quantiles, null_safe_join, utc_date
+from docflat.operators.stats import interpolated_quantiles, lower_quantiles, null_safe_join, utc_date
+from docflat.operators.unnest import unnest_inner
 
 
 def submissions_per_form_day(meta: DataFrame) -> DataFrame:
@@ -189,8 +190,6 @@ def edited_answers(parsed_submissions: DataFrame) -> DataFrame:
     Works on each question element in place (initial and final answers sit
     in the same element), so it needs no join and no shuffle.
     """
-    from docflat.operators.unnest import unnest_inner
-
     q = unnest_inner(parsed_submissions, "s.question", "question_pos", "q", keep=["submission_id"])
     q = q.where(F.size("q.intialAnswer") > 0)
     finals = F.array_sort(F.filter(F.transform("q.answer", lambda a: a.getField("value")), lambda v: v.isNotNull()))
@@ -254,8 +253,6 @@ def sample_per_form(meta: DataFrame, seed: int, per_form: int = 20) -> DataFrame
 
 def time_taken_outliers(meta: DataFrame, min_values: int = 20, fence: float = 3.0) -> DataFrame:
     """Submissions whose time taken lies beyond ``fence`` interquartile ranges of their form."""
-    from docflat.operators.stats import interpolated_quantiles
-
     rows = meta.where(F.col("formUniqueId").isNotNull() & F.col("timeTaken").isNotNull()).select(
         "submission_id", F.col("formUniqueId").alias("form_unique_id"), F.col("timeTaken").alias("time_taken")
     )

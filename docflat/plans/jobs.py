@@ -9,11 +9,27 @@ same shape.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docflat.config import COLLECTIONS, FORMS, SUBMISSIONS, table_path
-from docflat.operators import analytics, errors, forms, graphs, history, incremental, quality, submissions, versions
+from docflat.config import COLLECTIONS, FORMS, SUBMISSIONS, fresh_dir, table_path
+from docflat.operators import (
+    analytics,
+    errors,
+    exchange,
+    forms,
+    geo,
+    graphs,
+    history,
+    incremental,
+    quality,
+    similarity,
+    submissions,
+    versions,
+)
+from docflat.plans import loads
 from docflat.sources import documents, exports
 
 
@@ -489,9 +505,7 @@ def run_summary(spark, root):
 
 def merge_load_state(spark, root, run_time=None):
     """Load state after an incremental run over both collections."""
-    import datetime as _dt
-
-    run_time = run_time or _dt.datetime(2024, 7, 1, tzinfo=_dt.timezone.utc)
+    run_time = run_time or dt.datetime(2024, 7, 1, tzinfo=dt.timezone.utc)
     chosen = incremental_changes(spark, root).select(
         "doc_id", "version",
         F.when(F.col("collection") == FORMS.name, F.lit(FORMS.label)).otherwise(F.lit(SUBMISSIONS.label)).alias("source"),
@@ -509,22 +523,16 @@ def reconcile_load_state(spark, root):
 
 def load_forms(spark, root):
     """Full load of the 16 form tables into a fresh target; returns the receipts."""
-    from docflat.plans import loads
-
     return loads.full_load(spark, root, FORMS, loads.new_target(spark, "load_forms"))
 
 
 def load_submissions(spark, root):
     """Full load of the 6 submission tables into a fresh target; returns the receipts."""
-    from docflat.plans import loads
-
     return loads.full_load(spark, root, SUBMISSIONS, loads.new_target(spark, "load_submissions"))
 
 
 def incremental_form_load(spark, root):
     """Load new or changed forms against the recorded load state; returns each document's action."""
-    from docflat.plans import loads
-
     actions, _ = loads.incremental_load(
         spark, root, FORMS, read_load_state(spark, root), loads.new_target(spark, "incremental_form_load")
     )
@@ -533,8 +541,6 @@ def incremental_form_load(spark, root):
 
 def incremental_submission_load(spark, root):
     """Load new or changed submissions against the recorded load state; returns each document's action."""
-    from docflat.plans import loads
-
     actions, _ = loads.incremental_load(
         spark, root, SUBMISSIONS, read_load_state(spark, root), loads.new_target(spark, "incremental_submission_load")
     )
@@ -543,8 +549,6 @@ def incremental_submission_load(spark, root):
 
 def load_manifest(spark, root):
     """Receipts of one incremental run over both collections, one per destination table."""
-    from docflat.plans import loads
-
     target = loads.new_target(spark, "incremental_load")
     state = read_load_state(spark, root)
     manifests = [loads.incremental_load(spark, root, c, state, target)[1] for c in COLLECTIONS]
@@ -557,8 +561,6 @@ def load_first_submission(spark, root):
     The target first receives a full load, so the run visibly replaces one
     document and leaves every other one as it was.
     """
-    from docflat.plans import loads
-
     target = loads.new_target(spark, "load_single_document")
     loads.full_load(spark, root, SUBMISSIONS, target)
     first = documents.first_document(spark, root, SUBMISSIONS).first()
@@ -572,9 +574,6 @@ def load_first_submission(spark, root):
 
 def export_extended_json(spark, root):
     """Write every current submission as an Extended JSON line and return the lines read back."""
-    from docflat.config import fresh_dir
-    from docflat.operators import exchange
-
     out = fresh_dir(spark, "extended_json")
     exchange.write_lines(exchange.extended_json(versions.current_submissions(spark, root)), out)
     lines = spark.read.text(out)
@@ -584,9 +583,6 @@ def export_extended_json(spark, root):
 
 def partitioned_answer_export(spark, root):
     """Write final answers partitioned by form and month; report each written partition."""
-    from docflat.config import fresh_dir
-    from docflat.operators import exchange
-
     out = fresh_dir(spark, "answers_by_form_month")
     rows = exchange.answers_by_form_month(_answers(CurrentTables(spark, root))).checkpoint(eager=True)
     exchange.write_answers_by_form_month(rows, out)
@@ -595,13 +591,9 @@ def partitioned_answer_export(spark, root):
 
 def near_duplicate_submissions(spark, root):
     """Pairs of submissions of one form with nearly identical answers."""
-    from docflat.operators import similarity
-
     return similarity.near_duplicates(_answers(CurrentTables(spark, root)))
 
 
 def location_clusters(spark, root, k: int = 8):
     """Survey positions grouped into k geographic clusters, far positions flagged."""
-    from docflat.operators import geo
-
     return geo.location_clusters(location_quality(spark, root), k=k)
