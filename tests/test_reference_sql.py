@@ -79,10 +79,22 @@ QUERIES = {
     "merge_load_state": jobs.merge_load_state,
     "dynamic_option_dependencies": jobs.dynamic_option_dependencies,
     "response_tree_roots": jobs.response_tree_roots,
+    "reference_components": jobs.reference_components,
+    "load_forms": jobs.load_forms,
+    "load_submissions": jobs.load_submissions,
+    "load_manifest": jobs.load_manifest,
+    "load_single_document": jobs.load_first_submission,
+    "incremental_form_load": jobs.incremental_form_load,
+    "incremental_submission_load": jobs.incremental_submission_load,
 }
 
+# Stream statements describe the final state after all files arrived; the
+# stream jobs need their input staged as files and are checked in
+# test_streaming.py instead.
+STAGED = {"stream_form_load", "stream_submission_load", "stream_hourly_submission_counts", "stream_error_quarantine"}
 
-@pytest.mark.parametrize("name", sorted(reference_sql()))
+
+@pytest.mark.parametrize("name", sorted(set(reference_sql()) - STAGED))
 @pytest.mark.parametrize("folder", ["root_small", "root_odd"])
 def test_matches_reference_sql(spark, request, name, folder):
     root = request.getfixturevalue(folder)
