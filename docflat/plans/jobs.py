@@ -493,13 +493,12 @@ def incremental_changes(spark, root):
 
 
 def run_summary(spark, root):
-    """Per collection: lines processed, skipped and rejected by an incremental run."""
-    lines = None
-    for c in COLLECTIONS:
-        part = errors.classify_lines(exports.read_export(spark, root, c), c).select(
-            "collection", "line_no", F.coalesce("rejected", F.lit(False)).alias("rejected")
-        )
-        lines = part if lines is None else lines.unionByName(part)
+    """Per collection: lines processed, skipped and rejected by an incremental run.
+
+    A line is rejected exactly when it is not valid (wrong label, not a JSON
+    object, or no string id), so the narrow envelope parse decides it.
+    """
+    lines = versions.all_envelopes(spark, root).select("collection", "line_no", (~F.col("valid")).alias("rejected"))
     return incremental.run_summary(lines, incremental_changes(spark, root))
 
 

@@ -140,7 +140,7 @@ def incremental_load(
     Returns ``(actions, manifest)``: one row per current document with its
     action ('new', 'changed' or 'unchanged') and version, and the receipts.
     The merged load state is written to ``<target>/load_state`` after the
-    tables.
+    tables, and the run's line counts to ``<target>/_run_summary``.
     """
     lines = exports.read_export(spark, root, collection)
     return incremental_load_lines(spark, lines, collection, load_state, target, run_time)
@@ -158,7 +158,8 @@ def incremental_load_lines(
     run_id = tables.new_run_id()
     run_time = run_time or dt.datetime.now(dt.timezone.utc)
     quarantine(lines, collection, target, run_id)
-    current = versions.latest_per_document(with_envelope(lines, collection))
+    enveloped = with_envelope(lines, collection)
+    current = versions.latest_per_document(enveloped)
     classified = incremental.classify_documents(current, load_state, collection).checkpoint(eager=True)
     chosen = classified.where("chosen").select(*versions.CURRENT_COLUMNS)
     manifest = load_documents(spark, chosen, collection, target, run_id)
@@ -168,6 +169,11 @@ def incremental_load_lines(
         run_time,
     )
     merged.write.mode("errorifexists").parquet(f"{target}/{tables.LOAD_STATE}/{tables.RUN_COLUMN}={run_id}")
+    summary = incremental.run_summary(
+        enveloped.select("collection", "line_no", (~F.col("valid")).alias("rejected")),
+        classified.where("chosen").select("collection", "line_no"),
+    )
+    summary.write.mode("errorifexists").parquet(f"{target}/{tables.RUN_SUMMARY}/{tables.RUN_COLUMN}={run_id}")
     actions = classified.select("doc_id", "action", "version")
     return actions, manifest
 

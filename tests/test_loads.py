@@ -124,3 +124,11 @@ def test_merge_load_state_is_idempotent(spark):
     twice = incremental.merge_load_state(once, chosen, run)
     assert sorted(map(tuple, once.collect())) == sorted(map(tuple, twice.collect()))
     assert {r["doc_id"] for r in once.collect()} == {"a", "b", "z"}
+
+
+def test_incremental_run_writes_its_summary(spark):
+    target = fresh_target()
+    offered = lines(spark, [SUB_51, SUB_52, '{"_id": {"$oid": "5', {"id": 1}], SUBMISSIONS.label)
+    loads.incremental_load_lines(spark, offered, SUBMISSIONS, spark.createDataFrame([], EMPTY_STATE), target)
+    row = spark.read.parquet(f"{target}/{tables.RUN_SUMMARY}").collect()[0]
+    assert (row["lines"], row["processed"], row["skipped"], row["errored"]) == (4, 2, 0, 2)
