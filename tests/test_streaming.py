@@ -125,3 +125,27 @@ def test_hourly_counts_drop_late_lines(spark):
     # Batch 2: the watermark is 100h - 48h = 52h, so e (50h) is late and f (53h) kept;
     # the repeat of a (10h) is late. Batch 3: g at exactly 52h is kept.
     assert got == {(at(10), 2), (at(1), 1), (at(100), 1), (at(53), 1), (at(52), 1)}
+
+
+def test_hourly_counts_same_after_restart(spark):
+    hour = 3_600_000
+    batches = [
+        [(1, sub("a", BASE, created_ms=BASE + 10 * hour), 0)],
+        [(2, sub("b", BASE, created_ms=BASE + 70 * hour), 1), (3, sub("c", BASE, created_ms=BASE + 5 * hour), 1)],
+        [(4, sub("d", BASE, created_ms=BASE + 20 * hour), 2), (5, sub("e", BASE, created_ms=BASE + 69 * hour), 2)],
+        [(6, sub("f", BASE, created_ms=BASE + 21 * hour), 3)],
+    ]
+    results = []
+    for split in (4, 2):
+        source = tempfile.mkdtemp(prefix="arrive-")
+        out, ck = tempfile.mkdtemp(prefix="hourly-"), tempfile.mkdtemp(prefix="ck-")
+        os.rmdir(out)
+        arrivals(batches[:split], source)
+        streaming.start_hourly_counts(spark, source, out, ck, files_per_batch=1).awaitTermination()
+        if split < len(batches):
+            arrivals(batches[split:], source, first_batch=split)
+            streaming.start_hourly_counts(spark, source, out, ck, files_per_batch=3).awaitTermination()
+        results.append(sorted(tuple(r) for r in streaming.hourly_counts(spark, out).collect()))
+    assert results[0] == results[1]
+    # d (20h) is more than 48 hours behind b (70h) from an earlier batch; f (21h) too.
+    assert len(results[0]) == 4
