@@ -18,6 +18,8 @@ repeats a line.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -26,7 +28,7 @@ from pyspark.sql.streaming import StreamingQuery
 from docflat.config import SUBMISSIONS, Collection
 from docflat.functions.columns import date_value, oid
 from docflat.operators import errors, versions
-from docflat.operators.stats import utc_hour_start
+from docflat.operators.stats import utc_date, utc_hour_start
 from docflat.plans import loads
 from docflat.sinks import tables
 from docflat.sources.exports import EXPORT_COLUMNS, with_envelope
@@ -164,10 +166,40 @@ def count_micro_batch(batch: DataFrame, out_dir: str, attempt: str, collection:
         .where(F.col("threshold").isNull() | (F.col("created_at") >= F.col("threshold")))
         .where(F.col("form_unique_id").isNotNull())
         .select("form_unique_id", utc_hour_start("created_at").alias("window_start"), "doc_id", "batch_no")
+        .withColumn("window_day", utc_date("window_start"))
     )
-    kept.write.mode("errorifexists").parquet(f"{out_dir}/kept/attempt={attempt}")
+    kept.write.mode("errorifexists").partitionBy("window_day").parquet(f"{out_dir}/kept/attempt={attempt}")
+    before_here = marks.agg(F.max("newest")).first()[0]
     here.write.mode("errorifexists").parquet(f"{out_dir}/marks/attempt={attempt}")
     lines.unpersist()
+    emit_closed_windows(spark, out_dir, attempt, before_here)
+
+
+def emit_closed_windows(spark: SparkSession, out_dir: str, attempt: str, previous_newest) -> None:
+    """Append the counts of windows that closed during this micro-batch to ``<out>/closed``.
+
+    A window closes when its end is at or before the newest creation time
+    seen minus 48 hours: any later line inside it would be late. Only windows
+    closing between the previous and the current bound are counted, reading
+    just the days of kept triples that hold them.
+    """
+    newest = spark.read.parquet(f"{out_dir}/marks").agg(F.max("newest")).first()[0]
+    if newest is None:
+        return
+    late = dt.timedelta(hours=LATE_AFTER_HOURS)
+    upper = newest - late
+    lower = previous_newest - late if previous_newest is not None else None
+    kept = spark.read.parquet(f"{out_dir}/kept")
+    ends = F.col("window_start") + F.expr("INTERVAL 1 HOUR")
+    closing = ends <= F.lit(upper)
+    days = F.col("window_day") <= F.lit(upper.date())
+    if lower is not None:
+        closing = closing & (ends > F.lit(lower))
+        days = days & (F.col("window_day") >= F.lit((lower - dt.timedelta(hours=1)).date()))
+    closed = kept.where(days & closing).groupBy("form_unique_id", "window_start").agg(
+        F.count_distinct("doc_id").alias("submissions")
+    )
+    closed.write.mode("errorifexists").parquet(f"{out_dir}/closed/attempt={attempt}")
 
 
 def start_hourly_counts(
@@ -201,3 +233,9 @@ def hourly_counts(spark: SparkSession, out_dir: str) -> DataFrame:
     """Distinct submissions per form and UTC hour among the kept lines."""
     kept = spark.read.parquet(f"{out_dir}/kept")
     return kept.groupBy("form_unique_id", "window_start").agg(F.count_distinct("doc_id").alias("submissions"))
+
+
+def closed_windows(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Windows emitted as they closed, one row per (form, hour) window."""
+    closed = spark.read.parquet(f"{out_dir}/closed")
+    return closed.groupBy("form_unique_id", "window_start").agg(F.max("submissions").alias("submissions"))

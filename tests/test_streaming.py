@@ -149,3 +149,23 @@ def test_hourly_counts_same_after_restart(spark):
     assert results[0] == results[1]
     # d (20h) is more than 48 hours behind b (70h) from an earlier batch; f (21h) too.
     assert len(results[0]) == 4
+
+
+def test_closed_windows_are_emitted_with_final_counts(spark):
+    hour = 3_600_000
+    batches = [
+        [(1, sub("a", BASE, created_ms=BASE + 1 * hour), 0), (2, sub("b", BASE, created_ms=BASE + 1 * hour + 9), 0)],
+        [(3, sub("c", BASE, created_ms=BASE + 30 * hour), 1)],
+        [(4, sub("d", BASE, created_ms=BASE + 60 * hour), 2)],
+        [(5, sub("e", BASE, created_ms=BASE + 120 * hour), 3)],
+    ]
+    source = tempfile.mkdtemp(prefix="arrive-")
+    out, ck = tempfile.mkdtemp(prefix="hourly-"), tempfile.mkdtemp(prefix="ck-")
+    os.rmdir(out)
+    arrivals(batches, source)
+    streaming.start_hourly_counts(spark, source, out, ck, files_per_batch=1).awaitTermination()
+    final = {(r["window_start"], r["submissions"]) for r in streaming.hourly_counts(spark, out).collect()}
+    closed = {(r["window_start"], r["submissions"]) for r in streaming.closed_windows(spark, out).collect()}
+    # Newest creation time is 120h, so windows ending by 72h are closed: 1h, 30h and 60h.
+    assert closed <= final
+    assert len(closed) == 3 and len(final) == 4
