@@ -51,3 +51,49 @@ def submission_form_version_asof(meta: DataFrame, history: DataFrame) -> DataFra
     return subs.join(h, cond, "left").select(
         "submission_id", "form_unique_id", "created_at", "form_valid_from", "form_line_no"
     )
+
+
+def form_question_changes(form_lines: DataFrame) -> DataFrame:
+    """Questions added, removed or relabelled between consecutive versions of each form.
+
+    Compares the first-language questions (by id, first position winning) of
+    each version in :func:`form_version_history` with those of the version
+    before it. One row per change: ``form_id, valid_from, previous_version,
+    change, question_id, old_label, new_label``.
+    """
+    lines = form_lines.where(F.col("version").isNotNull())
+    chosen = lines.groupBy("doc_id", "version").agg(
+        F.max_by(F.col("raw_json"), F.struct("exported_at", "line_no")).alias("raw_json")
+    )
+    w = Window.partitionBy("doc_id").orderBy("version")
+    versions = chosen.withColumn("previous_version", F.lag("version").over(w))
+    doc = F.from_json(F.col("raw_json"), compact(FORM_DDL))
+    first_language = doc.getField("language").getItem(0).getField("question")
+    questions = versions.select(
+        "doc_id", "version", "previous_version", F.posexplode_outer(first_language).alias("pos", "q")
+    ).where(F.col("pos").isNotNull()).select(
+        "doc_id", "version", "previous_version", "pos",
+        F.col("q._id.$oid").alias("question_id"), F.col("q.label").alias("label"),
+    ).where(F.col("question_id").isNotNull())
+    first = questions.groupBy("doc_id", "version", "previous_version", "question_id").agg(
+        F.min_by("label", "pos").alias("label")
+    )
+    pairs = versions.where(F.col("previous_version").isNotNull()).select("doc_id", "version", "previous_version")
+    new = first.select("doc_id", "version", "question_id", F.col("label").alias("new_label"), F.lit(True).alias("_in_new"))
+    old = first.select(
+        "doc_id", F.col("version").alias("previous_version"), "question_id", F.col("label").alias("old_label"),
+        F.lit(True).alias("_in_old"),
+    )
+    keys = ["doc_id", "version", "previous_version", "question_id"]
+    both = pairs.join(new, ["doc_id", "version"]).join(pairs.join(old, ["doc_id", "previous_version"]), keys, "full")
+    in_new, in_old = F.coalesce("_in_new", F.lit(False)), F.coalesce("_in_old", F.lit(False))
+    change = (
+        F.when(~in_old, "added")
+        .when(~in_new, "removed")
+        .when(~F.col("old_label").eqNullSafe(F.col("new_label")), "relabelled")
+    )
+    out = both.select(
+        F.col("doc_id").alias("form_id"), F.col("version").alias("valid_from"), "previous_version",
+        change.alias("change"), "question_id", "old_label", "new_label",
+    )
+    return out.where(F.col("change").isNotNull())

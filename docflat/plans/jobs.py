@@ -338,6 +338,11 @@ def form_version_history(spark, root):
     return history.form_version_history(versions.envelope_lines(spark, root, FORMS).where("valid"))
 
 
+def form_question_changes(spark, root):
+    """Questions added, removed or relabelled between consecutive versions of each form."""
+    return history.form_question_changes(versions.envelope_lines(spark, root, FORMS).where("valid"))
+
+
 def submission_form_version_asof(spark, root):
     """Each current submission with the form version in force at its creation."""
     t = CurrentTables(spark, root)

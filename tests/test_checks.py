@@ -7,7 +7,10 @@ import re
 import pandas as pd
 import pytest
 
+from docflat.config import FORMS
+from docflat.operators import forms as form_ops
 from docflat.plans import jobs
+from docflat.sources.exports import read_export, with_envelope
 
 from .test_reports import nn, rows
 
@@ -229,3 +232,32 @@ def test_incremental_changes_and_reconcile(spark, root):
         else:
             expect = "same"
         assert rec.loc[d, "status"] == expect, d
+
+
+def test_form_question_changes(spark, root):
+    lines = with_envelope(read_export(spark, root, FORMS), FORMS).where("valid AND version IS NOT NULL").toPandas()
+    lines = lines.sort_values(["exported_at", "line_no"]).groupby(["doc_id", "version"]).tail(1)
+    lines = lines.reset_index(drop=True)
+    lines["key"] = [f"v{i}" for i in range(len(lines))]
+    key_of = {(r.doc_id, r.version): r.key for r in lines.itertuples()}
+    parsed = form_ops.form_questions(form_ops.parse_forms(
+        spark.createDataFrame(lines[["key", "raw_json"]].rename(columns={"key": "doc_id"}))))
+    q = parsed.where("language_pos = 0 AND question_id IS NOT NULL").toPandas().sort_values("question_pos")
+    q = q.drop_duplicates(["form_id", "question_id"])
+    labels = {k: dict(zip(g.question_id, g.label)) for k, g in q.groupby("form_id")}
+    want = []
+    for doc, g in lines.groupby("doc_id"):
+        vs = sorted(g.version)
+        for prev, cur in zip(vs, vs[1:]):
+            a = labels.get(key_of[(doc, prev)], {})
+            b = labels.get(key_of[(doc, cur)], {})
+            for qid in set(a) | set(b):
+                if qid not in a:
+                    want.append((doc, cur, prev, "added", qid, None, nn(b[qid])))
+                elif qid not in b:
+                    want.append((doc, cur, prev, "removed", qid, nn(a[qid]), None))
+                elif nn(a[qid]) != nn(b[qid]):
+                    want.append((doc, cur, prev, "relabelled", qid, nn(a[qid]), nn(b[qid])))
+    got = jobs.form_question_changes(spark, root).toPandas()
+    cols = ["form_id", "valid_from", "previous_version", "change", "question_id", "old_label", "new_label"]
+    same(rows(got, cols), want)
