@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-import tempfile
 import uuid
 from dataclasses import dataclass
 
@@ -36,8 +35,8 @@ def collection_for(code: str) -> Collection:
 def work_dir(spark: SparkSession) -> str:
     """Shared folder for checkpoints and staged tables.
 
-    Uses the cluster's ``spark.checkpoint.dir``. Only a local session without
-    one gets a fresh scratch folder, so that tests and notebooks run as is.
+    Uses the cluster's ``spark.checkpoint.dir``. A session without one gets a
+    fresh folder in its SQL warehouse, which all executors share too.
     """
     sc = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
@@ -48,11 +47,10 @@ def work_dir(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if current:
         return os.path.dirname(current.rstrip("/"))
-    if not sc.master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
-    scratch = tempfile.mkdtemp(prefix="docflat-")
-    sc.setCheckpointDir(scratch)
-    return scratch
+    warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    shared = f"{warehouse}/_work/{uuid.uuid4().hex[:12]}"
+    sc.setCheckpointDir(shared)
+    return shared
 
 
 def fresh_dir(spark: SparkSession, purpose: str) -> str:
