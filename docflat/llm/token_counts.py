@@ -20,7 +20,7 @@ import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from docflat.config import work_dir
+from docflat.llm.shared import checkpointed, rekeyed
 
 CACHE_SCHEMA = "tokenizer binary, content binary, n_tokens bigint"
 
@@ -135,9 +135,8 @@ def with_token_counts(
         return rows.groupBy(F.col("content").alias("_content")).agg(F.max("n_tokens").alias("n_tokens"))
 
     key = F.coalesce(F.col(id_col).cast("string"), F.lit("")).alias("_key")
-    work_dir(spark)
     kept = df.withColumns({"_key": key, "n_bytes": F.octet_length(text).cast("bigint"), "_content": digest})
-    kept = kept.drop(text_col, "n_tokens").checkpoint()
+    kept = checkpointed(kept.drop(text_col, "n_tokens"))
     missing = kept.groupBy("_content").agg(F.min("_key").alias("_key")).join(stored(), "_content", "left_anti")
     texts = df.select(key, digest.alias("_content"), text.alias("_text"))
     # The ids are the small side: the texts are dealt out once and never sorted.
@@ -146,4 +145,4 @@ def with_token_counts(
         encoded_length(F.col("_text"), tokenizer).alias("n_tokens"),
     )
     encoded.write.mode("append").parquet(cache)
-    return kept.join(stored(), "_content", "left").drop("_content", "_key")
+    return kept.join(rekeyed(stored(), "_content"), "_content", "left").drop("_content", "_key")
