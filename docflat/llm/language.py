@@ -68,15 +68,17 @@ class CrossParser:
         for _, text in samples:
             own = self.symbols(text)
             table = suffix_automaton(own.tolist(), self.width)
+            # A letter that no phrase begins with is a phrase alone: it leads to one more state.
+            first = np.where(table[0] < 0, len(table), table[0])
             # Where a phrase ends the next one starts with the same letter: stored as its complement.
-            table = np.where(table < 0, ~np.maximum(table[0], 0), table)
+            table = np.vstack([first, np.where(table[1:] < 0, ~first, table[1:]), ~first])
             start = sum(map(len, tables))
             table = np.where(table < 0, table - start, table + start)
             table[:, _PAD] = np.arange(start, start + len(table))
             tables.append(table)
             self.starts.append(start)
             self.bits.append(np.log2(len(own) + 2))
-        self.table = np.concatenate(tables).astype(np.int32).ravel()
+        self.table = np.concatenate(tables).astype(np.int32).ravel() if tables else None
 
     def symbols(self, text: str) -> np.ndarray:
         """Small letters as symbols; everything between them is one blank."""

@@ -86,7 +86,7 @@ def filters(vector: Column, codewords: int) -> Column:
                 units = flat[starts[part][:, None] + np.arange(dims)]
                 units = units / np.linalg.norm(units, axis=1, keepdims=True)
                 for row, numbers in zip(part, _code(int(dims), codewords).passed(units)):
-                    found[row] = numbers
+                    found[row] = numbers + (int(dims) << 44)  # each length has filters of its own
         return pa.array(found, pa.list_(pa.int64()))
 
     return passed(vector)
