@@ -17,9 +17,8 @@ ORDER_PATTERN = r"^\s*([+-]?\d+)(\.\d+)?\s*$"
 # fraction. Thousands separators and words such as "NA" do not parse.
 NUMBER_PATTERN = r"^[+-]?\d+(\.\d+)?$"
 
-# Epoch milliseconds accepted as instants (years 0001 to 9999).
-_MIN_MILLIS = -62135596800000
-_MAX_MILLIS = 253402300799999
+# The largest epoch milliseconds that Spark's microseconds can hold.
+_MAX_MILLIS = 9223372036854775
 
 _INTEGER_VARIANTS = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 
@@ -45,12 +44,12 @@ def variant_oid(v: Column | str) -> Column:
     kind = F.schema_of_variant(v)
     return (
         F.when(kind == "STRING", F.try_variant_get(v, "$", "string"))
-        .when(kind.startswith("OBJECT"), F.try_variant_get(v, "$['$oid']", "string"))
+        .when(kind.startswith("OBJECT"), doc_id(F.struct(F.try_variant_get(v, "$['$oid']", "variant").alias("$oid"))))
     )
 
 
 def _millis_to_instant(ms: Column) -> Column:
-    return F.when(ms.between(_MIN_MILLIS, _MAX_MILLIS), F.timestamp_millis(ms))
+    return F.when(ms.between(-_MAX_MILLIS, _MAX_MILLIS), F.timestamp_millis(ms))
 
 
 def iso_instant(text: Column) -> Column:
@@ -62,7 +61,8 @@ def iso_instant(text: Column) -> Column:
         .when(has_offset, text)
         .otherwise(F.concat(F.trim(text), F.lit("Z")))
     )
-    return normalised.try_cast("timestamp")
+    # Spark would read a time alone as today's.
+    return F.when(text.rlike(r"^\s*\d{4,}-\d{1,2}-\d{1,2}"), normalised.try_cast("timestamp"))
 
 
 def date_value(wrapper: Column | str) -> Column:
@@ -100,15 +100,20 @@ def parse_number(text: Column | str) -> Column:
     return F.when(t.rlike(NUMBER_PATTERN), t.try_cast("double"))
 
 
+def stripped(text: Column | str) -> Column:
+    """Text without white space around it: blanks, tabs and line breaks."""
+    return F.regexp_replace(col_of(text), r"^\s+|\s+$", "")
+
+
 def normalise_value(text: Column | str) -> Column:
-    """Answer text compared without surrounding spaces or case."""
-    return F.lower(F.trim(col_of(text)))
+    """Answer text compared without surrounding white space or case."""
+    return F.lower(stripped(text))
 
 
 def non_blank(text: Column | str) -> Column:
-    """True when a value has something besides spaces."""
+    """True when a value has something besides white space."""
     c = col_of(text)
-    return c.isNotNull() & (F.trim(c) != "")
+    return c.isNotNull() & c.rlike(r"\S")
 
 
 def clean_label(c: Column | str) -> Column:

@@ -228,9 +228,10 @@ def frequent_answers(counts: DataFrame, min_share: float = 0.01) -> DataFrame:
     Counts come from a partially aggregated ``groupBy``, so they are exact
     and no row of a popular question is gathered in one place.
     """
-    w = Window.partitionBy("form_unique_id", "question_id")
-    total = counts.withColumn("_n", F.sum("answers").over(w))
-    return total.where(F.col("answers") >= F.lit(min_share) * F.col("_n")).select(
+    keys = ["form_unique_id", "question_id"]
+    totals = counts.groupBy(*(F.col(k).alias(f"_{k}") for k in keys)).agg(F.sum("answers").alias("_n"))
+    same = [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys]  # answers without a form or question count too
+    return counts.join(totals, same).where(F.col("answers") >= F.lit(min_share) * F.col("_n")).select(
         "form_unique_id", "question_id", "value", F.col("answers").alias("approx_answers")
     )
 

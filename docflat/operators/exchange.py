@@ -23,7 +23,8 @@ EXPORT_DATE_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'"
 
 def utc_iso(ts: Column) -> Column:
     """An instant as ISO-8601 UTC text with milliseconds and 'Z', whatever the session zone."""
-    wall_clock = F.convert_timezone(F.current_timezone(), F.lit("UTC"), ts.cast("timestamp_ntz"))
+    # Counted from 1970 without a zone, so that no clock change can move it.
+    wall_clock = F.timestamp_add("MICROSECOND", F.unix_micros(ts), F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'"))
     return F.date_format(wall_clock, EXPORT_DATE_FORMAT)
 
 

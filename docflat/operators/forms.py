@@ -12,8 +12,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docflat.functions import columns as C
+from docflat.functions.parsing import typed_document
 from docflat.functions.schemas import FORM_DDL, compact
 from docflat.operators.unnest import any_present, fields, unnest_inner, unnest_outer
+from docflat.sources.exports import parsed_once
 
 FORM_TABLES = (
     "form_meta",
@@ -77,11 +79,14 @@ _OID_FIELDS = {"project", "organisationId"}
 _DATE_FIELDS = {"expiryDate", "createdAt", "modifiedAt"}
 
 
-def parse_forms(current: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
-    """``form_id`` and the typed nested document ``f`` of every form line, plus ``carry`` columns."""
-    return current.select(
-        F.col("doc_id").alias("form_id"), *carry, F.from_json("raw_json", compact(FORM_DDL)).alias("f")
-    )
+def parse_forms(current: DataFrame, carry: tuple[str, ...] = (), arrays: bool = True) -> DataFrame:
+    """``form_id`` and the typed nested document ``f`` of every form line, plus ``carry`` columns.
+
+    Tables of header fields pass ``arrays=False``: Spark then reads only the fields in use.
+    """
+    if not arrays:
+        return current.select(F.col("doc_id").alias("form_id"), *carry, F.from_json("raw_json", compact(FORM_DDL)).alias("f"))
+    return parsed_once(current, typed_document("raw_json", FORM_DDL), "f").select(F.col("doc_id").alias("form_id"), *carry, "f")
 
 
 def form_meta(parsed: DataFrame) -> DataFrame:
@@ -275,7 +280,7 @@ BUILDERS = {
 
 def form_table(current: DataFrame, name: str) -> DataFrame:
     """One of the 16 form tables built from current form lines."""
-    return BUILDERS[name](parse_forms(current))
+    return BUILDERS[name](parse_forms(current, arrays=name != "form_meta"))
 
 
 def form_tables(current: DataFrame) -> dict[str, DataFrame]:

@@ -118,7 +118,7 @@ def response_tree_roots(meta: DataFrame) -> DataFrame:
             "submission_id",
             F.when(F.col("ptr").isNull(), F.col("submission_id")).alias("root"),
             "ptr",
-            F.when(F.col("ptr").isNull(), 0).otherwise(1).alias("dist"),
+            F.when(F.col("ptr").isNull(), 0).otherwise(1).cast("bigint").alias("dist"),
         )
     )
     total = state.count()

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from docflat.functions.schemas import FORM_DDL, compact
+from docflat.functions.parsing import typed_document
+from docflat.functions.schemas import FORM_DDL
 
 
 def form_version_history(form_lines: DataFrame) -> DataFrame:
@@ -19,8 +20,8 @@ def form_version_history(form_lines: DataFrame) -> DataFrame:
     chosen = lines.groupBy("doc_id", "version").agg(
         F.max_by(F.struct("line_no", "raw_json"), F.struct("exported_at", "line_no")).alias("_l")
     )
-    doc = F.from_json(F.col("_l.raw_json"), compact(FORM_DDL))
-    questions = F.coalesce(F.size(doc.getField("language").getItem(0).getField("question")), F.lit(0))
+    doc = typed_document("_l.raw_json", FORM_DDL)
+    questions = F.coalesce(F.size(F.get(doc.getField("language"), F.lit(0)).getField("question")), F.lit(0))
     w = Window.partitionBy("doc_id").orderBy("version")
     return chosen.select(
         F.col("doc_id").alias("form_id"),
@@ -67,8 +68,8 @@ def form_question_changes(form_lines: DataFrame) -> DataFrame:
     )
     w = Window.partitionBy("doc_id").orderBy("version")
     versions = chosen.withColumn("previous_version", F.lag("version").over(w))
-    doc = F.from_json(F.col("raw_json"), compact(FORM_DDL))
-    first_language = doc.getField("language").getItem(0).getField("question")
+    doc = typed_document("raw_json", FORM_DDL)
+    first_language = F.get(doc.getField("language"), F.lit(0)).getField("question")
     questions = versions.select(
         "doc_id", "version", "previous_version", F.posexplode_outer(first_language).alias("pos", "q")
     ).where(F.col("pos").isNotNull()).select(

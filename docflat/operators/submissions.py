@@ -11,8 +11,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docflat.functions import columns as C
+from docflat.functions.parsing import typed_document
 from docflat.functions.schemas import SUBMISSION_DDL, compact
 from docflat.operators.unnest import fields, unnest_inner
+from docflat.sources.exports import parsed_once
 
 SUBMISSION_TABLES = (
     "submission_meta",
@@ -38,11 +40,19 @@ _META_ORDER = (
 )
 
 
-def parse_submissions(current: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
-    """``submission_id`` and the typed nested document ``s`` of every submission line, plus ``carry`` columns."""
-    return current.select(
-        F.col("doc_id").alias("submission_id"), *carry, F.from_json("raw_json", compact(SUBMISSION_DDL)).alias("s")
-    )
+HEADER_TABLES = ("submission_meta", "submission_location")
+
+
+def parse_submissions(current: DataFrame, carry: tuple[str, ...] = (), arrays: bool = True) -> DataFrame:
+    """``submission_id`` and the typed nested document ``s`` of every submission line, plus ``carry`` columns.
+
+    Tables of header fields pass ``arrays=False``: Spark then reads only the fields in use.
+    """
+    if not arrays:
+        doc = F.from_json("raw_json", compact(SUBMISSION_DDL))
+        return current.select(F.col("doc_id").alias("submission_id"), *carry, doc.alias("s"))
+    parsed = parsed_once(current, typed_document("raw_json", SUBMISSION_DDL), "s")
+    return parsed.select(F.col("doc_id").alias("submission_id"), *carry, "s")
 
 
 def submission_meta(parsed: DataFrame) -> DataFrame:
@@ -124,7 +134,7 @@ BUILDERS = {
 
 def submission_table(current: DataFrame, name: str) -> DataFrame:
     """One of the 6 submission tables built from current submission lines."""
-    return BUILDERS[name](parse_submissions(current))
+    return BUILDERS[name](parse_submissions(current, arrays=name not in HEADER_TABLES))
 
 
 def submission_tables(current: DataFrame) -> dict[str, DataFrame]:

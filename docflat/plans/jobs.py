@@ -252,9 +252,13 @@ class CurrentTables:
         return self._subs
 
     def form(self, name: str) -> DataFrame:
+        if name == "form_meta":
+            return forms.form_table(versions.current_forms(self.spark, self.root), name)
         return forms.BUILDERS[name](self.forms())
 
     def sub(self, name: str) -> DataFrame:
+        if name in submissions.HEADER_TABLES:
+            return submissions.submission_table(versions.current_submissions(self.spark, self.root), name)
         return submissions.BUILDERS[name](self.subs())
 
     def current_form_ids(self) -> DataFrame:
@@ -508,13 +512,15 @@ def run_summary(spark, root):
 
 
 def merge_load_state(spark, root, run_time=None):
-    """Load state after an incremental run over both collections."""
+    """Write the load state as an incremental run over both collections leaves it, and return it."""
     run_time = run_time or dt.datetime(2024, 7, 1, tzinfo=dt.timezone.utc)
     chosen = incremental_changes(spark, root).select(
         "doc_id", "version",
         F.when(F.col("collection") == FORMS.name, F.lit(FORMS.label)).otherwise(F.lit(SUBMISSIONS.label)).alias("source"),
     )
-    return incremental.merge_load_state(read_load_state(spark, root), chosen, run_time)
+    written = fresh_dir(spark, "load_state")
+    incremental.merge_load_state(read_load_state(spark, root), chosen, run_time).write.parquet(written)
+    return spark.read.parquet(written)
 
 
 def reconcile_load_state(spark, root):
@@ -554,8 +560,11 @@ def incremental_submission_load(spark, root):
 def load_manifest(spark, root):
     """Receipts of one incremental run over both collections, one per destination table."""
     target = loads.new_target(spark, "incremental_load")
-    state = read_load_state(spark, root)
-    manifests = [loads.incremental_load(spark, root, c, state, target)[1] for c in COLLECTIONS]
+    state, manifests = read_load_state(spark, root), []
+    for collection in COLLECTIONS:
+        manifests.append(loads.incremental_load(spark, root, collection, state, target)[1])
+        # The next collection starts from the state that this one wrote.
+        state = loads.latest_load_state(spark, target)
     return manifests[0].unionByName(manifests[1])
 
 

@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from docflat.config import Collection
 from docflat.functions import columns as C
-from docflat.functions.schemas import FORM_DDL, SUBMISSION_DDL, compact
+from docflat.functions.parsing import typed_document
+from docflat.functions.schemas import FORM_DDL, SUBMISSION_DDL
 from docflat.operators.versions import current_documents
+from docflat.sources.exports import parsed_once
 
 
 def lookup_by_id(
@@ -62,12 +64,13 @@ def parsed_lines(lines: DataFrame, collection: Collection) -> DataFrame:
     """Every valid line parsed against its collection's fixed nested schema.
 
     Dates come out as instants and answer-option ids as text, so the result
-    holds only ordinary Spark types.
+    holds only ordinary Spark types. ``line_version`` is the instant that orders
+    the lines of a document; ``version`` is the document's own field.
     """
     ddl = FORM_DDL if collection.code == "f" else SUBMISSION_DDL
-    doc = F.from_json("raw_json", compact(ddl))
-    out = lines.where("valid").select("line_no", "doc_id", "version", doc.alias("d"))
-    top = out.select("line_no", "doc_id", "version", "d.*").drop("_id")
+    doc = typed_document("raw_json", ddl)
+    out = parsed_once(lines, doc, "d").where("valid")
+    top = out.select("line_no", "doc_id", F.col("version").alias("line_version"), "d.*").drop("_id")
     for name, dtype in top.dtypes:
         if dtype.startswith("struct<$date"):
             top = top.withColumn(name, C.date_value(F.col(name)))

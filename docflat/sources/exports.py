@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from docflat.config import COLLECTIONS, Collection, collection_for, table_path
 from docflat.functions import columns as C
+from docflat.functions.parsing import one_object
 from docflat.functions.schemas import ENVELOPE_DDL, compact
 
 EXPORT_COLUMNS = ("line_no", "batch_no", "exported_at", "source", "raw_json")
@@ -60,13 +61,13 @@ def with_envelope(lines: DataFrame, collection: Collection) -> DataFrame:
     """Add ``collection, doc_id, version, valid`` to export lines.
 
     The id and version come from one narrow JSON parse. Text that is not one
-    JSON object parses to nulls, so a non-empty id also proves the line
-    parses. A line is valid when its source label, trimmed and lower-cased,
+    JSON object, or goes on after it, has no id, so a non-empty id also proves
+    the line parses. A line is valid when its source label, trimmed and lower-cased,
     is the collection's and it has such an id.
     """
     head = F.from_json(F.col("raw_json"), compact(ENVELOPE_DDL))
     staged = parsed_once(lines, head, "_head")
-    doc_id = C.doc_id(F.col("_head._id"))
+    doc_id = F.when(one_object("raw_json"), C.doc_id(F.col("_head._id")))
     version = F.coalesce(C.date_value(F.col("_head.modifiedAt")), C.date_value(F.col("_head.createdAt")))
     out = staged.select(
         F.lit(collection.name).alias("collection"), *lines.columns, doc_id.alias("doc_id"), version.alias("version")

@@ -53,4 +53,5 @@ def test_table_plans_stay_on_the_jvm(spark, root_small):
 def test_one_parse_per_table_plan(spark, root_small):
     plan = jobs.submission_answer(spark, root_small)._jdf.queryExecution().optimizedPlan().toString()
     # one narrow parse for the envelope, one parse of the chosen documents
-    assert plan.count("from_json") == 2
+    # (its other branch, for lines that Spark flags, parses each array element alone)
+    assert plan.count("from_json") - plan.count("ELSE transform(array(from_json") == 2
