@@ -16,6 +16,12 @@ strict read would lose:
 Submissions additionally carry their own ``_id``.
 """
 
+from __future__ import annotations
+
+from collections.abc import Iterable
+
+from pyspark.sql.types import StructType
+
 OID = "struct<`$oid`: string>"
 DATE = "struct<`$date`: variant>"
 # A document's own id is read as variant: only a JSON string counts as an id.
@@ -208,11 +214,17 @@ __v int
 """
 
 # The few fields every line is checked for before anything else is read.
-ENVELOPE_DDL = f"_id {DOC_ID}, modifiedAt {DATE}, createdAt {DATE}"
+ENVELOPE_FIELDS = ("_id", "modifiedAt", "createdAt")
 
 CORRUPT_COLUMN = "_corrupt_record"
 
 
+def header_schema(ddl: str, names: Iterable[str]) -> StructType:
+    """The envelope fields of a document's schema and its fields of the given names."""
+    wanted = {*ENVELOPE_FIELDS, *names}
+    return StructType([f for f in StructType.fromDDL(compact(ddl)) if f.name in wanted])
+
+
 def compact(ddl: str) -> str:
     """Collapse a multi-line DDL string to one line."""
     return " ".join(ddl.split())

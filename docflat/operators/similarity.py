@@ -31,32 +31,41 @@ def answer_sets(answers: DataFrame, min_size: int = 5) -> DataFrame:
 
 
 def near_duplicates(answers: DataFrame, threshold: float = 0.9, bands: int = 10, rows: int = 10) -> DataFrame:
-    """Pairs ``submission_a < submission_b`` of one form with Jaccard similarity >= threshold."""
+    """Pairs ``submission_a < submission_b`` of one form with Jaccard similarity >= threshold.
+
+    Submissions with equal answer sets are matched as one set, however many
+    there are; each pair of sets then stands for all pairs of its submissions.
+    """
     sets = answer_sets(answers).where(F.col("form_unique_id").isNotNull())
-    per_token = sets.select("submission_id", "form_unique_id", F.explode("tokens").alias("token"))
+    sets = sets.withColumn("set_id", F.sha2(F.array_join("tokens", ",").cast("binary"), 256))
+    members = sets.select("form_unique_id", "set_id", "submission_id")
+    distinct = sets.groupBy("form_unique_id", "set_id").agg(F.first("tokens").alias("tokens"))
+
+    per_token = distinct.select("form_unique_id", "set_id", F.explode("tokens").alias("token"))
     mins = [F.min(F.xxhash64(F.lit(i), F.col("token"))).alias(f"m{i}") for i in range(bands * rows)]
-    signatures = per_token.groupBy("submission_id", "form_unique_id").agg(*mins)
+    signatures = per_token.groupBy("form_unique_id", "set_id").agg(*mins)
     band_keys = F.array(
         *[
             F.struct(F.lit(b).alias("band"), F.xxhash64(*[F.col(f"m{b * rows + r}") for r in range(rows)]).alias("key"))
             for b in range(bands)
         ]
     )
-    buckets = signatures.select("submission_id", "form_unique_id", F.explode(band_keys).alias("b")).select(
-        "submission_id", "form_unique_id", "b.band", "b.key"
-    )
-    left = buckets.select(F.col("submission_id").alias("submission_a"), "form_unique_id", "band", "key")
-    right = buckets.select(F.col("submission_id").alias("submission_b"), "form_unique_id", "band", "key")
-    candidates = (
-        left.join(right, ["form_unique_id", "band", "key"])
-        .where(F.col("submission_a") < F.col("submission_b"))
-        .select("submission_a", "submission_b", "form_unique_id")
-        .distinct()
-    )
-    a = sets.select(F.col("submission_id").alias("submission_a"), F.col("tokens").alias("ta"))
-    b = sets.select(F.col("submission_id").alias("submission_b"), F.col("tokens").alias("tb"))
-    scored = candidates.join(a, "submission_a").join(b, "submission_b").select(
-        "submission_a", "submission_b", "form_unique_id",
+    buckets = signatures.select("form_unique_id", "set_id", F.explode(band_keys).alias("b"))
+    left, right = (buckets.select("form_unique_id", F.col("set_id").alias(side), "b.band", "b.key") for side in ("set_a", "set_b"))
+    candidates = left.join(right, ["form_unique_id", "band", "key"]).where("set_a < set_b")
+    candidates = candidates.select("form_unique_id", "set_a", "set_b").distinct()
+    a = distinct.select("form_unique_id", F.col("set_id").alias("set_a"), F.col("tokens").alias("ta"))
+    b = distinct.select("form_unique_id", F.col("set_id").alias("set_b"), F.col("tokens").alias("tb"))
+    similar = candidates.join(a, ["form_unique_id", "set_a"]).join(b, ["form_unique_id", "set_b"]).select(
+        "form_unique_id", "set_a", "set_b",
         (F.size(F.array_intersect("ta", "tb")) / F.size(F.array_union("ta", "tb"))).alias("similarity"),
+    ).where(F.col("similarity") >= threshold)
+
+    repeated = members.groupBy("form_unique_id", "set_id").agg(F.count("*").alias("n")).where("n > 1")
+    equal = repeated.select("form_unique_id", F.col("set_id").alias("set_a"), F.col("set_id").alias("set_b"), F.lit(1.0).alias("similarity"))
+    one = members.select("form_unique_id", F.col("set_id").alias("set_a"), F.col("submission_id").alias("one"))
+    other = members.select("form_unique_id", F.col("set_id").alias("set_b"), F.col("submission_id").alias("other"))
+    pairs = similar.union(equal).join(one, ["form_unique_id", "set_a"]).join(other, ["form_unique_id", "set_b"])
+    return pairs.where("set_a != set_b OR one < other").select(
+        F.least("one", "other").alias("submission_a"), F.greatest("one", "other").alias("submission_b"), "form_unique_id", "similarity"
     )
-    return scored.where(F.col("similarity") >= threshold)

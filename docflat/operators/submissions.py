@@ -7,6 +7,8 @@ in is ``formUniqueId`` (read from the store's ``formUiniqueId`` field).
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -40,7 +42,16 @@ _META_ORDER = (
 )
 
 
-HEADER_TABLES = ("submission_meta", "submission_location")
+def header_fields(columns: Sequence[str]) -> list[str]:
+    """The document fields behind columns of ``submission_meta``."""
+    return [_OID_HEADER.get(name, name) for name in columns]
+
+
+# Tables of header fields, each with the document fields it reads.
+HEADER_TABLES = {
+    "submission_meta": header_fields(_META_ORDER),
+    "submission_location": ("location", "formUiniqueId"),
+}
 
 
 def parse_submissions(current: DataFrame, carry: tuple[str, ...] = (), arrays: bool = True) -> DataFrame:
@@ -55,9 +66,10 @@ def parse_submissions(current: DataFrame, carry: tuple[str, ...] = (), arrays: b
     return parsed.select(F.col("doc_id").alias("submission_id"), *carry, "s")
 
 
-def submission_meta(parsed: DataFrame) -> DataFrame:
+def submission_meta(parsed: DataFrame, columns: Sequence[str] = _META_ORDER) -> DataFrame:
+    """The header of every submission, or the given columns of it, and ``submission_id``."""
     cols = []
-    for name in _META_ORDER:
+    for name in columns:
         if name in _OID_HEADER:
             c = C.oid(F.col("s").getField(_OID_HEADER[name]))
         elif name in _DATE_HEADER:

@@ -10,6 +10,8 @@ changes which text wins.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -34,9 +36,12 @@ def valid_lines(spark: SparkSession, root: str, collection: Collection) -> DataF
     return envelope_lines(spark, root, collection).where("valid")
 
 
-def latest_per_document(lines: DataFrame) -> DataFrame:
+def latest_per_document(lines: DataFrame, carry: Sequence[str] = CURRENT_COLUMNS[1:]) -> DataFrame:
     """One row per valid ``doc_id``: the valid line with the greatest version key.
 
+    Only the columns in ``carry`` go through the shuffle and come out beside the
+    id; leave the text out where it is not needed.
+
     Takes lines with a ``valid`` flag rather than pre-filtered lines: ranking
     invalid lines lowest and dropping groups whose best line is invalid keeps
     the JSON parse that yields ``doc_id`` and ``valid`` a single evaluation
@@ -47,16 +52,25 @@ def latest_per_document(lines: DataFrame) -> DataFrame:
     """
     if "valid" not in lines.columns:
         lines = lines.withColumn("valid", F.lit(True))
-    rest = [c for c in CURRENT_COLUMNS if c != "doc_id"]
-    payload = F.struct(F.col("valid"), *[F.col(c) for c in rest])
+    payload = F.struct(F.col("valid"), *[F.col(c) for c in carry])
     key = F.struct(F.col("valid"), F.col("version"), F.col("exported_at"), F.col("line_no"))
     best = lines.groupBy("doc_id").agg(F.max_by(payload, key).alias("best"))
-    return best.where(F.col("best.valid")).select("doc_id", *[F.col("best").getField(c).alias(c) for c in rest])
+    return best.where(F.col("best.valid")).select("doc_id", *[F.col("best").getField(c).alias(c) for c in carry])
 
 
-def current_documents(spark: SparkSession, root: str, collection: Collection) -> DataFrame:
+def current_documents(
+    spark: SparkSession, root: str, collection: Collection, carry: Sequence[str] = CURRENT_COLUMNS[1:]
+) -> DataFrame:
     """The current line of every valid document of a collection."""
-    return latest_per_document(envelope_lines(spark, root, collection))
+    return latest_per_document(envelope_lines(spark, root, collection), carry)
+
+
+def current_headers(spark: SparkSession, root: str, collection: Collection, names: Sequence[str]) -> DataFrame:
+    """``doc_id`` and the named fields, as struct ``head``, of every current document.
+
+    The fields are read before the current line is chosen, so texts never move.
+    """
+    return latest_per_document(with_envelope(read_export(spark, root, collection), collection, names), ("head",))
 
 
 def current_forms(spark: SparkSession, root: str) -> DataFrame:

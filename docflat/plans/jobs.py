@@ -10,6 +10,7 @@ same shape.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -115,7 +116,15 @@ def form_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return forms.form_table(versions.current_forms(spark, root), name)
 
 
+def submission_headers(spark: SparkSession, root: str, fields: Sequence[str]) -> DataFrame:
+    """``submission_id`` and the given document fields ``s`` of every current submission."""
+    current = versions.current_headers(spark, root, SUBMISSIONS, fields)
+    return current.select(F.col("doc_id").alias("submission_id"), F.col("head").alias("s"))
+
+
 def submission_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    if name in submissions.HEADER_TABLES:
+        return submissions.BUILDERS[name](submission_headers(spark, root, submissions.HEADER_TABLES[name]))
     return submissions.submission_table(versions.current_submissions(spark, root), name)
 
 
@@ -258,18 +267,19 @@ class CurrentTables:
 
     def sub(self, name: str) -> DataFrame:
         if name in submissions.HEADER_TABLES:
-            return submissions.submission_table(versions.current_submissions(self.spark, self.root), name)
+            return submission_table(self.spark, self.root, name)
         return submissions.BUILDERS[name](self.subs())
 
     def current_form_ids(self) -> DataFrame:
-        return versions.current_forms(self.spark, self.root).select(F.col("doc_id").alias("form_id"))
+        return versions.current_documents(self.spark, self.root, FORMS, carry=()).select(F.col("doc_id").alias("form_id"))
 
 
 # ---------------------------------------------------------------- reports over current documents
 
 
-def _meta(t: CurrentTables) -> DataFrame:
-    return t.sub("submission_meta")
+def _meta(t: CurrentTables, *columns: str) -> DataFrame:
+    """``submission_id`` and the given header columns of every current submission."""
+    return submissions.submission_meta(submission_headers(t.spark, t.root, submissions.header_fields(columns)), columns)
 
 
 def _answers(t: CurrentTables) -> DataFrame:
@@ -278,23 +288,24 @@ def _answers(t: CurrentTables) -> DataFrame:
 
 def submissions_per_form_day(spark, root):
     """Current submissions per form and UTC day of creation."""
-    return analytics.submissions_per_form_day(_meta(CurrentTables(spark, root)))
+    return analytics.submissions_per_form_day(_meta(CurrentTables(spark, root), "formUniqueId", "createdAt"))
 
 
 def form_usage_summary(spark, root):
     """Per current form: submissions, surveyors, devices, first and last activity."""
     t = CurrentTables(spark, root)
-    return analytics.form_usage_summary(t.form("form_meta"), _meta(t))
+    return analytics.form_usage_summary(t.form("form_meta"), _meta(t, "formUniqueId", "loginId", "deviceId", "createdAt"))
 
 
 def surveyor_daily_activity(spark, root):
     """Per surveyor login and UTC day: submissions, forms and time spent."""
-    return analytics.surveyor_daily_activity(_meta(CurrentTables(spark, root)))
+    meta = _meta(CurrentTables(spark, root), "loginId", "createdAt", "formUniqueId", "timeTaken")
+    return analytics.surveyor_daily_activity(meta)
 
 
 def area_rollup(spark, root):
     """Submissions up the state, district, block hierarchy with subtotals."""
-    return analytics.area_rollup(_meta(CurrentTables(spark, root)))
+    return analytics.area_rollup(_meta(CurrentTables(spark, root), "state", "district", "block", "loginId"))
 
 
 def answer_value_counts(spark, root):
@@ -323,12 +334,12 @@ def submission_completeness(spark, root):
 
 def sync_delay_by_device(spark, root):
     """Per device: how long submissions took to reach the server."""
-    return analytics.sync_delay_by_device(_meta(CurrentTables(spark, root)))
+    return analytics.sync_delay_by_device(_meta(CurrentTables(spark, root), "deviceId", "createdAt", "mobileCreatedAt"))
 
 
 def time_taken_by_form(spark, root):
     """Exact time-taken statistics per form."""
-    return analytics.time_taken_by_form(_meta(CurrentTables(spark, root)))
+    return analytics.time_taken_by_form(_meta(CurrentTables(spark, root), "formUniqueId", "timeTaken"))
 
 
 def translation_coverage(spark, root):
@@ -350,7 +361,7 @@ def form_question_changes(spark, root):
 def submission_form_version_asof(spark, root):
     """Each current submission with the form version in force at its creation."""
     t = CurrentTables(spark, root)
-    return history.submission_form_version_asof(_meta(t), form_version_history(spark, root))
+    return history.submission_form_version_asof(_meta(t, "formUniqueId", "createdAt"), form_version_history(spark, root))
 
 
 def skip_logic_edges(spark, root):
@@ -379,19 +390,19 @@ def dynamic_option_dependencies(spark, root):
 
 def response_tree_roots(spark, root):
     """Top of each submission's chain of parent responses."""
-    return graphs.response_tree_roots(_meta(CurrentTables(spark, root)))
+    return graphs.response_tree_roots(_meta(CurrentTables(spark, root), "parentResponseId"))
 
 
 def reference_components(spark, root):
     """Clusters of submissions linked by references or parent links."""
     t = CurrentTables(spark, root)
-    return graphs.reference_components(_meta(t), t.sub("submission_reference"))
+    return graphs.reference_components(_meta(t, "parentResponseId"), t.sub("submission_reference"))
 
 
 def orphan_submissions(spark, root):
     """Current submissions whose form is not a current form."""
     t = CurrentTables(spark, root)
-    return quality.orphan_submissions(_meta(t), t.current_form_ids())
+    return quality.orphan_submissions(_meta(t, "formUniqueId", "formId"), t.current_form_ids())
 
 
 def orphan_references(spark, root):
@@ -427,12 +438,12 @@ def required_question_missing(spark, root):
 
 def duplicate_transactions(spark, root):
     """Transaction ids reused by more than one current submission."""
-    return analytics.duplicate_transactions(_meta(CurrentTables(spark, root)))
+    return analytics.duplicate_transactions(_meta(CurrentTables(spark, root), "transactionId"))
 
 
 def shared_devices(spark, root):
     """Devices used by more than one surveyor login."""
-    return analytics.shared_devices(_meta(CurrentTables(spark, root)))
+    return analytics.shared_devices(_meta(CurrentTables(spark, root), "deviceId", "loginId"))
 
 
 def location_quality(spark, root):
@@ -453,12 +464,12 @@ def unknown_questions(spark, root):
 
 def approx_distinct_devices_per_form(spark, root):
     """Estimated distinct devices and logins per form."""
-    return analytics.approx_distinct_devices_per_form(_meta(CurrentTables(spark, root)))
+    return analytics.approx_distinct_devices_per_form(_meta(CurrentTables(spark, root), "formUniqueId", "deviceId", "loginId"))
 
 
 def approx_time_taken_quantiles(spark, root):
     """Estimated median, 90th and 99th percentile of time taken per form."""
-    return analytics.approx_time_taken_quantiles(_meta(CurrentTables(spark, root)))
+    return analytics.approx_time_taken_quantiles(_meta(CurrentTables(spark, root), "formUniqueId", "timeTaken"))
 
 
 def approx_frequent_answers(spark, root):
@@ -468,17 +479,17 @@ def approx_frequent_answers(spark, root):
 
 def sample_submissions_per_form(spark, root, seed: int = 42):
     """A repeatable uniform sample of up to 20 current submissions per form."""
-    return analytics.sample_per_form(_meta(CurrentTables(spark, root)), seed)
+    return analytics.sample_per_form(_meta(CurrentTables(spark, root), "formUniqueId"), seed)
 
 
 def surveyor_sessions(spark, root):
     """Work sessions of each surveyor, split at breaks over 30 minutes."""
-    return analytics.surveyor_sessions(_meta(CurrentTables(spark, root)))
+    return analytics.surveyor_sessions(_meta(CurrentTables(spark, root), "loginId", "createdAt", "formUniqueId"))
 
 
 def time_taken_outliers(spark, root):
     """Submissions whose time taken is far outside their form's norm."""
-    return analytics.time_taken_outliers(_meta(CurrentTables(spark, root)))
+    return analytics.time_taken_outliers(_meta(CurrentTables(spark, root), "formUniqueId", "timeTaken"))
 
 
 # ---------------------------------------------------------------- incremental state
@@ -486,7 +497,7 @@ def time_taken_outliers(spark, root):
 
 def _current_both(spark, root) -> DataFrame:
     parts = [
-        versions.current_documents(spark, root, c).select(F.lit(c.name).alias("collection"), "doc_id", "version", "line_no")
+        versions.current_documents(spark, root, c, ("version", "line_no")).withColumn("collection", F.lit(c.name))
         for c in COLLECTIONS
     ]
     return parts[0].unionByName(parts[1])
@@ -496,7 +507,8 @@ def incremental_changes(spark, root):
     """Documents of both collections that are new or changed against the load state."""
     state = read_load_state(spark, root)
     parts = [
-        incremental.incremental_changes(versions.current_documents(spark, root, c), state, c) for c in COLLECTIONS
+        incremental.incremental_changes(versions.current_documents(spark, root, c, ("version", "line_no")), state, c)
+        for c in COLLECTIONS
     ]
     return parts[0].unionByName(parts[1])
 

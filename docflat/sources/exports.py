@@ -7,29 +7,32 @@ the document id and the version read from its text.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docflat.config import COLLECTIONS, Collection, collection_for, table_path
 from docflat.functions import columns as C
 from docflat.functions.parsing import one_object
-from docflat.functions.schemas import ENVELOPE_DDL, compact
+from docflat.functions.schemas import FORM_DDL, SUBMISSION_DDL, header_schema
 
 EXPORT_COLUMNS = ("line_no", "batch_no", "exported_at", "source", "raw_json")
 
 
+#: Session setting with the number of partitions to deal export lines out to.
+PARTITIONS_SETTING = "spark.docflat.input.partitions"
+
+
 def spread(df: DataFrame) -> DataFrame:
-    """Spread lines over all cores when the files split into fewer partitions.
+    """Deal lines out to as many partitions as the session setting names.
 
-    JSON parsing dominates every job, and a file with a single row group is
-    read by a single task. Inputs of many files already split into at least
-    as many partitions as there are cores and are left alone, so this adds a
-    shuffle only where it buys parallelism.
+    A file with a single row group is read, and its JSON parsed, by a single
+    task. Set ``spark.docflat.input.partitions`` for exports of few such files; exports
+    of many files need no setting and are read without this shuffle.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    partitions = df.sparkSession.conf.get(PARTITIONS_SETTING, None)
+    return df.repartition(int(partitions)) if partitions else df
 
 
 def read_export(spark: SparkSession, root: str, collection: Collection) -> DataFrame:
@@ -57,20 +60,23 @@ def parsed_once(lines: DataFrame, parsed: Column, name: str) -> DataFrame:
     return lines.select("*", F.inline(F.array(F.struct(parsed.alias(name)))))
 
 
-def with_envelope(lines: DataFrame, collection: Collection) -> DataFrame:
+def with_envelope(lines: DataFrame, collection: Collection, header: Sequence[str] = ()) -> DataFrame:
     """Add ``collection, doc_id, version, valid`` to export lines.
 
     The id and version come from one narrow JSON parse. Text that is not one
     JSON object, or goes on after it, has no id, so a non-empty id also proves
     the line parses. A line is valid when its source label, trimmed and lower-cased,
-    is the collection's and it has such an id.
+    is the collection's and it has such an id. The document's fields named in
+    ``header`` are read by the same parse into a struct ``head``.
     """
-    head = F.from_json(F.col("raw_json"), compact(ENVELOPE_DDL))
+    schema = header_schema(FORM_DDL if collection.code == "f" else SUBMISSION_DDL, header)
+    head = F.from_json(F.col("raw_json"), schema)
     staged = parsed_once(lines, head, "_head")
     doc_id = F.when(one_object("raw_json"), C.doc_id(F.col("_head._id")))
     version = F.coalesce(C.date_value(F.col("_head.modifiedAt")), C.date_value(F.col("_head.createdAt")))
     out = staged.select(
-        F.lit(collection.name).alias("collection"), *lines.columns, doc_id.alias("doc_id"), version.alias("version")
+        F.lit(collection.name).alias("collection"), *lines.columns, doc_id.alias("doc_id"), version.alias("version"),
+        *([F.struct(*(F.col("_head").getField(name).alias(name) for name in header)).alias("head")] if header else []),
     )
     valid = (C.clean_label(F.col("source")) == collection.label) & (F.length("doc_id") > 0)
     return out.withColumn("valid", F.coalesce(valid, F.lit(False)))

@@ -40,3 +40,9 @@ def date(v) -> dict:
 def collect_sorted(df: DataFrame, *keys: str) -> list[dict]:
     rows = [r.asDict(recursive=True) for r in df.collect()]
     return sorted(rows, key=lambda r: tuple((r[k] is None, r[k]) for k in keys))
+
+
+def aggregated_columns(df: DataFrame) -> str:
+    """The aggregation steps of the optimised plan as text, which name every column they move."""
+    plan = df._jdf.queryExecution().optimizedPlan().toString()
+    return "\n".join(line for line in plan.split("\n") if "Aggregate [" in line)
