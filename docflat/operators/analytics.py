@@ -8,6 +8,8 @@ aggregation, so hot forms and busy surveyors are reduced before the shuffle.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -129,12 +131,12 @@ def shared_devices(meta: DataFrame) -> DataFrame:
     return groups.where(F.col("logins") >= 2)
 
 
-def location_quality(location: DataFrame) -> DataFrame:
-    """Parsed coordinates of every submission and whether they are usable."""
+def location_quality(location: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Parsed coordinates of every submission and whether they are usable, plus the columns in ``keep``."""
     lat, lng, acc = C.parse_number("lat"), C.parse_number("lng"), C.parse_number("accuracy")
     parsed = location.select(
         "submission_id", F.col("lat").alias("lat_text"), F.col("lng").alias("lng_text"),
-        lat.alias("lat"), lng.alias("lng"), acc.alias("accuracy"),
+        lat.alias("lat"), lng.alias("lng"), acc.alias("accuracy"), *keep,
     )
     status = (
         F.when(F.col("lat_text").isNull() & F.col("lng_text").isNull(), "missing")
@@ -143,7 +145,7 @@ def location_quality(location: DataFrame) -> DataFrame:
         .when((F.abs("lat") > 90) | (F.abs("lng") > 180), "out_of_range")
         .otherwise("ok")
     )
-    return parsed.select("submission_id", "lat", "lng", "accuracy", status.alias("status"))
+    return parsed.select("submission_id", "lat", "lng", "accuracy", status.alias("status"), *keep)
 
 
 def surveyor_sessions(meta: DataFrame, gap_minutes: int = 30) -> DataFrame:
@@ -265,3 +267,19 @@ def time_taken_outliers(meta: DataFrame, min_values: int = 20, fence: float = 3.
         (F.col("time_taken") < F.col("q1") - F.lit(fence) * iqr) | (F.col("time_taken") > F.col("q3") + F.lit(fence) * iqr)
     )
     return out.select("submission_id", "form_unique_id", "time_taken", "q1", "q3")
+
+
+def surveyor_area_coverage(meta: DataFrame) -> DataFrame:
+    """Per login and UTC week (from Monday): distinct villages and gram panchayats visited.
+
+    Village names recur, so a village is its name, without case and white space
+    around it, within its gram panchayat; a missing gram panchayat counts as one.
+    """
+    village = C.normalise_value("village")
+    rows = meta.where(F.col("loginId").isNotNull() & F.col("createdAt").isNotNull()).select(
+        F.col("loginId").alias("login_id"), F.trunc(utc_date("createdAt"), "week").alias("week"), "gramPanchayat",
+        F.when(village != "", F.struct("gramPanchayat", village.alias("name"))).alias("_village"),
+    )
+    return rows.groupBy("login_id", "week").agg(
+        F.count_distinct("_village").alias("villages"), F.count_distinct("gramPanchayat").alias("gram_panchayats")
+    )

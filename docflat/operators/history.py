@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from docflat.functions.parsing import typed_document
-from docflat.functions.schemas import FORM_DDL
+from docflat.functions.schemas import FORM_DDL, SUBMISSION_DDL
+from docflat.operators.stats import with_previous
+from docflat.sources.exports import parsed_once
 
 
 def form_version_history(form_lines: DataFrame) -> DataFrame:
@@ -98,3 +100,30 @@ def form_question_changes(form_lines: DataFrame) -> DataFrame:
         change.alias("change"), "question_id", "old_label", "new_label",
     )
     return out.where(F.col("change").isNotNull())
+
+
+def answer_changes(submission_lines: DataFrame) -> DataFrame:
+    """Answers that differ between each version of a submission and the next one.
+
+    ``submission_lines`` are valid lines with ``doc_id, version, exported_at,
+    line_no, raw_json``. Of equal versions the later export wins, then the larger
+    line number. A question's texts are its answers' values, or text values where
+    there is none, from all its places in the document, in sorted order.
+    """
+    chosen = submission_lines.groupBy("doc_id", "version").agg(F.max_by("raw_json", F.struct("exported_at", "line_no")).alias("raw_json"))
+    parsed = parsed_once(chosen, typed_document("raw_json", SUBMISSION_DDL), "s")
+    answered = F.filter("s.question", lambda q: q["answer"].isNotNull() & q["_id"]["$oid"].isNotNull())
+    given = F.flatten(F.transform(answered, lambda q: F.transform(q["answer"], lambda a: F.struct(
+        q["_id"]["$oid"].alias("id"), F.coalesce(a["value"], a["textValue"]).alias("text")
+    ))))
+    given = F.array_sort(F.filter(given, lambda g: g["text"].isNotNull()))
+    versions = parsed.select("doc_id", "version", F.coalesce(given, F.array().cast("array<struct<id:string,text:string>>")).alias("given"))
+    pairs = with_previous(versions, "doc_id", "version", "doc_id", F.struct("version", "given"), "before")
+    changed = pairs.where("before IS NOT NULL AND before.given != given").withColumn(
+        "question_id", F.explode(F.array_distinct(F.transform(F.concat("before.given", "given"), lambda g: g["id"])))
+    )
+    texts = lambda given: F.transform(F.filter(given, lambda g: g["id"] == F.col("question_id")), lambda g: g["text"])
+    return changed.select(
+        F.col("doc_id").alias("submission_id"), F.col("before.version").alias("from_version"), F.col("version").alias("to_version"),
+        "question_id", texts("before.given").alias("old_values"), texts("given").alias("new_values"),
+    ).where("old_values != new_values")

@@ -212,3 +212,34 @@ def answers_with_question_labels(answers: DataFrame, questions: DataFrame, langu
         "submission_id", "question_pos", "answer_pos", "question_id", "value",
         chosen.getField("label").alias("question_label"), chosen.getField("input_type").alias("form_input_type"),
     )
+
+
+def skip_logic_violations(parsed: DataFrame, parents: DataFrame, questions: DataFrame) -> DataFrame:
+    """Answered questions that the form's skip logic should have kept hidden.
+
+    A question with 'show' rules is visible when the submission gave a rule's
+    value, in any of an answer's texts, to a question at the rule's order. Rules
+    whose order no question has are ignored. Texts are compared without case and
+    surrounding white space. Each form's rules are one small array, so the check
+    joins one row per submission with one row per form.
+    """
+    shown = parents.where((F.col("language_pos") == 0) & (C.normalise_value("type") == "show") & F.col("question_id").isNotNull())
+    shown = shown.select("form_id", "order", "question_id", C.normalise_value("value").alias("text")).where("text IS NOT NULL")
+    controls = questions.where((F.col("language_pos") == 0) & F.col("question_id").isNotNull())
+    controls = controls.select("form_id", "order", F.col("question_id").alias("id"))
+    rules = (
+        shown.join(controls, ["form_id", "order"])
+        .groupBy("form_id", "question_id").agg(F.collect_set(F.struct("id", "text")).alias("conditions"))
+        .groupBy("form_id").agg(F.collect_list(F.struct("question_id", "conditions")).alias("_rules"))
+    )
+    answered = F.filter("s.question", lambda q: q["answer"].isNotNull() & q["_id"]["$oid"].isNotNull())
+    texts = lambda a: F.array(a["value"], a["textValue"], a["label"])
+    given = F.flatten(F.transform(answered, lambda q: F.transform(
+        F.flatten(F.transform(q["answer"], texts)), lambda t: F.struct(q["_id"]["$oid"].alias("id"), C.normalise_value(t).alias("text"))
+    )))
+    filled = F.transform(F.filter(answered, lambda q: F.exists(q["answer"], lambda a: C.non_blank(a["value"]))), lambda q: q["_id"]["$oid"])
+    subs = parsed.select("submission_id", C.oid("s.formUiniqueId").alias("form_id"), given.alias("_given"), filled.alias("_filled"))
+    hidden = F.filter("_rules", lambda r: F.array_contains("_filled", r["question_id"]) & ~F.arrays_overlap(r["conditions"], "_given"))
+    return subs.join(rules, "form_id").select("submission_id", F.explode(hidden).alias("r"), "form_id").select(
+        "submission_id", "r.question_id", F.col("form_id").alias("form_unique_id")
+    )

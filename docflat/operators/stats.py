@@ -81,3 +81,19 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
         term = left[k].eqNullSafe(r[f"_r_{k}"])
         cond = term if cond is None else cond & term
     return left.join(r, cond, how).drop(*[f"_r_{k}" for k in keys])
+
+
+def with_previous(df: DataFrame, key: str, at: str, tie: str, value: Column, name: str) -> DataFrame:
+    """Add the non-null ``value`` of the row just before each one under its key, null for the first.
+
+    Rows are ordered by the instant ``at`` (null first), then ``tie``. A busy
+    key is never ordered in one task: rows are ordered within (key, UTC day),
+    and a day's first row looks back through a summary of one row per day.
+    """
+    day = F.coalesce(F.floor(F.unix_micros(at) / F.lit(86_400_000_000)).cast("bigint"), F.lit(-(1 << 62)))
+    rows = df.withColumns({"_day": day, "_value": value})
+    in_day = Window.partitionBy(key, "_day").orderBy(at, tie)
+    days = rows.groupBy(key, "_day").agg(F.max_by("_value", F.struct(at, tie)).alias("_last"))
+    days = days.select(key, "_day", F.lag("_last").over(Window.partitionBy(key).orderBy("_day")).alias("_earlier"))
+    joined = rows.withColumn("_today", F.lag("_value").over(in_day)).join(days, [key, "_day"])
+    return joined.withColumn(name, F.coalesce("_today", "_earlier")).drop("_day", "_value", "_today", "_earlier")

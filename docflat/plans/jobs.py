@@ -10,12 +10,15 @@ same shape.
 from __future__ import annotations
 
 import datetime as dt
+import secrets
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docflat.config import COLLECTIONS, FORMS, SUBMISSIONS, fresh_dir, table_path
+from docflat.functions.columns import date_value, oid
 from docflat.operators import (
     analytics,
     errors,
@@ -26,6 +29,7 @@ from docflat.operators import (
     history,
     incremental,
     quality,
+    sharing,
     similarity,
     submissions,
     versions,
@@ -303,6 +307,11 @@ def surveyor_daily_activity(spark, root):
     return analytics.surveyor_daily_activity(meta)
 
 
+def surveyor_area_coverage(spark, root):
+    """Per surveyor login and week: distinct villages and gram panchayats covered."""
+    return analytics.surveyor_area_coverage(_meta(CurrentTables(spark, root), "loginId", "createdAt", "village", "gramPanchayat"))
+
+
 def area_rollup(spark, root):
     """Submissions up the state, district, block hierarchy with subtotals."""
     return analytics.area_rollup(_meta(CurrentTables(spark, root), "state", "district", "block", "loginId"))
@@ -358,6 +367,11 @@ def form_question_changes(spark, root):
     return history.form_question_changes(versions.envelope_lines(spark, root, FORMS).where("valid"))
 
 
+def answer_changes_between_versions(spark, root):
+    """Answers changed from each version of a submission to the next."""
+    return history.answer_changes(versions.envelope_lines(spark, root, SUBMISSIONS).where("valid"))
+
+
 def submission_form_version_asof(spark, root):
     """Each current submission with the form version in force at its creation."""
     t = CurrentTables(spark, root)
@@ -430,6 +444,12 @@ def choice_value_violations(spark, root):
     return quality.choice_value_violations(_answers(t), t.form("form_questions"), t.form("form_answer_option"))
 
 
+def skip_logic_violations(spark, root):
+    """Answered questions that the form's skip logic should have kept hidden."""
+    t = CurrentTables(spark, root)
+    return quality.skip_logic_violations(t.subs(), t.form("form_parent"), t.form("form_questions"))
+
+
 def required_question_missing(spark, root):
     """Required questions left without a non-blank answer."""
     t = CurrentTables(spark, root)
@@ -451,6 +471,15 @@ def location_quality(spark, root):
     return analytics.location_quality(CurrentTables(spark, root).sub("submission_location"))
 
 
+def impossible_travel(spark, root, max_speed: float = 150.0, min_distance: float = 1.0):
+    """Consecutive submissions of one surveyor too far apart for the time between them."""
+    heads = submission_headers(spark, root, ("loginId", "mobileCreatedAt", "location"))
+    placed = heads.select(
+        "submission_id", oid("s.loginId").alias("loginId"), date_value("s.mobileCreatedAt").alias("mobileCreatedAt"), "s.location.*"
+    )
+    return geo.impossible_travel(analytics.location_quality(placed, ("loginId", "mobileCreatedAt")), max_speed, min_distance)
+
+
 def edited_answers(spark, root):
     """Questions whose initial answer was changed before submitting."""
     return analytics.edited_answers(CurrentTables(spark, root).subs())
@@ -606,6 +635,21 @@ def export_extended_json(spark, root):
     return lines.select(doc_id.alias("doc_id"), F.col("value").alias("json_text"))
 
 
+@cache
+def _passing_secret() -> str:
+    return secrets.token_hex(32)
+
+
+def deidentified_answers(spark, root, secret: str | None = None):
+    """All final answers for sharing: encrypted questions withheld, surveyors under pseudonyms.
+
+    Pass the same ``secret`` to get the same pseudonyms in later runs. Without one
+    a random secret is used that ends with this process.
+    """
+    form_versions = forms.parse_forms(versions.envelope_lines(spark, root, FORMS).where("valid"))
+    return sharing.deidentified_answers(CurrentTables(spark, root).subs(), forms.form_questions(form_versions), secret or _passing_secret())
+
+
 def partitioned_answer_export(spark, root):
     """Write final answers partitioned by form and month; report each written partition."""
     out = fresh_dir(spark, "answers_by_form_month")
