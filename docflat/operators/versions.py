@@ -36,8 +36,10 @@ def valid_lines(spark: SparkSession, root: str, collection: Collection) -> DataF
     return envelope_lines(spark, root, collection).where("valid")
 
 
-def latest_per_document(lines: DataFrame, carry: Sequence[str] = CURRENT_COLUMNS[1:]) -> DataFrame:
-    """One row per valid ``doc_id``: the valid line with the greatest version key.
+def latest_per_document(
+    lines: DataFrame, carry: Sequence[str] = CURRENT_COLUMNS[1:], ties: Sequence[str] = ("exported_at", "line_no")
+) -> DataFrame:
+    """One row per valid ``doc_id``: the valid line with the greatest version, then the greatest ``ties``.
 
     Only the columns in ``carry`` go through the shuffle and come out beside the
     id; leave the text out where it is not needed.
@@ -53,7 +55,7 @@ def latest_per_document(lines: DataFrame, carry: Sequence[str] = CURRENT_COLUMNS
     if "valid" not in lines.columns:
         lines = lines.withColumn("valid", F.lit(True))
     payload = F.struct(F.col("valid"), *[F.col(c) for c in carry])
-    key = F.struct(F.col("valid"), F.col("version"), F.col("exported_at"), F.col("line_no"))
+    key = F.struct("valid", "version", *ties)
     best = lines.groupBy("doc_id").agg(F.max_by(payload, key).alias("best"))
     return best.where(F.col("best.valid")).select("doc_id", *[F.col("best").getField(c).alias(c) for c in carry])
 

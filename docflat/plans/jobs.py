@@ -34,7 +34,7 @@ from docflat.operators import (
     submissions,
     versions,
 )
-from docflat.plans import loads
+from docflat.plans import loads, wide_tables
 from docflat.sources import documents, exports
 
 
@@ -658,6 +658,14 @@ def partitioned_answer_export(spark, root):
     return exchange.partition_report(rows)
 
 
+def wide_form_tables(spark, root, target: str | None = None):
+    """Write one table per current form, a column per question; report on each table."""
+    t = CurrentTables(spark, root)
+    return wide_tables.write_wide_tables(
+        t.subs(), t.current_form_ids(), t.form("form_questions"), target or fresh_dir(spark, "wide-forms")
+    )
+
+
 def near_duplicate_submissions(spark, root):
     """Pairs of submissions of one form with nearly identical answers."""
     return similarity.near_duplicates(_answers(CurrentTables(spark, root)))

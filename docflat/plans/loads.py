@@ -54,19 +54,18 @@ def parse(current: DataFrame, collection: Collection) -> DataFrame:
     return submissions.parse_submissions(current, carry)
 
 
-def build_from_parsed(parsed: DataFrame, collection: Collection) -> dict[str, DataFrame]:
-    builders = forms.BUILDERS if collection.code == "f" else submissions.BUILDERS
-    return {name: builders[name](parsed) for name in table_names(collection)}
+def build_table(parsed: DataFrame, collection: Collection, name: str) -> DataFrame:
+    return (forms.BUILDERS if collection.code == "f" else submissions.BUILDERS)[name](parsed)
 
 
-def build_tables(current: DataFrame, collection: Collection) -> dict[str, DataFrame]:
-    return build_from_parsed(parse(current, collection), collection)
+def build_from_parsed(parsed: DataFrame, collection: Collection) -> dict[str, DataFrame]:
+    return {name: build_table(parsed, collection, name) for name in table_names(collection)}
 
 
 def table_schema(spark: SparkSession, collection: Collection, name: str):
     """Output schema of a table, taken from its plan over an empty input."""
     empty = spark.createDataFrame([], "doc_id string, version timestamp, line_no bigint, exported_at timestamp, raw_json string")
-    return build_tables(empty, collection)[name].schema
+    return build_table(parse(empty, collection), collection, name).schema
 
 
 def quarantine(lines: DataFrame, collection: Collection, target: str, run_id: str) -> DataFrame:
@@ -127,6 +126,22 @@ def load_lines(spark: SparkSession, lines: DataFrame, collection: Collection, ta
     return load_documents(spark, current, collection, target, run_id)
 
 
+def load_json_lines(spark: SparkSession, path: str, collection: Collection, target: str) -> DataFrame:
+    """Load a collection from plain JSON Lines files, which carry documents only.
+
+    Of a document's lines the greatest version wins, then the greatest text, so the
+    order of lines and files does not matter. Bad lines go to the error table. Returns
+    the winning lines: ``collection, doc_id, version, raw_json``.
+    """
+    work_dir(spark)
+    run_id = tables.new_run_id()
+    lines = exports.read_json_lines(spark, path, collection)
+    quarantine(lines, collection, target, run_id)
+    current = versions.latest_per_document(with_envelope(lines, collection), ties=("raw_json",)).checkpoint()
+    load_documents(spark, current, collection, target, run_id)
+    return current.select(F.lit(collection.name).alias("collection"), "doc_id", "version", "raw_json")
+
+
 def incremental_load(
     spark: SparkSession,
     root: str,

@@ -40,6 +40,19 @@ def read_export(spark: SparkSession, root: str, collection: Collection) -> DataF
     return spread(spark.read.parquet(table_path(root, collection.table)).select(*EXPORT_COLUMNS))
 
 
+def read_json_lines(spark: SparkSession, path: str, collection: Collection) -> DataFrame:
+    """Documents of one collection from text files, one a line, as export lines.
+
+    The files carry documents only: line numbers and export times are null, and
+    lines of white space are left out.
+    """
+    lines = spread(spark.read.text(path)).where(F.col("value").rlike(r"\S"))
+    return lines.select(
+        F.lit(None).cast("bigint").alias("line_no"), F.lit(None).cast("int").alias("batch_no"),
+        F.lit(None).cast("timestamp").alias("exported_at"), F.lit(collection.label).alias("source"), F.col("value").alias("raw_json"),
+    )
+
+
 def scan_collection(spark: SparkSession, root: str, code: str) -> DataFrame:
     """Open one collection by its code: 'f' for forms, 'cf' for submissions.
 
