@@ -100,6 +100,21 @@ def test_repeated_passages_stay_once(spark):
         assert "".join(sentence_spans.sentences(text)) == text
 
 
+def test_repeats_inside_long_sentences_are_cut(spark):
+    rng = np.random.default_rng(3)
+    words = lambda n: " ".join("".join(rng.choice(list("abcdefghij"), 6)) for _ in range(n))
+    shared = words(60)
+    rows = [(i, f"{words(25)} {shared} {words(25)}.") for i in range(20)]
+    found = {r.doc_id: r for r in sentence_spans.remove_repeated(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found[0].text == rows[0][1]
+    for i, text in rows[1:]:
+        own = set(text[:-1].split()) - set(shared.split())
+        kept = set(found[i].text[:-1].split())
+        assert own - kept == set() and len(kept & set(shared.split())) < 30
+    for text in ("a. b! c?\n\nd  e.f", "", " \n", "。\n " + shared + "。\n x", rows[0][1]):
+        assert "".join(sentence_spans.parts(text)) == text
+
+
 def test_contained_items_equal_brute_force(spark, root_small, odd):
     docs = spark.read.parquet(os.path.join(root_small, "documents.parquet")).select("doc_id", "text").union(odd.select("doc_id", "text"))
     items = spark.read.parquet(os.path.join(root_small, "benchmark.parquet")).select("item_id", "text")
