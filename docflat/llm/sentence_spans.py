@@ -101,16 +101,22 @@ def runs(
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """First part, number of parts and hash of each shortest run that is long enough.
 
-    One run starts from every part.
+    From every part one run starts and at every part one ends, so that the last
+    parts of a repeated passage are covered like its first ones.
     """
     hashes, total, whole = _bounds(text)
     places, never = np.arange(len(total)), len(total)
-    # Where the next whole sentences end.
+    # Where the next whole sentences end, and where the last ones before begin.
     bounds = np.searchsorted(total, whole)
     later = np.append(bounds, [never] * (least_sentences + 1))[np.searchsorted(bounds, places) + least_sentences]
+    earlier = np.append([-1] * least_sentences, bounds)[np.searchsorted(bounds, places, "right") - 1]
     ends = np.maximum(np.searchsorted(total, total + least_words), later)
     ends = np.minimum(ends, np.searchsorted(total, total + least_inside))
-    start, end = places[ends < never], ends[ends < never]
+    starts = np.minimum(np.searchsorted(total, total - least_words, "right") - 1, earlier)
+    starts = np.maximum(starts, np.searchsorted(total, total - least_inside, "right") - 1)
+    forward, back = ends < never, starts >= 0
+    pairs = np.unique(np.append(places[forward] * never + ends[forward], starts[back] * never + places[back]))
+    start, end = pairs // never, pairs % never
     powers = np.cumprod(np.append(np.uint64(1), np.full(len(hashes), BASE, np.uint64)))
     inverse = np.cumprod(np.append(np.uint64(1), np.full(len(hashes), pow(BASE, -1, 1 << 64), np.uint64)))
     sums = np.append(np.uint64(0), np.cumsum(hashes * powers[:-1]))

@@ -115,6 +115,13 @@ def test_repeats_inside_long_sentences_are_cut(spark):
         assert "".join(sentence_spans.parts(text)) == text
 
 
+def test_short_sentences_that_end_a_passage_are_cut(spark):
+    passage = "The ferry leaves the northern pier at nine in the morning on most days. Tickets are sold on board by the crew. Bring cash. No dogs. "
+    rows = [(1, passage + "One page ends here."), (2, passage + "Another page has its own last words.")]
+    found = {r.doc_id: r.text for r in sentence_spans.remove_repeated(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == {1: rows[0][1], 2: "Another page has its own last words."}
+
+
 def test_contained_items_equal_brute_force(spark, root_small, odd):
     docs = spark.read.parquet(os.path.join(root_small, "documents.parquet")).select("doc_id", "text").union(odd.select("doc_id", "text"))
     items = spark.read.parquet(os.path.join(root_small, "benchmark.parquet")).select("item_id", "text")
