@@ -6,6 +6,10 @@ other under the element that holds the article, so the element whose children's
 densities add up to the most is taken. Elements on the way from the body to it
 set the threshold: the least dense of them shows how thin the text around the
 article may be, and parts of the article that are thinner and mostly links go.
+
+Menus, notices and the like are left out before, by tag or name. A name can also
+stand on an element around the whole page, so one that holds most of the page's
+text outside links stays.
 """
 
 from __future__ import annotations
@@ -20,9 +24,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Elements whose content is never page text.
-HIDDEN = {"script", "style", "noscript", "template", "iframe", "svg", "canvas", "object", "textarea", "title", "head"}
+HIDDEN = {"script", "style", "noscript", "template", "iframe", "svg", "canvas", "object", "textarea", "title"}
 # Elements around an article: menus, headers, footers, sidebars, forms and dialogs.
-SURROUNDING = {"nav", "footer", "aside", "form", "button", "select", "dialog", "menu"}
+SURROUNDING = {"nav", "footer", "aside", "button", "select", "dialog", "menu"}
 # Words in an element's class, id or role that name such parts and adverts, notices and comments.
 SURROUNDING_WORDS = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|popup|modal|newsletter|subscribe|"
@@ -30,6 +34,16 @@ SURROUNDING_WORDS = re.compile(
     r"related|recommended|widget|toolbar|pagination|contentinfo|complementary|search|login|signup)(?:$|[\s_-])",
     re.IGNORECASE,
 )
+# Names that say what a page has or lacks, or name the header of an article.
+OTHER_WORDS = re.compile(r"\b(?:has|no|with|without)[_-][\w-]+|\b(?:article|entry|post|story|content)[_-]+header\b", re.IGNORECASE)
+# Parts that can have more text than a short article; one around the page also holds its heading.
+WORDY = re.compile(
+    r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|cookies?|consent|notice|popup|modal|newsletter|subscribe|"
+    r"comments?|replies|disqus|related|recommended)(?:$|[\s_-])",
+    re.IGNORECASE,
+)
+# Elements that a page's head can hold; any other one begins the body.
+IN_HEAD = {"base", "link", "meta", "title", "style", "script", "noscript", "template", "object", "bgsound", "basefont", "head", "html"}
 # Elements without content or end tag.
 EMPTY = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 # Elements inside a line of text; all others begin and end a block.
@@ -66,10 +80,12 @@ class Node:
     link_chars: int = 0
     link_tags: int = 0
     density: float = 0.0
+    around: bool = False  # left out unless it holds most of the page's text
+    wordy: bool = False
 
 
 def parse(page: str) -> tuple[Node, list[Node]]:
-    """The page as a tree without hidden and surrounding parts, and its elements, parents first.
+    """The page as a tree without hidden parts and menus, and its elements, parents first.
 
     End tags that are missing, doubled or crossed are read as browsers do in the
     common cases; an unfinished tag at the end of a page is text.
@@ -77,9 +93,10 @@ def parse(page: str) -> tuple[Node, list[Node]]:
     root = Node("html")
     stack, order, at = [root], [root], 0
     skipped: list[str] = []  # open elements inside a part that is left out
+    in_head = False
 
     def add(text: str) -> None:
-        if text and not skipped:
+        if text and not skipped and not in_head:
             stack[-1].children.append(html.unescape(text))
 
     found = TOKENS.search(page)
@@ -87,8 +104,12 @@ def parse(page: str) -> tuple[Node, list[Node]]:
         add(page[at : found.start()])
         at = found.end()
         end, tag, attributes = found[1], (found[2] or "").lower(), found[3] or ""
+        if in_head and tag and (tag == "head" if end else tag not in IN_HEAD):
+            in_head = False
         if not tag:
             pass
+        elif tag == "head":
+            in_head = not end and not skipped and len(order) == 1
         elif skipped:
             if end and tag in skipped:
                 while skipped.pop() != tag:
@@ -104,8 +125,8 @@ def parse(page: str) -> tuple[Node, list[Node]]:
                     break
                 if stack[i].tag in CLOSED_IN and tag not in CLOSED_IN:
                     break
-        elif tag in HIDDEN or tag in SURROUNDING or _surrounds(tag, attributes, stack):
-            if tag in HIDDEN - {"head"}:  # their content is not markup
+        elif tag in HIDDEN or tag in SURROUNDING:
+            if tag in HIDDEN:  # their content is not markup
                 close = re.compile(rf"</{re.escape(tag)}\s*>", re.IGNORECASE).search(page, at)
                 at = close.end() if close else len(page)
             else:
@@ -121,7 +142,8 @@ def parse(page: str) -> tuple[Node, list[Node]]:
                     break
                 if stack[i].tag not in INLINE:
                     break
-            node = Node(tag)
+            names = _names(attributes)
+            node = Node(tag, around=_surrounds(tag, names, stack), wordy=any(map(WORDY.search, names)))
             stack[-1].children.append(node)
             order.append(node)
             if not attributes.endswith("/"):
@@ -131,18 +153,44 @@ def parse(page: str) -> tuple[Node, list[Node]]:
     return root, order
 
 
-def _surrounds(tag: str, attributes: str, stack: list[Node]) -> bool:
-    """Whether an element is a part around the article by its attributes or place."""
+def _names(attributes: str) -> list[str]:
+    """An element's class, id and role, without words that name no part around an article."""
+    return [OTHER_WORDS.sub(" ", a or b or c) for a, b, c in ATTRIBUTES.findall(attributes)]
+
+
+def _surrounds(tag: str, names: list[str], stack: list[Node]) -> bool:
+    """Whether an element is a part around the article by its names or place."""
     if tag in INLINE or tag in ("body", "html", "main", "article"):
         return False
     if tag == "header":  # a header in an article holds its heading
         return not any(node.tag in ("article", "main") for node in stack)
-    return any(SURROUNDING_WORDS.search(a or b or c) for a, b, c in ATTRIBUTES.findall(attributes))
+    return tag == "form" or any(map(SURROUNDING_WORDS.search, names))
+
+
+def without_surrounding(root: Node, order: list[Node]) -> list[Node]:
+    """Take the parts around the article out of a measured tree; returns the elements left, not measured."""
+    if not any(node.around for node in order):
+        return order
+    heads = {id(n) for n in order if n.tag in ("h1", "main")}
+    for node in reversed(order):  # elements that hold a heading
+        if any(id(c) in heads for c in node.children):
+            heads.add(id(node))
+    most = (root.chars - root.link_chars) / 2
+    stays = lambda n: not n.around or (n.chars - n.link_chars > most and (not n.wordy or id(n) in heads))
+    left, waiting = [], [root]
+    while waiting:
+        node = waiting.pop()
+        left.append(node)
+        node.children = [c if isinstance(c, str) or stays(c) else Node("br") for c in node.children]
+        waiting += [c for c in reversed(node.children) if not isinstance(c, str) and c.tag not in EMPTY]
+    return left
 
 
 def measure(order: list[Node]) -> None:
     """Fill in every element's counts and composite density, children first."""
     for node in reversed(order):
+        node.chars = node.tags = node.link_chars = node.link_tags = 0
+        node.density = 0.0
         for child in node.children:
             if isinstance(child, str):
                 node.chars += len(child.strip())
@@ -185,6 +233,10 @@ def extract(page: str) -> str:
     """The main text of a page: blocks in page order, joined by single blanks."""
     root, order = parse(page)
     measure(order)
+    left = without_surrounding(root, order)
+    if left is not order:
+        order = left
+        measure(order)
     if not root.chars:
         return ""
     article, threshold = main_element(root, order)
