@@ -169,33 +169,35 @@ def count_micro_batch(batch: DataFrame, out_dir: str, attempt: str, collection:
         .withColumn("window_day", utc_date("window_start"))
     )
     kept.write.mode("errorifexists").partitionBy("window_day").parquet(f"{out_dir}/kept/attempt={attempt}")
-    before_here = marks.agg(F.max("newest")).first()[0]
     here.write.mode("errorifexists").parquet(f"{out_dir}/marks/attempt={attempt}")
     lines.unpersist()
-    emit_closed_windows(spark, out_dir, attempt, before_here)
+    emit_closed_windows(spark, out_dir, attempt)
 
 
-def emit_closed_windows(spark: SparkSession, out_dir: str, attempt: str, previous_newest) -> None:
-    """Append the counts of windows that closed during this micro-batch to ``<out>/closed``.
+def emit_closed_windows(spark: SparkSession, out_dir: str, attempt: str) -> None:
+    """Append the counts of windows that closed since the last emitted one to ``<out>/closed``.
 
     A window closes when its end is at or before the newest creation time
     seen minus 48 hours: any later line inside it would be late. Only windows
-    closing between the previous and the current bound are counted, reading
-    just the days of kept triples that hold them.
+    after the last one in ``closed`` are counted, reading just the days of kept
+    triples that hold them, so a run that failed before writing them is made up for.
     """
     newest = spark.read.parquet(f"{out_dir}/marks").agg(F.max("newest")).first()[0]
     if newest is None:
         return
     late = dt.timedelta(hours=LATE_AFTER_HOURS)
     upper = newest - late
-    lower = previous_newest - late if previous_newest is not None else None
+    try:
+        lower = spark.read.parquet(f"{out_dir}/closed").agg(F.max("window_start")).first()[0]
+    except AnalysisException:
+        lower = None
     kept = spark.read.parquet(f"{out_dir}/kept")
     ends = F.col("window_start") + F.expr("INTERVAL 1 HOUR")
     closing = ends <= F.lit(upper)
     days = F.col("window_day") <= F.lit(upper.date())
     if lower is not None:
-        closing = closing & (ends > F.lit(lower))
-        days = days & (F.col("window_day") >= F.lit((lower - dt.timedelta(hours=1)).date()))
+        closing = closing & (F.col("window_start") > F.lit(lower))
+        days = days & (F.col("window_day") >= utc_date(F.lit(lower)))
     closed = kept.where(days & closing).groupBy("form_unique_id", "window_start").agg(
         F.count_distinct("doc_id").alias("submissions")
     )

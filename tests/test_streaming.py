@@ -169,3 +169,15 @@ def test_closed_windows_are_emitted_with_final_counts(spark):
     # Newest creation time is 120h, so windows ending by 72h are closed: 1h, 30h and 60h.
     assert closed <= final
     assert len(closed) == 3 and len(final) == 4
+
+
+def test_closed_windows_survive_a_failure_before_they_are_written(spark, monkeypatch):
+    hour = 3_600_000
+    source, out = tempfile.mkdtemp(prefix="arrive-"), os.path.join(tempfile.mkdtemp(prefix="hourly-"), "out")
+    arrivals([[(1, sub("a", BASE, created_ms=BASE + hour), 0)], [(2, sub("b", BASE, created_ms=BASE + 120 * hour), 1)]], source)
+    lines = spark.read.schema(streaming.EXPORT_SCHEMA).parquet(source)
+    with monkeypatch.context() as patch:
+        patch.setattr(streaming, "emit_closed_windows", lambda *_: None)
+        streaming.count_micro_batch(lines, out, "1")
+    streaming.count_micro_batch(lines, out, "2")
+    assert [r["submissions"] for r in streaming.closed_windows(spark, out).collect()] == [1]
