@@ -17,6 +17,7 @@ from docflat.llm import (
     bpe,
     contamination,
     html_text,
+    inner_products,
     language,
     quality,
     secret_scan,
@@ -111,6 +112,11 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
     return scored.withColumn("predicted", (F.col("score") >= GOOD_QUALITY).cast("int"))
 
 
+def nearest_by_product(spark: SparkSession, root: str) -> DataFrame:
+    """For every fiftieth vector, the five others with the largest inner products."""
+    return inner_products.largest_products(_table(spark, root, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
 def page_texts(spark: SparkSession, root: str) -> DataFrame:
     """Main text of every web page."""
     return html_text.with_main_text(_table(spark, root, "pages").select("page_id", "url", "html"))

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import BinaryType, StringType
 
-from docflat.config import work_dir
+from docflat.config import fresh_dir, work_dir
 
 
 def checkpointed(df: DataFrame) -> DataFrame:
@@ -17,6 +20,41 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """The frame written once as a table in the shared work folder and read back."""
+    path = fresh_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def joined_digests(df: DataFrame, key: str, text: str, separator: str) -> DataFrame:
+    """SHA-256, as lowercase hex, of each key's texts in order with a separator between them.
+
+    A key's rows must lie together and in order, as ``repartition(key)`` and
+    ``sortWithinPartitions(key, ...)`` leave them. They pass through one task and are never gathered.
+    """
+    kind, between = df.schema[key].dataType, separator.encode()
+    schema = pa.schema([(key, to_arrow_type(kind)), ("sha256", pa.string())])
+
+    def run(batches):
+        current, digest = None, None
+        for batch in batches:
+            done = []
+            for value, part in zip(batch[0].to_pylist(), batch[1].to_pylist()):
+                if digest and value == current:
+                    digest.update(between)
+                else:
+                    if digest:
+                        done.append((current, digest.hexdigest()))
+                    current, digest = value, hashlib.sha256()
+                digest.update(part.encode())
+            yield pa.RecordBatch.from_arrays([pa.array([d[i] for d in done], f.type) for i, f in enumerate(schema)], schema=schema)
+        if digest:
+            yield pa.RecordBatch.from_arrays([pa.array([current], schema[0].type), pa.array([digest.hexdigest()])], schema=schema)
+
+    return df.select(key, text).mapInArrow(run, f"`{key}` {kind.simpleString()}, sha256 string")
+
+
 def rekeyed(df: DataFrame, *keys: str) -> DataFrame:
     """The frame with the same keys as newly computed values.
 
