@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
@@ -41,13 +41,38 @@ def _by_element(text: Column, kind: StructType) -> Column:
     return _once(F.from_json(text, shallow), lambda row: F.when(row.isNotNull(), F.struct(*(field(row, f) for f in kind))))
 
 
-def typed_document(text: Column | str, ddl: str) -> Column:
-    """A document's text as the struct that ``ddl`` declares, keeping every good array element."""
+def typed_document(text: Column | str, ddl: str, flagged: bool = False) -> Column:
+    """A document's text as the struct that ``ddl`` declares, keeping every good array element.
+
+    With ``flagged`` the result is a struct of that ``doc`` and ``mistyped``, which
+    tells whether some value has another type than declared or the text is malformed.
+    """
     text = F.col(text) if isinstance(text, str) else text
     parsed = F.from_json(text, with_corrupt_column(ddl), {"columnNameOfCorruptRecord": CORRUPT_COLUMN})
-    clean = lambda doc: doc.getField(CORRUPT_COLUMN).isNull()
     careful = _by_element(text, StructType.fromDDL(compact(ddl)))
-    return _once(parsed, lambda doc: F.when(clean(doc), doc.dropFields(CORRUPT_COLUMN)).otherwise(careful))
+
+    def typed(doc: Column) -> Column:
+        clean = doc.getField(CORRUPT_COLUMN).isNull()
+        value = F.when(clean, doc.dropFields(CORRUPT_COLUMN)).otherwise(careful)
+        return F.struct(value.alias("doc"), (~clean).alias("mistyped")) if flagged else value
+
+    return _once(parsed, typed)
+
+
+def parsed_once(lines: DataFrame, parsed: Column, name: str) -> DataFrame:
+    """Add a parsed column that later filters cannot duplicate.
+
+    The optimizer pushes a filter below the projection that computes its
+    inputs, repeating the expression in the filter. For a JSON parse that
+    means parsing every document twice or more; produced by a generator
+    instead, the parse stays a single evaluation and filters on it stay above.
+    """
+    return lines.select("*", F.inline(F.array(F.struct(parsed.alias(name)))))
+
+
+def with_document(lines: DataFrame, ddl: str) -> DataFrame:
+    """Lines with their typed document ``doc``: as a document store holds it, or parsed from ``raw_json``."""
+    return lines if "doc" in lines.columns else parsed_once(lines, typed_document("raw_json", ddl), "doc")
 
 
 def one_object(text: Column | str) -> Column:

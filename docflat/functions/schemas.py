@@ -18,9 +18,9 @@ Submissions additionally carry their own ``_id``.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructField, StructType
 
 OID = "struct<`$oid`: string>"
 DATE = "struct<`$date`: variant>"
@@ -225,6 +225,22 @@ def header_schema(ddl: str, names: Iterable[str]) -> StructType:
     return StructType([f for f in StructType.fromDDL(compact(ddl)) if f.name in wanted])
 
 
+def with_arrays(ddl: str, names: Collection[str] | None) -> str:
+    """The schema with only the named arrays of objects, at any level; all of them if ``names`` is null."""
+
+    def kept(kind: StructType) -> StructType:
+        fields = []
+        for f in kind:
+            if isinstance(f.dataType, ArrayType) and isinstance(f.dataType.elementType, StructType):
+                if f.name in names:
+                    fields.append(StructField(f.name, ArrayType(kept(f.dataType.elementType))))
+            else:
+                fields.append(f)
+        return StructType(fields)
+
+    return ddl if names is None else kept(StructType.fromDDL(compact(ddl))).toDDL()
+
+
 def compact(ddl: str) -> str:
     """Collapse a multi-line DDL string to one line."""
     return " ".join(ddl.split())

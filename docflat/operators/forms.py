@@ -8,14 +8,15 @@ back to each other without relying on ids being unique.
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docflat.functions import columns as C
-from docflat.functions.parsing import typed_document
-from docflat.functions.schemas import FORM_DDL, compact
+from docflat.functions.parsing import with_document
+from docflat.functions.schemas import FORM_DDL, compact, with_arrays
 from docflat.operators.unnest import any_present, fields, unnest_inner, unnest_outer
-from docflat.sources.exports import parsed_once
 
 FORM_TABLES = (
     "form_meta",
@@ -79,14 +80,35 @@ _OID_FIELDS = {"project", "organisationId"}
 _DATE_FIELDS = {"expiryDate", "createdAt", "modifiedAt"}
 
 
-def parse_forms(current: DataFrame, carry: tuple[str, ...] = (), arrays: bool = True) -> DataFrame:
+# The arrays of objects that each table reads; form_meta reads whole arrays of the header as text.
+_ARRAYS = {
+    "form_language": ("language",),
+    "form_questions": ("language", "question"),
+    "form_parent": ("language", "question", "parent"),
+    "form_child": ("language", "question", "child"),
+    "form_validation": ("language", "question", "validation"),
+    "form_answer_option": ("language", "question", "answer_option"),
+    "form_range_rule": ("language", "question"),
+    "form_restriction": ("language", "question", "restrictions"),
+    "form_restriction_order": ("language", "question", "restrictions", "orders"),
+    "form_resource_url": ("language", "question"),
+    "form_weightage": ("language", "question", "weightage"),
+    "form_get_dynamic_option": ("getDynamicOption",),
+    "form_get_dynamic_option_mapping": ("getDynamicOption", "dataOrdersMapping"),
+    "form_create_dynamic_option": ("createDynamicOption",),
+    "form_projects": ("projects",),
+}
+
+
+def parse_forms(current: DataFrame, carry: tuple[str, ...] = (), arrays: Collection[str] | None = None) -> DataFrame:
     """``form_id`` and the typed nested document ``f`` of every form line, plus ``carry`` columns.
 
-    Tables of header fields pass ``arrays=False``: Spark then reads only the fields in use.
+    Name the ``arrays`` of objects in use to plan and parse only them. Without any,
+    for tables of header fields, Spark reads only the fields in use.
     """
-    if not arrays:
+    if "doc" not in current.columns and arrays is not None and not arrays:
         return current.select(F.col("doc_id").alias("form_id"), *carry, F.from_json("raw_json", compact(FORM_DDL)).alias("f"))
-    return parsed_once(current, typed_document("raw_json", FORM_DDL), "f").select(F.col("doc_id").alias("form_id"), *carry, "f")
+    return with_document(current, with_arrays(FORM_DDL, arrays)).select(F.col("doc_id").alias("form_id"), *carry, F.col("doc").alias("f"))
 
 
 def form_meta(parsed: DataFrame) -> DataFrame:
@@ -280,7 +302,7 @@ BUILDERS = {
 
 def form_table(current: DataFrame, name: str) -> DataFrame:
     """One of the 16 form tables built from current form lines."""
-    return BUILDERS[name](parse_forms(current, arrays=name != "form_meta"))
+    return BUILDERS[name](parse_forms(current, arrays=_ARRAYS.get(name, ())))
 
 
 def form_tables(current: DataFrame) -> dict[str, DataFrame]:

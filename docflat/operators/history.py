@@ -5,10 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from docflat.functions.parsing import typed_document
-from docflat.functions.schemas import FORM_DDL, SUBMISSION_DDL
+from docflat.functions.parsing import with_document
+from docflat.functions.schemas import FORM_DDL, SUBMISSION_DDL, with_arrays
 from docflat.operators.stats import with_previous
-from docflat.sources.exports import parsed_once
 
 
 def form_version_history(form_lines: DataFrame) -> DataFrame:
@@ -18,19 +17,18 @@ def form_version_history(form_lines: DataFrame) -> DataFrame:
     line_no, raw_json``. Per (form, version) the later export wins, then the
     larger line number; ``valid_to`` is the next greater version.
     """
-    lines = form_lines.where(F.col("version").isNotNull())
+    lines = with_document(form_lines, with_arrays(FORM_DDL, ("language", "question"))).where(F.col("version").isNotNull())
+    questions = F.coalesce(F.size(F.get("doc.language", F.lit(0)).getField("question")), F.lit(0))
     chosen = lines.groupBy("doc_id", "version").agg(
-        F.max_by(F.struct("line_no", "raw_json"), F.struct("exported_at", "line_no")).alias("_l")
+        F.max_by(F.struct("line_no", questions.alias("questions")), F.struct("exported_at", "line_no")).alias("_l")
     )
-    doc = typed_document("_l.raw_json", FORM_DDL)
-    questions = F.coalesce(F.size(F.get(doc.getField("language"), F.lit(0)).getField("question")), F.lit(0))
     w = Window.partitionBy("doc_id").orderBy("version")
     return chosen.select(
         F.col("doc_id").alias("form_id"),
         F.col("version").alias("valid_from"),
         F.lead("version").over(w).alias("valid_to"),
         F.col("_l.line_no").alias("line_no"),
-        F.greatest(questions, F.lit(0)).cast("int").alias("questions"),
+        F.greatest("_l.questions", F.lit(0)).cast("int").alias("questions"),
     )
 
 
@@ -64,19 +62,20 @@ def form_question_changes(form_lines: DataFrame) -> DataFrame:
     before it. One row per change: ``form_id, valid_from, previous_version,
     change, question_id, old_label, new_label``.
     """
-    lines = form_lines.where(F.col("version").isNotNull())
+    lines = with_document(form_lines, with_arrays(FORM_DDL, ("language", "question"))).where(F.col("version").isNotNull())
+    first_language = F.transform(
+        F.get("doc.language", F.lit(0)).getField("question"), lambda q: F.struct(q["_id"]["$oid"].alias("id"), q["label"].alias("label"))
+    )
     chosen = lines.groupBy("doc_id", "version").agg(
-        F.max_by(F.col("raw_json"), F.struct("exported_at", "line_no")).alias("raw_json")
+        F.max_by(F.struct(first_language.alias("questions")), F.struct("exported_at", "line_no")).getField("questions").alias("questions")
     )
     w = Window.partitionBy("doc_id").orderBy("version")
     versions = chosen.withColumn("previous_version", F.lag("version").over(w))
-    doc = typed_document("raw_json", FORM_DDL)
-    first_language = F.get(doc.getField("language"), F.lit(0)).getField("question")
     questions = versions.select(
-        "doc_id", "version", "previous_version", F.posexplode_outer(first_language).alias("pos", "q")
+        "doc_id", "version", "previous_version", F.posexplode_outer("questions").alias("pos", "q")
     ).where(F.col("pos").isNotNull()).select(
         "doc_id", "version", "previous_version", "pos",
-        F.col("q._id.$oid").alias("question_id"), F.col("q.label").alias("label"),
+        F.col("q.id").alias("question_id"), F.col("q.label").alias("label"),
     ).where(F.col("question_id").isNotNull())
     first = questions.groupBy("doc_id", "version", "previous_version", "question_id").agg(
         F.min_by("label", "pos").alias("label")
@@ -110,14 +109,15 @@ def answer_changes(submission_lines: DataFrame) -> DataFrame:
     line number. A question's texts are its answers' values, or text values where
     there is none, from all its places in the document, in sorted order.
     """
-    chosen = submission_lines.groupBy("doc_id", "version").agg(F.max_by("raw_json", F.struct("exported_at", "line_no")).alias("raw_json"))
-    parsed = parsed_once(chosen, typed_document("raw_json", SUBMISSION_DDL), "s")
-    answered = F.filter("s.question", lambda q: q["answer"].isNotNull() & q["_id"]["$oid"].isNotNull())
+    parsed = with_document(submission_lines, with_arrays(SUBMISSION_DDL, ("question", "answer")))
+    answered = F.filter("doc.question", lambda q: q["answer"].isNotNull() & q["_id"]["$oid"].isNotNull())
     given = F.flatten(F.transform(answered, lambda q: F.transform(q["answer"], lambda a: F.struct(
         q["_id"]["$oid"].alias("id"), F.coalesce(a["value"], a["textValue"]).alias("text")
     ))))
     given = F.array_sort(F.filter(given, lambda g: g["text"].isNotNull()))
-    versions = parsed.select("doc_id", "version", F.coalesce(given, F.array().cast("array<struct<id:string,text:string>>")).alias("given"))
+    given = F.coalesce(given, F.array().cast("array<struct<id:string,text:string>>"))
+    # Documents shrink to their answers before the later of equal versions is chosen.
+    versions = parsed.groupBy("doc_id", "version").agg(F.max_by(given, F.struct("exported_at", "line_no")).alias("given"))
     pairs = with_previous(versions, "doc_id", "version", "doc_id", F.struct("version", "given"), "before")
     changed = pairs.where("before IS NOT NULL AND before.given != given").withColumn(
         "question_id", F.explode(F.array_distinct(F.transform(F.concat("before.given", "given"), lambda g: g["id"])))

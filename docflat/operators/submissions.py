@@ -7,16 +7,15 @@ in is ``formUniqueId`` (read from the store's ``formUiniqueId`` field).
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docflat.functions import columns as C
-from docflat.functions.parsing import typed_document
-from docflat.functions.schemas import SUBMISSION_DDL, compact
+from docflat.functions.parsing import with_document
+from docflat.functions.schemas import SUBMISSION_DDL, compact, with_arrays
 from docflat.operators.unnest import fields, unnest_inner
-from docflat.sources.exports import parsed_once
 
 SUBMISSION_TABLES = (
     "submission_meta",
@@ -54,16 +53,26 @@ HEADER_TABLES = {
 }
 
 
-def parse_submissions(current: DataFrame, carry: tuple[str, ...] = (), arrays: bool = True) -> DataFrame:
+# Tables of array elements, each with the arrays it reads.
+ARRAY_TABLES = {
+    "submission_question": ("question",),
+    "submission_answer": ("question", "answer"),
+    "submission_initial_answer": ("question", "intialAnswer"),
+    "submission_reference": ("references",),
+}
+
+
+def parse_submissions(current: DataFrame, carry: tuple[str, ...] = (), arrays: Collection[str] | None = None) -> DataFrame:
     """``submission_id`` and the typed nested document ``s`` of every submission line, plus ``carry`` columns.
 
-    Tables of header fields pass ``arrays=False``: Spark then reads only the fields in use.
+    Name the ``arrays`` of objects in use to plan and parse only them. Without any,
+    for tables of header fields, Spark reads only the fields in use.
     """
-    if not arrays:
+    if "doc" not in current.columns and arrays is not None and not arrays:
         doc = F.from_json("raw_json", compact(SUBMISSION_DDL))
         return current.select(F.col("doc_id").alias("submission_id"), *carry, doc.alias("s"))
-    parsed = parsed_once(current, typed_document("raw_json", SUBMISSION_DDL), "s")
-    return parsed.select(F.col("doc_id").alias("submission_id"), *carry, "s")
+    parsed = with_document(current, with_arrays(SUBMISSION_DDL, arrays))
+    return parsed.select(F.col("doc_id").alias("submission_id"), *carry, F.col("doc").alias("s"))
 
 
 def submission_meta(parsed: DataFrame, columns: Sequence[str] = _META_ORDER) -> DataFrame:
@@ -146,7 +155,7 @@ BUILDERS = {
 
 def submission_table(current: DataFrame, name: str) -> DataFrame:
     """One of the 6 submission tables built from current submission lines."""
-    return BUILDERS[name](parse_submissions(current, arrays=name not in HEADER_TABLES))
+    return BUILDERS[name](parse_submissions(current, arrays=ARRAY_TABLES.get(name, ())))
 
 
 def submission_tables(current: DataFrame) -> dict[str, DataFrame]:

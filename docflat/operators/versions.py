@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from docflat.config import COLLECTIONS, FORMS, SUBMISSIONS, Collection
-from docflat.sources.exports import read_export, with_envelope
+from docflat.sources.exports import EXPORT_COLUMNS, envelope_lines, read_export, with_envelope
+from docflat.sources.store import stored_lines
 
 CURRENT_COLUMNS = ("doc_id", "version", "line_no", "exported_at", "raw_json")
 
@@ -26,16 +27,6 @@ def version_rank_key() -> F.Column:
     return F.struct(F.col("version"), F.col("exported_at"), F.col("line_no"))
 
 
-def envelope_lines(spark: SparkSession, root: str, collection: Collection) -> DataFrame:
-    """All lines of a collection with ``doc_id``, ``version`` and ``valid``."""
-    return with_envelope(read_export(spark, root, collection), collection)
-
-
-def valid_lines(spark: SparkSession, root: str, collection: Collection) -> DataFrame:
-    """Lines of a collection that load: right source label and a readable id."""
-    return envelope_lines(spark, root, collection).where("valid")
-
-
 def latest_per_document(
     lines: DataFrame, carry: Sequence[str] = CURRENT_COLUMNS[1:], ties: Sequence[str] = ("exported_at", "line_no")
 ) -> DataFrame:
@@ -63,7 +54,10 @@ def latest_per_document(
 def current_documents(
     spark: SparkSession, root: str, collection: Collection, carry: Sequence[str] = CURRENT_COLUMNS[1:]
 ) -> DataFrame:
-    """The current line of every valid document of a collection."""
+    """The current line of every valid document of a collection, with its typed ``doc`` if a store holds it."""
+    stored = stored_lines(spark, root, collection)
+    if stored is not None:
+        return stored.where("current").select("doc_id", *carry, "doc")
     return latest_per_document(envelope_lines(spark, root, collection), carry)
 
 
@@ -72,22 +66,26 @@ def current_headers(spark: SparkSession, root: str, collection: Collection, name
 
     The fields are read before the current line is chosen, so texts never move.
     """
+    stored = stored_lines(spark, root, collection)
+    if stored is not None:
+        head = F.struct(*(F.col("doc").getField(name).alias(name) for name in names))
+        return stored.where("current").select("doc_id", head.alias("head"))
     return latest_per_document(with_envelope(read_export(spark, root, collection), collection, names), ("head",))
 
 
 def current_forms(spark: SparkSession, root: str) -> DataFrame:
     """Latest valid version of every form document."""
-    return current_documents(spark, root, FORMS)
+    return current_documents(spark, root, FORMS).drop("doc")
 
 
 def current_submissions(spark: SparkSession, root: str) -> DataFrame:
     """Latest valid version of every submission document."""
-    return current_documents(spark, root, SUBMISSIONS)
+    return current_documents(spark, root, SUBMISSIONS).drop("doc")
 
 
 def all_envelopes(spark: SparkSession, root: str) -> DataFrame:
     """Lines of both exports with their envelope fields."""
-    parts = [with_envelope(read_export(spark, root, c), c) for c in COLLECTIONS]
+    parts = [envelope_lines(spark, root, c).select("collection", *EXPORT_COLUMNS, "doc_id", "version", "valid") for c in COLLECTIONS]
     return parts[0].unionByName(parts[1])
 
 

@@ -36,6 +36,7 @@ from docflat.operators import (
 )
 from docflat.plans import loads, wide_tables
 from docflat.sources import documents, exports
+from docflat.sources.store import stored_lines
 
 
 # ---------------------------------------------------------------- sources
@@ -46,11 +47,6 @@ def scan_submissions(spark: SparkSession, root: str) -> DataFrame:
     return exports.scan_collection(spark, root, "cf")
 
 
-def scan_forms(spark: SparkSession, root: str) -> DataFrame:
-    """All form export lines, unchanged (collection code 'f')."""
-    return exports.scan_collection(spark, root, "f")
-
-
 def raw_envelope(spark: SparkSession, root: str) -> DataFrame:
     """Every line of both exports with its document id and collection."""
     return exports.raw_envelope(spark, root)
@@ -76,12 +72,12 @@ def first_submission(spark: SparkSession, root: str) -> DataFrame:
 
 def parse_forms(spark: SparkSession, root: str) -> DataFrame:
     """Every valid form line parsed into typed nested records."""
-    return documents.parsed_lines(versions.envelope_lines(spark, root, FORMS), FORMS)
+    return documents.parsed_lines(exports.envelope_lines(spark, root, FORMS), FORMS)
 
 
 def parse_submissions(spark: SparkSession, root: str) -> DataFrame:
     """Every valid submission line parsed into typed nested records."""
-    return documents.parsed_lines(versions.envelope_lines(spark, root, SUBMISSIONS), SUBMISSIONS)
+    return documents.parsed_lines(exports.envelope_lines(spark, root, SUBMISSIONS), SUBMISSIONS)
 
 
 # ---------------------------------------------------------------- versions
@@ -109,7 +105,10 @@ def document_version_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def error_records(spark: SparkSession, root: str) -> DataFrame:
     """Rejected or mistyped lines of both exports, with reasons."""
-    parts = [errors.error_records(exports.read_export(spark, root, c), c) for c in COLLECTIONS]
+    parts = []
+    for c in COLLECTIONS:
+        stored = stored_lines(spark, root, c)
+        parts.append(errors.error_records(exports.read_export(spark, root, c) if stored is None else stored, c))
     return parts[0].unionByName(parts[1])
 
 
@@ -117,7 +116,7 @@ def error_records(spark: SparkSession, root: str) -> DataFrame:
 
 
 def form_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    return forms.form_table(versions.current_forms(spark, root), name)
+    return forms.form_table(versions.current_documents(spark, root, FORMS), name)
 
 
 def submission_headers(spark: SparkSession, root: str, fields: Sequence[str]) -> DataFrame:
@@ -129,7 +128,7 @@ def submission_headers(spark: SparkSession, root: str, fields: Sequence[str]) ->
 def submission_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     if name in submissions.HEADER_TABLES:
         return submissions.BUILDERS[name](submission_headers(spark, root, submissions.HEADER_TABLES[name]))
-    return submissions.submission_table(versions.current_submissions(spark, root), name)
+    return submissions.submission_table(versions.current_documents(spark, root, SUBMISSIONS), name)
 
 
 def form_meta(spark, root):
@@ -242,37 +241,22 @@ def submission_location(spark, root):
     return submission_table(spark, root, "submission_location")
 
 
-def current_tables(spark: SparkSession, root: str) -> "CurrentTables":
-    return CurrentTables(spark, root)
-
-
 class CurrentTables:
     """Lazily built tables of the current documents, shared by analytic jobs."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.root = spark, root
-        self._forms = None
-        self._subs = None
-
-    def forms(self) -> DataFrame:
-        if self._forms is None:
-            self._forms = forms.parse_forms(versions.current_forms(self.spark, self.root))
-        return self._forms
 
     def subs(self) -> DataFrame:
-        if self._subs is None:
-            self._subs = submissions.parse_submissions(versions.current_submissions(self.spark, self.root))
-        return self._subs
+        """Submissions with their questions and answers."""
+        current = versions.current_documents(self.spark, self.root, SUBMISSIONS)
+        return submissions.parse_submissions(current, arrays=("question", "answer", "intialAnswer"))
 
     def form(self, name: str) -> DataFrame:
-        if name == "form_meta":
-            return forms.form_table(versions.current_forms(self.spark, self.root), name)
-        return forms.BUILDERS[name](self.forms())
+        return form_table(self.spark, self.root, name)
 
     def sub(self, name: str) -> DataFrame:
-        if name in submissions.HEADER_TABLES:
-            return submission_table(self.spark, self.root, name)
-        return submissions.BUILDERS[name](self.subs())
+        return submission_table(self.spark, self.root, name)
 
     def current_form_ids(self) -> DataFrame:
         return versions.current_documents(self.spark, self.root, FORMS, carry=()).select(F.col("doc_id").alias("form_id"))
@@ -359,17 +343,17 @@ def translation_coverage(spark, root):
 
 def form_version_history(spark, root):
     """Every distinct version of every form with its validity interval."""
-    return history.form_version_history(versions.envelope_lines(spark, root, FORMS).where("valid"))
+    return history.form_version_history(exports.envelope_lines(spark, root, FORMS).where("valid"))
 
 
 def form_question_changes(spark, root):
     """Questions added, removed or relabelled between consecutive versions of each form."""
-    return history.form_question_changes(versions.envelope_lines(spark, root, FORMS).where("valid"))
+    return history.form_question_changes(exports.envelope_lines(spark, root, FORMS).where("valid"))
 
 
 def answer_changes_between_versions(spark, root):
     """Answers changed from each version of a submission to the next."""
-    return history.answer_changes(versions.envelope_lines(spark, root, SUBMISSIONS).where("valid"))
+    return history.answer_changes(exports.envelope_lines(spark, root, SUBMISSIONS).where("valid"))
 
 
 def submission_form_version_asof(spark, root):
@@ -422,7 +406,7 @@ def orphan_submissions(spark, root):
 def orphan_references(spark, root):
     """References to responses that no valid submission line holds."""
     t = CurrentTables(spark, root)
-    known = versions.envelope_lines(spark, root, SUBMISSIONS).where("valid").select("doc_id")
+    known = exports.envelope_lines(spark, root, SUBMISSIONS).where("valid").select("doc_id")
     return quality.orphan_references(t.sub("submission_reference"), known)
 
 
@@ -629,7 +613,7 @@ def load_first_submission(spark, root):
 def export_extended_json(spark, root):
     """Write every current submission as an Extended JSON line and return the lines read back."""
     out = fresh_dir(spark, "extended_json")
-    exchange.write_lines(exchange.extended_json(versions.current_submissions(spark, root)), out)
+    exchange.write_lines(exchange.extended_json(versions.current_documents(spark, root, SUBMISSIONS)), out)
     lines = spark.read.text(out)
     doc_id = F.from_json("value", "_id struct<`$oid`: string>").getField("_id").getField("$oid")
     return lines.select(doc_id.alias("doc_id"), F.col("value").alias("json_text"))
@@ -646,7 +630,7 @@ def deidentified_answers(spark, root, secret: str | None = None):
     Pass the same ``secret`` to get the same pseudonyms in later runs. Without one
     a random secret is used that ends with this process.
     """
-    form_versions = forms.parse_forms(versions.envelope_lines(spark, root, FORMS).where("valid"))
+    form_versions = forms.parse_forms(exports.envelope_lines(spark, root, FORMS).where("valid"))
     return sharing.deidentified_answers(CurrentTables(spark, root).subs(), forms.form_questions(form_versions), secret or _passing_secret())
 
 

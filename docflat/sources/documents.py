@@ -9,10 +9,9 @@ from pyspark.sql import functions as F
 
 from docflat.config import Collection
 from docflat.functions import columns as C
-from docflat.functions.parsing import typed_document
+from docflat.functions.parsing import with_document
 from docflat.functions.schemas import FORM_DDL, SUBMISSION_DDL
 from docflat.operators.versions import current_documents
-from docflat.sources.exports import parsed_once
 
 
 def lookup_by_id(
@@ -22,12 +21,15 @@ def lookup_by_id(
 
     ``ids`` is a one-column DataFrame of ids or a list of them; repeats give
     one row. The ids are matched with a left outer join, so any number of
-    them can be looked up without passing through the driver.
+    them can be looked up without passing through the driver. A list is also a
+    filter on the scan: over a document store it reads only row groups that may hold the ids.
     """
+    current = current_documents(spark, root, collection).select("doc_id", "line_no", "raw_json")
     if not isinstance(ids, DataFrame):
+        ids = [i for i in ids if i is not None]
+        current = current.where(F.col("doc_id").isin(ids))
         ids = spark.createDataFrame([(i,) for i in ids], "doc_id string")
     wanted = ids.select(F.col(ids.columns[0]).cast("string").alias("doc_id")).where("doc_id IS NOT NULL").distinct()
-    current = current_documents(spark, root, collection).select("doc_id", "line_no", "raw_json")
     return wanted.join(current, "doc_id", "left").select(
         "doc_id", F.col("line_no").isNotNull().alias("found"), "line_no", "raw_json"
     )
@@ -68,9 +70,8 @@ def parsed_lines(lines: DataFrame, collection: Collection) -> DataFrame:
     the lines of a document; ``version`` is the document's own field.
     """
     ddl = FORM_DDL if collection.code == "f" else SUBMISSION_DDL
-    doc = typed_document("raw_json", ddl)
-    out = parsed_once(lines, doc, "d").where("valid")
-    top = out.select("line_no", "doc_id", F.col("version").alias("line_version"), "d.*").drop("_id")
+    out = with_document(lines, ddl).where("valid")
+    top = out.select("line_no", "doc_id", F.col("version").alias("line_version"), "doc.*").drop("_id")
     for name, dtype in top.dtypes:
         if dtype.startswith("struct<$date"):
             top = top.withColumn(name, C.date_value(F.col(name)))

@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from docflat.config import COLLECTIONS, Collection, collection_for, table_path
 from docflat.functions import columns as C
-from docflat.functions.parsing import one_object
+from docflat.functions.parsing import one_object, parsed_once
 from docflat.functions.schemas import FORM_DDL, SUBMISSION_DDL, header_schema
+from docflat.sources.store import stored_lines
 
 EXPORT_COLUMNS = ("line_no", "batch_no", "exported_at", "source", "raw_json")
 
@@ -36,7 +37,10 @@ def spread(df: DataFrame) -> DataFrame:
 
 
 def read_export(spark: SparkSession, root: str, collection: Collection) -> DataFrame:
-    """All lines of one collection's export table, unchanged."""
+    """All lines of one collection's export table, unchanged, also from a document store."""
+    stored = stored_lines(spark, root, collection)
+    if stored is not None:
+        return stored.select(*EXPORT_COLUMNS)
     return spread(spark.read.parquet(table_path(root, collection.table)).select(*EXPORT_COLUMNS))
 
 
@@ -62,17 +66,6 @@ def scan_collection(spark: SparkSession, root: str, code: str) -> DataFrame:
     return read_export(spark, root, collection_for(code))
 
 
-def parsed_once(lines: DataFrame, parsed: Column, name: str) -> DataFrame:
-    """Add a parsed column that later filters cannot duplicate.
-
-    The optimizer pushes a filter below the projection that computes its
-    inputs, repeating the expression in the filter. For a JSON parse that
-    means parsing every document twice or more; produced by a generator
-    instead, the parse stays a single evaluation and filters on it stay above.
-    """
-    return lines.select("*", F.inline(F.array(F.struct(parsed.alias(name)))))
-
-
 def with_envelope(lines: DataFrame, collection: Collection, header: Sequence[str] = ()) -> DataFrame:
     """Add ``collection, doc_id, version, valid`` to export lines.
 
@@ -95,10 +88,15 @@ def with_envelope(lines: DataFrame, collection: Collection, header: Sequence[str
     return out.withColumn("valid", F.coalesce(valid, F.lit(False)))
 
 
+def envelope_lines(spark: SparkSession, root: str, collection: Collection) -> DataFrame:
+    """All lines of a collection with ``doc_id``, ``version`` and ``valid``; from a document store also with ``doc``."""
+    stored = stored_lines(spark, root, collection)
+    if stored is None:
+        return with_envelope(read_export(spark, root, collection), collection)
+    return stored.select("collection", *EXPORT_COLUMNS, "doc_id", "version", "valid", "doc")
+
+
 def raw_envelope(spark: SparkSession, root: str) -> DataFrame:
     """Every line of both exports tagged with its document id and collection."""
-    parts = [
-        with_envelope(read_export(spark, root, c), c).select("collection", "line_no", "doc_id", "source", "raw_json")
-        for c in COLLECTIONS
-    ]
+    parts = [envelope_lines(spark, root, c).select("collection", "line_no", "doc_id", "source", "raw_json") for c in COLLECTIONS]
     return parts[0].unionByName(parts[1])
