@@ -19,9 +19,9 @@ from docflat.sinks import tables
 
 
 def compact(spark: SparkSession, target: str, compacted: str) -> DataFrame:
-    """Copy the current rows of all 22 tables, the record of loads and the load state.
+    """Copy the current rows of all tables, the record of loads and the load state.
 
-    Returns ``destination_table, rows_before, rows_after``. Tables without rows are
+    A collection that no run has loaded is left out. Returns ``destination_table, rows_before, rows_after``. Tables without rows are
     copied too. The rows count in ``compacted`` once all tables of their collection are there.
     """
     work_dir(spark)
@@ -29,6 +29,8 @@ def compact(spark: SparkSession, target: str, compacted: str) -> DataFrame:
     for collection in COLLECTIONS:
         run_id = tables.new_run_id()
         latest = tables.committed_runs(spark, target).where(F.col("collection") == collection.name).checkpoint()
+        if not tables.exists(spark, f"{target}/{loads.table_names(collection)[-1]}"):
+            continue
         kept = latest.select(F.col("doc_id").alias(loads.document_key(collection)), tables.RUN_COLUMN)
 
         def copy(name: str) -> tuple[str, int, int]:

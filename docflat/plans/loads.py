@@ -3,14 +3,14 @@ or 6 submission tables.
 
 Every run follows the same steps:
 
-1. classify every export line; rejected lines go to ``<target>/_errors``;
+1. parse and classify every export line in one pass; rejected lines go to
+   ``<target>/_errors``;
 2. choose the documents to load (all current ones, the changed ones, or one
-   id), parse them once and checkpoint the typed documents, so every table
-   is built from one materialised, columnar input;
+   id) and keep their typed documents, so every table is built from one
+   materialised, columnar input;
 3. write each table's rows for the chosen documents, the header table
    (``form_meta`` / ``submission_meta``) last; any write error fails the run;
-4. commit the run by recording the loaded documents, then, for incremental
-   runs, write the merged load state.
+4. record the loaded documents and commit the run.
 
 See :mod:`docflat.sinks.tables` for how reloaded documents replace their old
 rows without deleting anything.
@@ -26,9 +26,9 @@ from pyspark.sql import functions as F
 
 from docflat.config import Collection, collection_for, fresh_dir, work_dir
 from docflat.operators import errors, forms, incremental, submissions, versions
-from docflat.sinks import tables
+from docflat.plans.typed_store import staged
+from docflat.sinks import commits, tables
 from docflat.sources import exports
-from docflat.sources.exports import with_envelope
 
 MANIFEST_SCHEMA = "destination_table string, rows_written bigint, status string"
 # Table writes of one run submitted to Spark at the same time.
@@ -68,31 +68,38 @@ def table_schema(spark: SparkSession, collection: Collection, name: str):
     return build_table(parse(empty, collection), collection, name).schema
 
 
-def quarantine(lines: DataFrame, collection: Collection, target: str, run_id: str) -> DataFrame:
-    """Classify lines and append the rejected ones, with reasons, to the error table."""
-    classified = errors.classify_lines(lines, collection)
-    rejected = classified.where("rejected").select(*errors.ERROR_COLUMNS, "batch_no")
-    tables.write_rows(rejected, target, tables.ERRORS, f"{run_id}_{collection.code}")
-    return classified
+def quarantine(staged: DataFrame, target: str, run_id: str) -> None:
+    """Append the rejected ones of classified lines, with reasons, to the error table."""
+    rejected = staged.where("rejected").select(*errors.ERROR_COLUMNS, "batch_no")
+    tables.write_rows(rejected, target, tables.ERRORS, run_id)
+
+
+def chosen_documents(staged: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The staged lines whose number ``row`` was chosen, with their typed documents."""
+    return staged.join(chosen.select("row"), "row", "left_semi")
 
 
 def load_documents(
-    spark: SparkSession,
     chosen: DataFrame,
     collection: Collection,
     target: str,
     run_id: str,
     jdbc: tables.Jdbc | None = None,
+    origin: str | None = None,
+    after: int | None = None,
 ) -> DataFrame:
     """Write all tables of the chosen current lines and commit the run.
 
-    Returns the manifest: one row per destination table with the number of
-    rows written and status 'ok'. Empty tables are written too.
+    The lines hold their typed documents, or texts that are parsed once here. See
+    :func:`docflat.sinks.tables.commit_run` for ``origin`` and ``after``. Returns
+    the manifest: one row per destination table with the number of rows written
+    and status 'ok'. Empty tables are written too.
     """
-    work_dir(spark)
-    # Parse once and materialise the typed documents: every table then reads
-    # columnar nested data instead of parsing the JSON text again.
-    parsed = parse(chosen.select(*versions.CURRENT_COLUMNS), collection).checkpoint(eager=True)
+    spark = chosen.sparkSession
+    # Every table reads columns of the same typed documents instead of parsing JSON text again.
+    documents = fresh_dir(spark, "load-documents")
+    parse(chosen, collection).write.parquet(documents)
+    parsed = spark.read.parquet(documents)
     built = build_from_parsed(parsed, collection)
     names = table_names(collection)
     children, header = names[:-1], names[-1]
@@ -103,42 +110,45 @@ def load_documents(
         futures = {n: pool.submit(tables.write_rows, built[n], target, n, run_id, jdbc) for n in children}
         receipts = [(n, futures[n].result(), "ok") for n in children]
     receipts.append((header, tables.write_rows(built[header], target, header, run_id, jdbc), "ok"))
-    tables.commit_run(
-        parsed.select(F.lit(collection.name).alias("collection"), "doc_id", "version", "line_no", "exported_at"),
-        target,
-        run_id,
+    loaded = parsed.select(
+        F.lit(collection.name).alias("collection"), F.col(document_key(collection)).alias("doc_id"), "version", "line_no", "exported_at"
     )
+    tables.commit_run(loaded, target, run_id, origin, after, jdbc)
     order = {n: i for i, n in enumerate(forms.FORM_TABLES + submissions.SUBMISSION_TABLES)}
     receipts.sort(key=lambda r: order[r[0]])
     return spark.createDataFrame(receipts, MANIFEST_SCHEMA)
 
 
-def full_load(spark: SparkSession, root: str, collection: Collection, target: str) -> DataFrame:
+def full_load(
+    spark: SparkSession, root: str, collection: Collection, target: str, jdbc: tables.Jdbc | None = None
+) -> DataFrame:
     """Load every current document of a collection; bad lines go to the error table."""
-    return load_lines(spark, exports.read_export(spark, root, collection), collection, target)
+    return load_lines(exports.read_export(spark, root, collection), collection, target, jdbc)
 
 
-def load_lines(spark: SparkSession, lines: DataFrame, collection: Collection, target: str) -> DataFrame:
+def load_lines(lines: DataFrame, collection: Collection, target: str, jdbc: tables.Jdbc | None = None) -> DataFrame:
     """Load the current document of every valid id among export lines."""
     run_id = tables.new_run_id()
-    quarantine(lines, collection, target, run_id)
-    current = versions.latest_per_document(with_envelope(lines, collection))
-    return load_documents(spark, current, collection, target, run_id)
+    read = staged(lines, collection)
+    quarantine(read, target, run_id)
+    current = versions.latest_per_document(read, ("row",))
+    return load_documents(chosen_documents(read, current), collection, target, run_id, jdbc)
 
 
-def load_json_lines(spark: SparkSession, path: str, collection: Collection, target: str) -> DataFrame:
+def load_json_lines(
+    spark: SparkSession, path: str, collection: Collection, target: str, jdbc: tables.Jdbc | None = None
+) -> DataFrame:
     """Load a collection from plain JSON Lines files, which carry documents only.
 
     Of a document's lines the greatest version wins, then the greatest text, so the
     order of lines and files does not matter. Bad lines go to the error table. Returns
     the winning lines: ``collection, doc_id, version, raw_json``.
     """
-    work_dir(spark)
     run_id = tables.new_run_id()
-    lines = exports.read_json_lines(spark, path, collection)
-    quarantine(lines, collection, target, run_id)
-    current = versions.latest_per_document(with_envelope(lines, collection), ties=("raw_json",)).checkpoint()
-    load_documents(spark, current, collection, target, run_id)
+    read = staged(exports.read_json_lines(spark, path, collection), collection)
+    quarantine(read, target, run_id)
+    current = chosen_documents(read, versions.latest_per_document(read, ("row",), ties=("raw_json", "row")))
+    load_documents(current, collection, target, run_id, jdbc)
     return current.select(F.lit(collection.name).alias("collection"), "doc_id", "version", "raw_json")
 
 
@@ -149,69 +159,72 @@ def incremental_load(
     load_state: DataFrame,
     target: str,
     run_time: dt.datetime | None = None,
+    jdbc: tables.Jdbc | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Load only new or changed documents and record their versions.
 
     Returns ``(actions, manifest)``: one row per current document with its
     action ('new', 'changed' or 'unchanged') and version, and the receipts.
-    The merged load state is written to ``<target>/load_state`` after the
-    tables, and the run's line counts to ``<target>/_run_summary``.
+    The merged load state is written to ``<target>/load_state`` and the run's line
+    counts to ``<target>/_run_summary``; both count once the run has committed. If
+    another run loaded newer versions meanwhile, the load fails and can be run again.
     """
     lines = exports.read_export(spark, root, collection)
-    return incremental_load_lines(spark, lines, collection, load_state, target, run_time)
+    return incremental_load_lines(lines, collection, load_state, target, run_time, jdbc)
 
 
 def incremental_load_lines(
-    spark: SparkSession,
     lines: DataFrame,
     collection: Collection,
     load_state: DataFrame,
     target: str,
     run_time: dt.datetime | None = None,
+    jdbc: tables.Jdbc | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """:func:`incremental_load` over a DataFrame of export lines."""
-    run_id = tables.new_run_id()
+    spark, run_id = lines.sparkSession, tables.new_run_id()
+    known = commits.history(spark, target)
     run_time = run_time or dt.datetime.now(dt.timezone.utc)
-    quarantine(lines, collection, target, run_id)
-    enveloped = with_envelope(lines, collection)
-    current = versions.latest_per_document(enveloped)
-    classified = incremental.classify_documents(current, load_state, collection).checkpoint(eager=True)
-    chosen = classified.where("chosen").select(*versions.CURRENT_COLUMNS)
-    manifest = load_documents(spark, chosen, collection, target, run_id)
-    merged = incremental.merge_load_state(
-        load_state,
-        classified.where("chosen").select("doc_id", F.lit(collection.label).alias("source"), "version"),
-        run_time,
-    )
+    read = staged(lines, collection)
+    quarantine(read, target, run_id)
+    current = versions.latest_per_document(read, ("version", "line_no", "row"))
+    documents = fresh_dir(spark, "load-actions")
+    incremental.classify_documents(current, load_state, collection).write.parquet(documents)
+    classified = spark.read.parquet(documents)
+    chosen = classified.where("chosen")
+    merged = incremental.merge_load_state(load_state, chosen.select("doc_id", F.lit(collection.label).alias("source"), "version"), run_time)
     merged.write.mode("errorifexists").parquet(f"{target}/{tables.LOAD_STATE}/{tables.RUN_COLUMN}={run_id}")
-    summary = incremental.run_summary(
-        enveloped.select("collection", "line_no", (~F.col("valid")).alias("rejected")),
-        classified.where("chosen").select("collection", "line_no"),
-    )
+    summary = incremental.run_summary(read.select("collection", F.col("row").alias("line_no"), "rejected"), chosen.select(
+        "collection", F.col("row").alias("line_no")))
     summary.write.mode("errorifexists").parquet(f"{target}/{tables.RUN_SUMMARY}/{tables.RUN_COLUMN}={run_id}")
-    actions = classified.select("doc_id", "action", "version")
-    return actions, manifest
+    manifest = load_documents(
+        chosen_documents(read, chosen), collection, target, run_id, jdbc, after=known[-1].number if known else 0
+    )
+    return classified.select("doc_id", "action", "version"), manifest
 
 
 def latest_load_state(spark: SparkSession, target: str) -> DataFrame:
-    """The load state written by the latest incremental run into a target."""
+    """The load state that the last committed incremental run wrote into a target."""
     states = spark.read.parquet(f"{target}/{tables.LOAD_STATE}")
-    last = states.agg(F.max(tables.RUN_COLUMN)).first()[0]
+    runs = states.select(tables.RUN_COLUMN).distinct().join(tables.all_commits(spark, target), tables.RUN_COLUMN)
+    last = runs.agg(F.max_by(tables.RUN_COLUMN, "number")).first()[0]
     return states.where(F.col(tables.RUN_COLUMN) == last).drop(tables.RUN_COLUMN)
 
 
-def load_single_document(spark: SparkSession, root: str, code: str, doc_id: str, target: str) -> DataFrame:
+def load_single_document(
+    spark: SparkSession, root: str, code: str, doc_id: str, target: str, jdbc: tables.Jdbc | None = None
+) -> DataFrame:
     """Rebuild one document's rows in every table of its collection.
 
     Fails on an unknown collection code, or when no current document has the
     id; in both cases nothing is written.
     """
     collection = collection_for(code)
-    current = versions.current_documents(spark, root, collection).where(F.col("doc_id") == doc_id)
-    staged = current.select(*versions.CURRENT_COLUMNS).checkpoint(eager=True)
-    if staged.isEmpty():
+    work_dir(spark)
+    current = versions.current_documents(spark, root, collection).where(F.col("doc_id") == doc_id).checkpoint(eager=True)
+    if current.isEmpty():
         raise LookupError(f"no current {collection.name} document has id {doc_id!r}")
-    return load_documents(spark, staged, collection, target, tables.new_run_id())
+    return load_documents(current, collection, target, tables.new_run_id(), jdbc)
 
 
 def read_table(spark: SparkSession, target: str, collection: Collection, name: str) -> DataFrame:

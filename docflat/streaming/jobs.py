@@ -19,6 +19,7 @@ repeats a line.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -30,7 +31,8 @@ from docflat.functions.columns import date_value, oid
 from docflat.operators import errors, versions
 from docflat.operators.stats import utc_date, utc_hour_start
 from docflat.plans import loads
-from docflat.sinks import tables
+from docflat.plans.typed_store import staged
+from docflat.sinks import commits, tables
 from docflat.sources.exports import EXPORT_COLUMNS, with_envelope
 
 EXPORT_SCHEMA = "line_no bigint, batch_no int, exported_at timestamp, source string, raw_json string"
@@ -50,26 +52,41 @@ def read_arrivals(spark: SparkSession, source_dir: str, files_per_batch: int = 1
     )
 
 
-def apply_micro_batch(batch: DataFrame, collection: Collection, target: str, run_id: str) -> None:
+def newer_than_loaded(candidates: DataFrame, target: str) -> DataFrame:
+    """Of current lines, those whose version key beats what the target holds of their document.
+
+    Only the buckets of ids that the candidates fall into are read.
+    """
+    buckets = [r[0] for r in candidates.select(tables.bucket()).distinct().collect()]  # at most tables.BUCKETS
+    loaded = tables.committed_runs(candidates.sparkSession, target, buckets).select(
+        "doc_id", F.struct("version", "exported_at", "line_no").alias("_loaded")
+    )
+    joined = candidates.join(loaded, "doc_id", "left")
+    mine = F.struct("version", "exported_at", "line_no")
+    return joined.where(F.col("_loaded").isNull() | (mine > F.col("_loaded"))).drop("_loaded")
+
+
+def apply_micro_batch(
+    batch: DataFrame, collection: Collection, target: str, stream: str, batch_id: int, jdbc: tables.Jdbc | None = None
+) -> None:
     """Load the lines of one micro-batch whose version key beats what is loaded.
 
     The key is (version, exported_at, line_no): a later version wins, and for
-    equal versions the later arrival. Lines already loaded compare equal and
-    are skipped, which makes a replayed micro-batch a no-op.
+    equal versions the later arrival. The commit names the stream and the batch,
+    so a batch that is replayed after its commit adds nothing, rejected lines included.
     """
     spark = batch.sparkSession
-    batch = batch.persist()
-    loads.quarantine(batch, collection, target, run_id)
-    candidates = versions.latest_per_document(with_envelope(batch, collection))
-    if tables.has_commits(spark, target):
-        loaded = tables.committed_runs(spark, target).select(
-            "doc_id", F.struct("version", "exported_at", "line_no").alias("_loaded")
-        )
-        joined = candidates.join(loaded, "doc_id", "left")
-        mine = F.struct("version", "exported_at", "line_no")
-        candidates = joined.where(F.col("_loaded").isNull() | (mine > F.col("_loaded"))).drop("_loaded")
-    loads.load_documents(spark, candidates, collection, target, run_id)
-    batch.unpersist()
+    known = commits.history(spark, target)
+    if commits.has_loaded(known, stream, batch_id):
+        return
+    run_id = tables.new_run_id()
+    read = staged(batch, collection)
+    loads.quarantine(read, target, run_id)
+    candidates = versions.latest_per_document(read, ("version", "exported_at", "line_no", "row"))
+    chosen = loads.chosen_documents(read, newer_than_loaded(candidates, target))
+    loads.load_documents(
+        chosen, collection, target, run_id, jdbc, origin=f"{stream}#{batch_id}", after=known[-1].number if known else 0
+    )
 
 
 def start_stream_load(
@@ -80,11 +97,16 @@ def start_stream_load(
     checkpoint: str,
     files_per_batch: int = 16,
     available_now: bool = True,
+    jdbc: tables.Jdbc | None = None,
 ) -> StreamingQuery:
-    """Start loading arriving export files into the collection's tables."""
+    """Start loading arriving export files into the collection's tables.
+
+    The checkpoint folder names the stream: a new one starts a new stream that reads all files again.
+    """
+    stream = hashlib.sha256(f"{collection.name} {checkpoint}".encode()).hexdigest()[:16]
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        apply_micro_batch(batch, collection, target, f"{tables.new_run_id()}b{batch_id:09d}")
+        apply_micro_batch(batch, collection, target, stream, batch_id, jdbc)
 
     writer = read_arrivals(spark, source_dir, files_per_batch).writeStream.foreachBatch(each).option(
         "checkpointLocation", checkpoint
@@ -194,7 +216,7 @@ def emit_closed_windows(spark: SparkSession, out_dir: str, attempt: str) -> None
     kept = spark.read.parquet(f"{out_dir}/kept")
     ends = F.col("window_start") + F.expr("INTERVAL 1 HOUR")
     closing = ends <= F.lit(upper)
-    days = F.col("window_day") <= F.lit(upper.date())
+    days = F.col("window_day") <= utc_date(F.lit(upper))
     if lower is not None:
         closing = closing & (F.col("window_start") > F.lit(lower))
         days = days & (F.col("window_day") >= utc_date(F.lit(lower)))

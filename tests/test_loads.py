@@ -37,7 +37,7 @@ def table(spark, target, name):
 
 def test_full_load_writes_every_table_even_empty(spark):
     target = fresh_target()
-    manifest = loads.load_lines(spark, lines(spark, [SUB_51, SUB_52], SUBMISSIONS.label), SUBMISSIONS, target)
+    manifest = loads.load_lines(lines(spark, [SUB_51, SUB_52], SUBMISSIONS.label), SUBMISSIONS, target)
     got = {r["destination_table"]: (r["rows_written"], r["status"]) for r in manifest.collect()}
     assert got == {
         "submission_meta": (2, "ok"), "submission_question": (2, "ok"), "submission_answer": (2, "ok"),
@@ -51,7 +51,7 @@ def test_reloaded_document_with_fewer_children_leaves_no_old_rows(spark):
     target = fresh_target()
     state = spark.createDataFrame([], EMPTY_STATE)
     first = lines(spark, [SUB_51, SUB_52], SUBMISSIONS.label)
-    _, _ = loads.incremental_load_lines(spark, first, SUBMISSIONS, state, target)
+    _, _ = loads.incremental_load_lines(first, SUBMISSIONS, state, target)
     state = loads.latest_load_state(spark, target)
     # The documented scenario: 51 changes and loses its questions, 52 repeats,
     # 53 is new, plus a made-up truncated line and a document without an id.
@@ -63,7 +63,7 @@ def test_reloaded_document_with_fewer_children_leaves_no_old_rows(spark):
         SUBMISSIONS.label,
         start_line=10,
     )
-    actions, manifest = loads.incremental_load_lines(spark, offered, SUBMISSIONS, state, target)
+    actions, manifest = loads.incremental_load_lines(offered, SUBMISSIONS, state, target)
     assert {r["doc_id"]: r["action"] for r in actions.collect()} == {"51": "changed", "52": "unchanged", "53": "new"}
     assert table(spark, target, "submission_answer").where(F.col("submission_id") == "51").count() == 0
     assert table(spark, target, "submission_question").count() == 0
@@ -71,7 +71,7 @@ def test_reloaded_document_with_fewer_children_leaves_no_old_rows(spark):
     written = {r["destination_table"]: r["rows_written"] for r in manifest.collect()}
     assert written["submission_meta"] == 2
     # A second run against the updated state changes nothing.
-    again, _ = loads.incremental_load_lines(spark, offered, SUBMISSIONS, loads.latest_load_state(spark, target), target)
+    again, _ = loads.incremental_load_lines(offered, SUBMISSIONS, loads.latest_load_state(spark, target), target)
     assert {r["action"] for r in again.collect()} == {"unchanged"}
 
 
@@ -95,7 +95,7 @@ def test_run_summary_counts_reconcile(spark):
 
 def test_failed_run_stays_invisible(spark):
     target = fresh_target()
-    loads.load_lines(spark, lines(spark, [SUB_51], SUBMISSIONS.label), SUBMISSIONS, target)
+    loads.load_lines(lines(spark, [SUB_51], SUBMISSIONS.label), SUBMISSIONS, target)
     # Rows written by a run that never committed must not show.
     stray = table(spark, target, "submission_answer").limit(1)
     tables.write_rows(stray.withColumn("value", F.lit("stray")), target, "submission_answer", tables.new_run_id())
@@ -129,6 +129,6 @@ def test_merge_load_state_is_idempotent(spark):
 def test_incremental_run_writes_its_summary(spark):
     target = fresh_target()
     offered = lines(spark, [SUB_51, SUB_52, '{"_id": {"$oid": "5', {"id": 1}], SUBMISSIONS.label)
-    loads.incremental_load_lines(spark, offered, SUBMISSIONS, spark.createDataFrame([], EMPTY_STATE), target)
+    loads.incremental_load_lines(offered, SUBMISSIONS, spark.createDataFrame([], EMPTY_STATE), target)
     row = spark.read.parquet(f"{target}/{tables.RUN_SUMMARY}").collect()[0]
     assert (row["lines"], row["processed"], row["skipped"], row["errored"]) == (4, 2, 0, 2)
