@@ -60,3 +60,9 @@ def fresh_dir(spark: SparkSession, purpose: str) -> str:
 
 def table_path(root: str, table: str) -> str:
     return f"{root.rstrip('/')}/{table}.parquet"
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is there, in any store that Spark reads."""
+    found = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(found)

@@ -90,21 +90,17 @@ def order_int(text: Column | str) -> Column:
     return F.regexp_extract(col_of(text), ORDER_PATTERN, 1).try_cast("int")
 
 
-def blank_to_null(c: Column) -> Column:
-    return F.when(c != "", c)
+def stripped(text: Column | str) -> Column:
+    """Text without white space around it: blanks, tabs and line breaks."""
+    return F.regexp_replace(col_of(text), r"^\s+|\s+$", "")
 
 
 def parse_number(text: Column | str) -> Column:
     """A trimmed decimal number as double, null when the text is not one."""
-    t = F.trim(col_of(text))
+    t = stripped(text)
     return F.when(t.rlike(NUMBER_PATTERN), t.try_cast("double"))
 
 
-def stripped(text: Column | str) -> Column:
-    """Text without white space around it: blanks, tabs and line breaks."""
-    return F.regexp_replace(col_of(text), r"^\s+|\s+$", "")
-
-
 def normalise_value(text: Column | str) -> Column:
     """Answer text compared without surrounding white space or case."""
     return F.lower(stripped(text))

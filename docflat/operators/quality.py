@@ -97,7 +97,7 @@ def choice_value_violations(answers: DataFrame, questions: DataFrame, options: D
         .distinct()
     )
     rows = _answers_to_defining(answers, questions, rules.drop("question_pos"))
-    keyed = rows.withColumn("_trimmed", F.trim("value"))
+    keyed = rows.withColumn("_trimmed", C.stripped("value"))
     bad = keyed.join(
         offered,
         (keyed["formUniqueId"] == offered["_o_form"])

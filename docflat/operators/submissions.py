@@ -164,7 +164,7 @@ def submission_tables(current: DataFrame) -> dict[str, DataFrame]:
 
 
 def answers_in_context(parsed: DataFrame, array: str = "answer") -> DataFrame:
-    """``submission_answer`` rows plus the submission's form, language and creation time.
+    """``submission_answer`` rows plus the submission's form, language, surveyor and creation time.
 
     The same rows as joining ``submission_answer`` to ``submission_meta`` on
     ``submission_id``, taken from one parse instead: no shuffle join.
@@ -174,16 +174,17 @@ def answers_in_context(parsed: DataFrame, array: str = "answer") -> DataFrame:
         C.oid("s.formUiniqueId").alias("formUniqueId"),
         F.col("s.language").alias("language"),
         C.date_value("s.createdAt").alias("createdAt"),
+        C.oid("s.loginId").alias("loginId"),
     ]
     q = unnest_inner(parsed, "s.question", "question_pos", "q", keep=header)
     a = unnest_inner(
         q, f"q.{array}", "answer_pos", "a",
-        keep=["submission_id", "formUniqueId", "language", "createdAt", "question_pos",
+        keep=["submission_id", "formUniqueId", "language", "createdAt", "loginId", "question_pos",
               C.oid("q._id").alias("question_id")],
     )
     return a.select(
         "question_id", C.oid("a._id").alias("answer_id"), *fields("a", ["label", "textValue", "value"]),
-        "submission_id", "question_pos", "answer_pos", "formUniqueId", "language", "createdAt",
+        "submission_id", "question_pos", "answer_pos", "formUniqueId", "language", "createdAt", "loginId",
     )
 
 
@@ -197,7 +198,7 @@ def answered_questions(parsed: DataFrame) -> DataFrame:
         F.transform(
             "s.question",
             lambda q: F.when(
-                F.exists(q.getField("answer"), lambda a: F.trim(a.getField("value")) != ""),
+                F.exists(q.getField("answer"), lambda a: C.non_blank(a.getField("value"))),
                 q.getField("_id").getField("$oid"),
             ),
         ),

@@ -58,8 +58,3 @@ def any_present(*cols: str) -> Column:
     for c in cols:
         cond = cond | F.col(c).isNotNull()
     return cond
-
-
-def conform(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Select the declared output columns, by name and in order."""
-    return df.select(*columns)

@@ -13,9 +13,10 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docflat.config import COLLECTIONS, work_dir
+from docflat.config import COLLECTIONS, path_exists, work_dir
 from docflat.plans import loads
 from docflat.sinks import tables
+from docflat.sinks.erased import ERASED, erased_ids
 
 
 def compact(spark: SparkSession, target: str, compacted: str) -> DataFrame:
@@ -29,7 +30,7 @@ def compact(spark: SparkSession, target: str, compacted: str) -> DataFrame:
     for collection in COLLECTIONS:
         run_id = tables.new_run_id()
         latest = tables.committed_runs(spark, target).where(F.col("collection") == collection.name).checkpoint()
-        if not tables.exists(spark, f"{target}/{loads.table_names(collection)[-1]}"):
+        if not path_exists(spark, f"{target}/{loads.table_names(collection)[-1]}"):
             continue
         kept = latest.select(F.col("doc_id").alias(loads.document_key(collection)), tables.RUN_COLUMN)
 
@@ -41,7 +42,10 @@ def compact(spark: SparkSession, target: str, compacted: str) -> DataFrame:
         with ThreadPoolExecutor(loads.WRITE_THREADS) as pool:
             report += pool.map(copy, loads.table_names(collection))
         tables.commit_run(latest, compacted, run_id)
-    if tables.exists(spark, f"{target}/{tables.LOAD_STATE}"):
+    erased = erased_ids(spark, target)
+    if erased is not None:
+        erased.write.parquet(f"{compacted}/{ERASED}/{tables.RUN_COLUMN}={tables.new_run_id()}")
+    if path_exists(spark, f"{target}/{tables.LOAD_STATE}"):
         state = loads.latest_load_state(spark, target)
         state.write.parquet(f"{compacted}/{tables.LOAD_STATE}/{tables.RUN_COLUMN}={tables.new_run_id()}")
     return spark.createDataFrame(report, "destination_table string, rows_before bigint, rows_after bigint")

@@ -12,7 +12,7 @@ from __future__ import annotations
 import datetime as dt
 import secrets
 from collections.abc import Sequence
-from functools import cache
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +21,7 @@ from docflat.config import COLLECTIONS, FORMS, SUBMISSIONS, fresh_dir, table_pat
 from docflat.functions.columns import date_value, oid
 from docflat.operators import (
     analytics,
+    answer_studies,
     errors,
     exchange,
     forms,
@@ -34,7 +35,8 @@ from docflat.operators import (
     submissions,
     versions,
 )
-from docflat.plans import loads, wide_tables
+from docflat.operators import schema_drift as drift
+from docflat.plans import erasure, loads, quality_report, typed_store, wide_tables
 from docflat.sources import documents, exports
 from docflat.sources.store import stored_lines
 
@@ -650,6 +652,81 @@ def wide_form_tables(spark, root, target: str | None = None):
     )
 
 
+def form_codebook(spark, root):
+    """Every question of every form with its choices and the answers it received."""
+    t = CurrentTables(spark, root)
+    return answer_studies.form_codebook(_answers(t), _meta(t, "formUniqueId"), t.form("form_questions"), t.form("form_answer_option"))
+
+
+def dynamic_choice_lists(spark, root):
+    """The values that forms offer because submissions of other forms gave them."""
+    t = CurrentTables(spark, root)
+    return answer_studies.dynamic_choice_lists(
+        t.form("form_get_dynamic_option"), t.form("form_get_dynamic_option_mapping"), _meta(t, "formId"),
+        t.sub("submission_question"), t.sub("submission_answer"),
+    )
+
+
+def surveyor_answer_deviation(spark, root):
+    """How far each surveyor's answers to a choice question differ from everyone else's."""
+    t = CurrentTables(spark, root)
+    return answer_studies.surveyor_answer_deviation(_answers(t), t.form("form_questions"))
+
+
+def question_associations(spark, root):
+    """How strongly the answers to any two single-choice questions of a form go together."""
+    t = CurrentTables(spark, root)
+    return answer_studies.question_associations(_answers(t), t.form("form_questions"))
+
+
+def schema_drift(spark, root):
+    """Every field that exported documents hold, with its types and whether the fixed schema knows it."""
+    parts = []
+    for c in COLLECTIONS:
+        found = fresh_dir(spark, f"{c.name}-fields")
+        lines = exports.envelope_lines(spark, root, c).where("valid")
+        lines.select("doc_id", "exported_at", drift.fields(F.col("raw_json")).alias("fields")).write.parquet(found)
+        parts.append(drift.schema_drift(spark.read.parquet(found), c))
+    return parts[0].unionByName(parts[1])
+
+
+#: The checks that submission_quality_report covers.
+CHECKS = {
+    "number_range_violations": number_range_violations,
+    "pattern_violations": pattern_violations,
+    "choice_value_violations": choice_value_violations,
+    "required_question_missing": required_question_missing,
+    "unknown_questions": unknown_questions,
+    "skip_logic_violations": skip_logic_violations,
+    "orphan_submissions": orphan_submissions,
+    "orphan_references": orphan_references,
+    "time_taken_outliers": time_taken_outliers,
+    "impossible_travel": impossible_travel,
+    "location_quality": lambda spark, root: location_quality(spark, root).where("status != 'ok'"),
+}
+
+
+def submission_quality_report(spark, root, findings: str | None = None):
+    """Run all checks of submissions, write their findings to a table, and report per form how many fail."""
+    if stored_lines(spark, root, SUBMISSIONS) is None:
+        # Every check then reads typed columns of documents that are parsed once.
+        store = fresh_dir(spark, "typed-store")
+        typed_store.build_store(spark, root, store)
+        root = store
+    findings = findings or fresh_dir(spark, "findings")
+    quality_report.write_findings({name: partial(check, spark, root) for name, check in CHECKS.items()}, findings)
+    return quality_report.quality_report(spark.read.parquet(findings), _meta(CurrentTables(spark, root), "formUniqueId"), [*CHECKS])
+
+
+def erase_submissions(spark, root, ids: DataFrame | None = None):
+    """Load all submissions, then erase those of these ids, or the inactive ones, from all that was written."""
+    target = loads.new_target(spark, "load_submissions")
+    loads.full_load(spark, root, SUBMISSIONS, target)
+    if ids is None:
+        ids = loads.read_table(spark, target, SUBMISSIONS, "submission_meta").where("NOT isActive").select(F.col("submission_id").alias("doc_id"))
+    return erasure.erase(spark, target, SUBMISSIONS, ids, loads.new_target(spark, "erased_submissions"))
+
+
 def near_duplicate_submissions(spark, root):
     """Pairs of submissions of one form with nearly identical answers."""
     return similarity.near_duplicates(_answers(CurrentTables(spark, root)))

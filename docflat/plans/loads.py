@@ -28,6 +28,7 @@ from docflat.config import Collection, collection_for, fresh_dir, work_dir
 from docflat.operators import errors, forms, incremental, submissions, versions
 from docflat.plans.typed_store import staged
 from docflat.sinks import commits, tables
+from docflat.sinks.erased import erased_ids, without_documents, without_errors
 from docflat.sources import exports
 
 MANIFEST_SCHEMA = "destination_table string, rows_written bigint, status string"
@@ -71,6 +72,7 @@ def table_schema(spark: SparkSession, collection: Collection, name: str):
 def quarantine(staged: DataFrame, target: str, run_id: str) -> None:
     """Append the rejected ones of classified lines, with reasons, to the error table."""
     rejected = staged.where("rejected").select(*errors.ERROR_COLUMNS, "batch_no")
+    rejected = without_errors(rejected, erased_ids(staged.sparkSession, target))
     tables.write_rows(rejected, target, tables.ERRORS, run_id)
 
 
@@ -90,12 +92,14 @@ def load_documents(
 ) -> DataFrame:
     """Write all tables of the chosen current lines and commit the run.
 
-    The lines hold their typed documents, or texts that are parsed once here. See
+    The lines hold their typed documents, or texts that are parsed once here. Documents
+    that were erased from the target are left out. See
     :func:`docflat.sinks.tables.commit_run` for ``origin`` and ``after``. Returns
     the manifest: one row per destination table with the number of rows written
     and status 'ok'. Empty tables are written too.
     """
     spark = chosen.sparkSession
+    chosen = without_documents(chosen, erased_ids(spark, target), collection.name)
     # Every table reads columns of the same typed documents instead of parsing JSON text again.
     documents = fresh_dir(spark, "load-documents")
     parse(chosen, collection).write.parquet(documents)

@@ -7,11 +7,10 @@ collection that holds every export line with its typed document ``doc``, the
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docflat.config import Collection, table_path
+from docflat.config import Collection, path_exists, table_path
 
 
 def documents_path(root: str, collection: Collection) -> str:
@@ -20,8 +19,5 @@ def documents_path(root: str, collection: Collection) -> str:
 
 def stored_lines(spark: SparkSession, root: str, collection: Collection) -> DataFrame | None:
     """A collection's typed lines, or nothing if the folder is no store."""
-    try:
-        lines = spark.read.parquet(documents_path(root, collection))
-    except AnalysisException:
-        return None
-    return lines.withColumn("current", F.col("current") == 1)
+    path = documents_path(root, collection)
+    return spark.read.parquet(path).withColumn("current", F.col("current") == 1) if path_exists(spark, path) else None
