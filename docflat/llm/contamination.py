@@ -11,9 +11,7 @@ All work uses Spark SQL functions.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,8 +21,8 @@ from docflat.llm.shared import checkpointed, with_value
 #: Items of more shingles keep this many minima; a document that holds 0.8 of such
 #: an item lacks them all with a probability of 0.2 to this power.
 MOST_MINIMA = 64
-#: Text of the items that are sent to all tasks at once; more items go in blocks.
-BLOCK_BYTES = 4_000_000
+#: Items with no more text than this are sent to all tasks; others are joined by a shuffle.
+SENT_BYTES = 4_000_000
 
 
 def words(text: Column) -> Column:
@@ -64,28 +62,28 @@ def find_contained(
 
     Returns one row per document and item: ``id_col``, ``item_col`` and
     ``containment``. Words are compared in lower case without punctuation. An
-    item shorter than a shingle counts as one; items and documents without words
-    match nothing. Rows that repeat are each reported. Items are sent to all
-    tasks in blocks of bounded size; only hashes are compared until a document
-    is known to hold one of an item's minima.
+    item shorter than a shingle counts as one, and is searched as a run of its own
+    words; items and documents without words match nothing. Rows that repeat are
+    each reported. Documents are hashed once, however many items there are, and only
+    hashes are compared until a document is known to hold one of an item's minima.
     """
-    prepared = _prepared(items, item_col, item_text_col, length, share)
-    blocks = math.ceil((items.agg(F.sum(F.octet_length(item_text_col))).first()[0] or 0) / BLOCK_BYTES) or 1
+    prepared = _prepared(items, item_col, item_text_col, length, share).withColumnRenamed(item_col, "_item")
+    size = F.size(words(F.col(item_text_col)))
+    amount, short = items.agg(F.sum(F.octet_length(item_text_col)), F.collect_set(F.when((size > 0) & (size < length), size))).first()
+    sent = F.broadcast if (amount or 0) <= SENT_BYTES else lambda small: small
     key = F.xxhash64(F.col(id_col), F.coalesce(F.col(text_col), F.lit("")))
-    held = with_value(words(F.col(text_col)), lambda w: F.when(F.size(w) > 0, _runs(w, length, F.xxhash64)))
+    held = with_value(words(F.col(text_col)), lambda w: F.when(F.size(w) > 0, F.array_distinct(
+        F.concat(*(_runs(w, n, F.xxhash64) for n in [*sorted(short), length]))
+    ) if short else _runs(w, length, F.xxhash64)))
     # An outer step keeps Spark from adding a null check that hashes every text twice.
     hashes = docs.select(key.alias("_key"), F.explode_outer(held).alias("_hash"))
-    block_of = F.pmod(F.xxhash64(item_col), F.lit(blocks))
-    own = [prepared.where(block_of == b).withColumnRenamed(item_col, "_item") for b in range(blocks)]
-    met = [hashes.join(F.broadcast(b.select("_item", F.explode("_minima").alias("_hash"))), "_hash") for b in own]
-    candidates = checkpointed(reduce(DataFrame.union, met).select("_key", "_item").distinct())
+    met = hashes.join(sent(prepared.select("_item", F.explode("_minima").alias("_hash"))), "_hash")
+    candidates = checkpointed(met.select("_key", "_item").distinct())
     texts = docs.select(F.col(id_col), key.alias("_key"), F.col(text_col).alias("_text"))
     # The candidates are the small side: the texts are dealt out once and never sorted.
     spaced = F.concat(F.lit(" "), F.array_join(words(F.col("_text")), " "), F.lit(" "))
     texts = texts.join(candidates.hint("shuffle_hash"), "_key")
-    found = []
-    for block in own:
-        checked = texts.join(F.broadcast(block.select("_item", "_shingles")), "_item")
-        inside = with_value(spaced, lambda t: F.size(F.filter("_shingles", lambda s: F.contains(t, F.concat(F.lit(" "), s, F.lit(" "))))))
-        found.append(checked.select(id_col, F.col("_item").alias(item_col), (inside / F.size("_shingles")).alias("containment")))
-    return reduce(DataFrame.union, found).where(F.col("containment") >= share)
+    checked = texts.join(sent(prepared.select("_item", "_shingles")), "_item")
+    inside = with_value(spaced, lambda t: F.size(F.filter("_shingles", lambda s: F.contains(t, F.concat(F.lit(" "), s, F.lit(" "))))))
+    found = checked.select(id_col, F.col("_item").alias(item_col), (inside / F.size("_shingles")).alias("containment"))
+    return found.where(F.col("containment") >= share)

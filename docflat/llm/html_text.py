@@ -17,6 +17,7 @@ from __future__ import annotations
 import html
 import math
 import re
+from collections import Counter
 from dataclasses import dataclass, field
 
 import pyarrow as pa
@@ -27,7 +28,7 @@ from pyspark.sql import functions as F
 HIDDEN = {"script", "style", "noscript", "template", "iframe", "svg", "canvas", "object", "textarea", "title"}
 # Elements around an article: menus, headers, footers, sidebars, forms and dialogs.
 SURROUNDING = {"nav", "footer", "aside", "button", "select", "dialog", "menu"}
-# Words in an element's class, id or role that name such parts and adverts, notices and comments.
+# Words in an element's class or role that name such parts and adverts, notices and comments.
 SURROUNDING_WORDS = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|popup|modal|newsletter|subscribe|"
     r"sidebar|menu|nav|navbar|navigation|breadcrumbs?|header|masthead|footer|comments?|replies|disqus|share|sharing|social|"
@@ -60,13 +61,19 @@ ENDED_BY = {
         "header", "hr", "main", "nav", "ol", "p", "pre", "section", "table", "ul", "figure", "figcaption", "details",
     },
 }
+ENDS = {tag: [open_ for open_, ends in ENDED_BY.items() if tag in ends] for tag in set().union(*ENDED_BY.values())}
 # Elements that an end tag inside them does not reach out of.
 CLOSED_IN = {"td", "th", "table", "article", "body", "html"}
 
+# A tag never reaches over the next < outside quotes, and nothing is tried twice, so broken pages cost no more than others.
 TOKENS = re.compile(
-    r"<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?\]\]>|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.DOTALL
+    r"<!--.*?(?:-->|\Z)|<[!?][^>]*+>|<(/?)([a-zA-Z][^\s/<>]*+)((?:[^<>\"']++|\"[^\"]*+\"|'[^']*+')*+)>", re.DOTALL
 )
-ATTRIBUTES = re.compile(r"(?:^|\s)(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
+ATTRIBUTES = re.compile(r"(?:^|\s)(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
+# Elements of an article's own text; no name makes them a part around it.
+TEXT = {"h1", "h2", "h3", "h4", "h5", "h6", "p", "pre", "blockquote", "li", "td", "th", "dt", "dd", "figure", "figcaption"}
+# Further words in the id of a part around the article. Ids also hold the words of headings, so all of an id's words must be known.
+PLACES = re.compile(r"(?:main|site|page|top|bottom|left|right|area|bar|box|block|list|links|section|container|wrapper|wrap|inner|outer|form|thread|\d+)")
 
 
 @dataclass(slots=True)
@@ -92,14 +99,20 @@ def parse(page: str) -> tuple[Node, list[Node]]:
     """
     root = Node("html")
     stack, order, at = [root], [root], 0
+    last = page.rfind(">") + 1  # no tag ends after it
     skipped: list[str] = []  # open elements inside a part that is left out
+    opened: Counter[str] = Counter()
     in_head = False
 
     def add(text: str) -> None:
         if text and not skipped and not in_head:
             stack[-1].children.append(html.unescape(text))
 
-    found = TOKENS.search(page)
+    def leave(i: int) -> None:
+        opened.subtract(node.tag for node in stack[i:])
+        del stack[i:]
+
+    found = TOKENS.search(page, 0, last)
     while found:
         add(page[at : found.start()])
         at = found.end()
@@ -119,9 +132,9 @@ def parse(page: str) -> tuple[Node, list[Node]]:
                     skipped.pop()
                 skipped.append(tag)
         elif end:
-            for i in range(len(stack) - 1, 0, -1):
+            for i in range(len(stack) - 1, 0, -1) if opened[tag] > 0 else ():
                 if stack[i].tag == tag:
-                    del stack[i:]
+                    leave(i)
                     break
                 if stack[i].tag in CLOSED_IN and tag not in CLOSED_IN:
                     break
@@ -136,31 +149,36 @@ def parse(page: str) -> tuple[Node, list[Node]]:
             if tag not in INLINE:
                 stack[-1].children.append(Node(tag))
         elif tag not in ("html", "body"):
-            for i in range(len(stack) - 1, 0, -1):
+            for i in range(len(stack) - 1, 0, -1) if any(opened[t] > 0 for t in ENDS.get(tag, ())) else ():
                 if tag in ENDED_BY.get(stack[i].tag, ()):
-                    del stack[i:]
+                    leave(i)
                     break
                 if stack[i].tag not in INLINE:
                     break
-            names = _names(attributes)
+            names = attributes and _names(attributes if tag != "section" else re.sub(r"(?i)(?:^|\s)id\s*=", " name=", attributes))
             node = Node(tag, around=_surrounds(tag, names, stack), wordy=any(map(WORDY.search, names)))
             stack[-1].children.append(node)
             order.append(node)
             if not attributes.endswith("/"):
                 stack.append(node)
-        found = TOKENS.search(page, at)
-    add(page[at:])
+                opened[tag] += 1
+        found = TOKENS.search(page, at, last)
+    add(page[at:].partition("<!--")[0])
     return root, order
 
 
 def _names(attributes: str) -> list[str]:
-    """An element's class, id and role, without words that name no part around an article."""
-    return [OTHER_WORDS.sub(" ", a or b or c) for a, b, c in ATTRIBUTES.findall(attributes)]
+    """An element's class and role, and an id that only names a part of a page, without words that name none."""
+    found = {kind.lower(): a or b or c for kind, a, b, c in ATTRIBUTES.findall(attributes)}
+    words = [w for w in re.split(r"[\s_-]+", found.get("id", "")) if w]
+    if words and ("section" in found.get("class", "").split() or not all(SURROUNDING_WORDS.fullmatch(w) or PLACES.fullmatch(w.lower()) for w in words)):
+        del found["id"]
+    return [OTHER_WORDS.sub(" ", value) for value in found.values()]
 
 
 def _surrounds(tag: str, names: list[str], stack: list[Node]) -> bool:
     """Whether an element is a part around the article by its names or place."""
-    if tag in INLINE or tag in ("body", "html", "main", "article"):
+    if tag in INLINE or tag in TEXT or tag in ("body", "html", "main", "article"):
         return False
     if tag == "header":  # a header in an article holds its heading
         return not any(node.tag in ("article", "main") for node in stack)

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from docflat.llm.shared import checkpointed, rekeyed
+from docflat.llm.shared import RUN, checkpointed, rekeyed, running, with_value
 
 # Kinds of spans in their order: a value assigned to a telling name, an access key
 # id, a long hexadecimal string, and any other long value of letters and digits.
@@ -39,19 +39,40 @@ def matches(text: Column, kind: str) -> Column:
     values = F.regexp_extract_all(text, pattern, F.lit(2)) if kind == "assign" else found
     between = F.split(text, PATTERNS[kind], -1)
     pieces = F.arrays_zip(F.slice(between, 1, F.size(found)).alias("gap"), found.alias("match"), values.alias("value"))
-    span = "struct<start:int,kind:int,end:int,value:string>"
-    empty = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{span}>").alias("spans"))
-
-    def step(state: Column, piece: Column) -> Column:
-        start = state["at"] + F.char_length(piece["gap"])
+    def step(at: Column, piece: Column) -> Column:
+        start = at + F.char_length(piece["gap"])
         end = start + F.char_length(piece["match"])
         own = F.struct(start.alias("start"), F.lit(KINDS.index(kind)).alias("kind"), end.alias("end"), piece["value"].alias("value"))
-        return F.struct(end.alias("at"), F.concat(state["spans"], F.array(own)).alias("spans"))
+        return F.struct(end.alias("state"), F.array(own).alias("out"))
 
-    spans = F.when(F.regexp_like(text, pattern), F.aggregate(pieces, empty, step)["spans"]).otherwise(empty["spans"])
+    nothing = F.array().cast("array<struct<start:int,kind:int,end:int,value:string>>")
+    spans = F.when(F.regexp_like(text, pattern), running(pieces, F.lit(0), nothing, step)).otherwise(nothing)
     return F.filter(spans, lambda s: F.char_length(s["value"]) >= LEAST_ASSIGNED) if kind == "assign" else spans
 
 
+def _outside(spans: Column, others: Column) -> Column:
+    """Those of ``spans`` that overlap none of ``others``, which may overlap each other.
+
+    Both are met in order of their starts, with the farthest end of the others so far;
+    then backwards, with the nearest start of the others to come.
+    """
+    mark = lambda own: lambda s: F.struct(s["start"].alias("start"), F.lit(own).alias("own"), s.alias("span"))
+    both = F.array_sort(F.concat(F.transform(others, mark(False)), F.transform(spans, mark(True))))
+    kind = "array<struct<start:int,own:boolean,span:struct<start:int,kind:int,end:int,value:bigint>>>"
+
+    def forwards(reached: Column, m: Column) -> Column:
+        kept = F.filter(F.array(m), lambda x: ~x["own"] | (x["start"] >= reached))
+        return F.struct(F.when(m["own"], reached).otherwise(F.greatest(reached, m["span"]["end"])).alias("state"), kept.alias("out"))
+
+    def backwards(nearest: Column, m: Column) -> Column:
+        kept = F.filter(F.array(m), lambda x: x["own"] & (x["span"]["end"] <= nearest))
+        return F.struct(F.when(m["own"], nearest).otherwise(m["start"]).alias("state"), kept.alias("out"))
+
+    nothing = F.array().cast(kind)
+    free = running(F.reverse(running(both, F.lit(0), nothing, forwards)), F.lit(2**31 - 1), nothing, backwards)
+    return F.when((F.size(spans) > 0) & (F.size(others) > 0), F.transform(free, lambda m: m["span"])).otherwise(spans)
+
+
 def _written(spans: Column) -> Column:
     """Spans as kind:start:end, by start and then kind, joined by commas."""
     names = F.array(*map(F.lit, KINDS))
@@ -79,8 +100,7 @@ def find_secrets(
         F.col(id_col), F.xxhash64(F.col(id_col), text).alias("text_key"), F.xxhash64(F.col(owner_col)).alias("_owner"),
         F.xxhash64(F.col(repository_col)).alias("_repository"), hashed(base).alias("base"), hashed(matches(text, "value")).alias("_other"),
     )
-    outside = F.filter("_other", lambda o: ~F.exists("base", lambda b: (b["start"] < o["end"]) & (o["start"] < b["end"])))
-    scanned = checkpointed(scanned.withColumn("_other", outside))
+    scanned = checkpointed(scanned.withColumn("_other", _outside(F.col("_other"), F.col("base"))))
     spans = scanned.select("text_key", "_owner", "_repository", F.explode(F.concat("base", "_other")).alias("span"))
     held = spans.select(F.col("span.value").alias("value"), "_owner", "_repository").distinct()
     held = held.groupBy("value", "_owner").agg(F.count("*").alias("repositories"))
@@ -115,15 +135,23 @@ def redact(df: DataFrame, found: DataFrame, id_col: str = "doc_id", text_col: st
     text = F.col(text_col)
     keyed = df.withColumn("text_key", F.xxhash64(F.col(id_col), F.coalesce(text, F.lit(""))))
 
-    def step(state: Column, span: Column) -> Column:
-        kept = F.substring(text, state["at"] + 1, span["start"] - state["at"])
-        apart = (span["start"] > state["at"]) | (state["at"] == 0)
-        return F.struct(
-            F.greatest(state["at"], span["end"]).alias("at"),
-            F.when(apart, F.concat(state["out"], kept, F.lit(mark))).otherwise(state["out"]).alias("out"),
-        )
+    def step(at: Column, span: Column) -> Column:
+        apart = (span["start"] > at) | (at == 0)
+        gap = F.struct(at.alias("from"), span["start"].alias("to"))
+        return F.struct(F.greatest(at, span["end"]).alias("state"), F.filter(F.array(gap), lambda _: apart).alias("out"))
+
+    between = running(F.col("_spans"), F.lit(0), F.array().cast("array<struct<from:int,to:int>>"), step)
+
+    def texts(gaps: Column) -> Column:
+        """The text of each gap, cut out of the part of the text that holds them all."""
+        first = gaps[0]["from"]
+        part = F.substring(text, first + 1, F.element_at(gaps, -1)["to"] - first)
+        return with_value(part, lambda p: F.transform(gaps, lambda g: F.substring(p, g["from"] - first + 1, g["to"] - g["from"])))
 
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
-    cut = F.aggregate("_spans", start, step, lambda s: F.concat(s["out"], F.substring(text, s["at"] + 1, F.char_length(text))))
+    blocks = lambda gaps: F.transform(F.sequence(F.lit(0), F.floor((F.size(gaps) - 1) / RUN).cast("int")), lambda b: with_value(
+        F.slice(gaps, b * RUN + 1, F.lit(RUN)), texts
+    ))
+    rest = F.substring(text, F.array_max("_spans.end") + 1, F.char_length(text))
+    cut = F.array_join(F.concat(F.flatten(with_value(between, blocks)), F.array(rest)), mark)
     joined = keyed.join(rekeyed(spans, "text_key").hint("shuffle_hash"), "text_key", "left")
     return joined.withColumn(text_col, F.when(F.col("_spans").isNull(), text).otherwise(cut)).select(*df.columns)

@@ -82,6 +82,34 @@ def with_value(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), use), F.lit(0))
 
 
+#: Elements that :func:`running` works on at once.
+RUN = 256
+
+
+def running(items: Column, start: Column, nothing: Column, step: Callable[[Column, Column], Column]) -> Column:
+    """What ``step`` gives out for each element of an array, carrying a state along.
+
+    ``step(state, element)`` returns a struct of the next ``state`` and an array
+    ``out``; ``nothing`` is an empty array of that type. A plain aggregate would copy
+    all it has given out at every element; here that happens within blocks, so
+    the time grows in proportion to the array.
+    """
+    def carried(first: Column, parts: Column, empty: Column, use: Callable[[Column, Column], Column]) -> Column:
+        return F.aggregate(parts, F.struct(first.alias("state"), empty.alias("out")), lambda a, x: with_value(
+            use(a["state"], x), lambda r: F.struct(r["state"].alias("state"), F.concat(a["out"], r["out"]).alias("out"))
+        ))
+
+    def blocks(elements: Column) -> Column:
+        def block(state: Column, number: Column) -> Column:
+            done = carried(state, F.slice(elements, number * RUN + 1, F.lit(RUN)), nothing, step)
+            return with_value(done, lambda r: F.struct(r["state"].alias("state"), F.array(r["out"]).alias("out")))
+
+        numbers = F.sequence(F.lit(0), F.floor((F.size(elements) - 1) / RUN).cast("int"))
+        return F.flatten(carried(start, numbers, F.slice(F.array(nothing), 2, 1), block)["out"])
+
+    return with_value(items, lambda elements: F.when(F.size(elements) > 0, blocks(elements)).otherwise(nothing))
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """The smallest node that each linked node can reach.
 

@@ -122,23 +122,23 @@ def test_short_sentences_that_end_a_passage_are_cut(spark):
     assert found == {1: rows[0][1], 2: "Another page has its own last words."}
 
 
-def test_contained_items_equal_brute_force(spark, root_small, odd):
+def test_contained_items_equal_brute_force(spark, root_small, odd, monkeypatch):
     docs = spark.read.parquet(os.path.join(root_small, "documents.parquet")).select("doc_id", "text").union(odd.select("doc_id", "text"))
     items = spark.read.parquet(os.path.join(root_small, "benchmark.parquet")).select("item_id", "text")
-    extra = [(900, None), (901, ""), (902, "One, two!"), (903, "the river ran high after the storm"), (903, "the river ran high after the storm and fell")]
+    extra = [(900, None), (901, ""), (902, "One, two!"), (904, "Old bridge was closed"), (905, "storm"), (903, "the river ran high after the storm"), (903, "the river ran high after the storm and fell")]
     items = items.union(spark.createDataFrame(extra, items.schema))
 
-    def shingles(text):
+    def shingles(text, lengths=(5,)):
         words = [w for w in re.split(r"[\W_]+", (text or "").lower()) if w]
-        return {tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
+        return {tuple(words[i : i + n]) for n in lengths for i in range(max(1, len(words) - n + 1))} if words else set()
 
     wanted = Counter()
     known = [(r.item_id, shingles(r.text)) for r in items.collect()]
     for row in docs.collect():
-        held = shingles(row.text)
+        held = shingles(row.text, range(1, 6))
         wanted.update((row.doc_id, item) for item, own in known if own and len(own & held) / len(own) >= 0.8)
-    found = contamination.find_contained(docs, items).collect()
-    assert {(r.doc_id, r.item_id) for r in found} >= {k for k in wanted if k[1] != 902}
-    assert {(r.doc_id, r.item_id) for r in found} <= set(wanted) | {(6, 902)}
+    for sent in (contamination.SENT_BYTES, 0):
+        monkeypatch.setattr(contamination, "SENT_BYTES", sent)
+        assert Counter((r.doc_id, r.item_id) for r in contamination.find_contained(docs, items).collect()) == wanted
     assert contamination.find_contained(docs, items.limit(0)).count() == contamination.find_contained(docs.limit(0), items).count() == 0
     assert jobs.contaminated_documents(spark, root_small).count() > 0
