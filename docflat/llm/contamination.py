@@ -79,11 +79,11 @@ def find_contained(
     hashes = docs.select(key.alias("_key"), F.explode_outer(held).alias("_hash"))
     met = hashes.join(sent(prepared.select("_item", F.explode("_minima").alias("_hash"))), "_hash")
     candidates = checkpointed(met.select("_key", "_item").distinct())
-    texts = docs.select(F.col(id_col), key.alias("_key"), F.col(text_col).alias("_text"))
+    texts = docs.select(F.col(id_col).alias("_id"), key.alias("_key"), F.col(text_col).alias("_text"))
     # The candidates are the small side: the texts are dealt out once and never sorted.
     spaced = F.concat(F.lit(" "), F.array_join(words(F.col("_text")), " "), F.lit(" "))
     texts = texts.join(candidates.hint("shuffle_hash"), "_key")
     checked = texts.join(sent(prepared.select("_item", "_shingles")), "_item")
     inside = with_value(spaced, lambda t: F.size(F.filter("_shingles", lambda s: F.contains(t, F.concat(F.lit(" "), s, F.lit(" "))))))
-    found = checked.select(id_col, F.col("_item").alias(item_col), (inside / F.size("_shingles")).alias("containment"))
+    found = checked.select(F.col("_id").alias(id_col), F.col("_item").alias(item_col), (inside / F.size("_shingles")).alias("containment"))
     return found.where(F.col("containment") >= share)
