@@ -41,19 +41,23 @@ def _by_element(text: Column, kind: StructType) -> Column:
     return _once(F.from_json(text, shallow), lambda row: F.when(row.isNotNull(), F.struct(*(field(row, f) for f in kind))))
 
 
-def typed_document(text: Column | str, ddl: str, flagged: bool = False) -> Column:
+def typed_document(text: Column | str, ddl: str, flagged: bool = False, careful: bool = True) -> Column:
     """A document's text as the struct that ``ddl`` declares, keeping every good array element.
 
     With ``flagged`` the result is a struct of that ``doc`` and ``mistyped``, which
     tells whether some value has another type than declared or the text is malformed.
+    Where only that and the document's own fields count, pass ``careful`` false: arrays
+    with an odd element are then null, and Spark has far less to plan.
     """
     text = F.col(text) if isinstance(text, str) else text
     parsed = F.from_json(text, with_corrupt_column(ddl), {"columnNameOfCorruptRecord": CORRUPT_COLUMN})
-    careful = _by_element(text, StructType.fromDDL(compact(ddl)))
+    by_element = _by_element(text, StructType.fromDDL(compact(ddl))) if careful else None
 
     def typed(doc: Column) -> Column:
         clean = doc.getField(CORRUPT_COLUMN).isNull()
-        value = F.when(clean, doc.dropFields(CORRUPT_COLUMN)).otherwise(careful)
+        value = doc.dropFields(CORRUPT_COLUMN)
+        if careful:
+            value = F.when(clean, value).otherwise(by_element)
         return F.struct(value.alias("doc"), (~clean).alias("mistyped")) if flagged else value
 
     return _once(parsed, typed)

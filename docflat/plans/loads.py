@@ -133,7 +133,7 @@ def full_load(
 def load_lines(lines: DataFrame, collection: Collection, target: str, jdbc: tables.Jdbc | None = None) -> DataFrame:
     """Load the current document of every valid id among export lines."""
     run_id = tables.new_run_id()
-    read = staged(lines, collection)
+    read = staged(lines, collection, texts=False)
     quarantine(read, target, run_id)
     current = versions.latest_per_document(read, ("row",))
     return load_documents(chosen_documents(read, current), collection, target, run_id, jdbc)
@@ -189,7 +189,7 @@ def incremental_load_lines(
     spark, run_id = lines.sparkSession, tables.new_run_id()
     known = commits.history(spark, target)
     run_time = run_time or dt.datetime.now(dt.timezone.utc)
-    read = staged(lines, collection)
+    read = staged(lines, collection, texts=False)
     quarantine(read, target, run_id)
     current = versions.latest_per_document(read, ("version", "line_no", "row"))
     documents = fresh_dir(spark, "load-actions")

@@ -80,7 +80,7 @@ def apply_micro_batch(
     if commits.has_loaded(known, stream, batch_id):
         return
     run_id = tables.new_run_id()
-    read = staged(batch, collection)
+    read = staged(batch, collection, texts=False)
     loads.quarantine(read, target, run_id)
     candidates = versions.latest_per_document(read, ("version", "exported_at", "line_no", "row"))
     chosen = loads.chosen_documents(read, newer_than_loaded(candidates, target))
