@@ -36,7 +36,7 @@ def work_dir(spark: SparkSession) -> str:
     """Shared folder for checkpoints and staged tables.
 
     Uses the cluster's ``spark.checkpoint.dir``. A session without one gets a
-    fresh folder in its SQL warehouse, which all executors share too.
+    fresh folder in its SQL warehouse; on a cluster that must be a shared folder.
     """
     sc = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
