@@ -3,8 +3,8 @@
 Filter directions form a random product code: the turned unit vector is cut
 into blocks, each block has random codewords, and a direction is one codeword
 per block. A vector passes the filters whose direction it exceeds by a common
-threshold. List decoding finds them without visiting the directions: only the
-best codewords of every block can add up to the threshold. Vectors that pass a
+threshold. List decoding finds nearly all without visiting the directions: it
+combines the best codewords of every block. Vectors that pass a
 common filter are compared in double precision.
 """
 
