@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-#: A language's sample: whole labelled texts up to this many, cut at this length.
+#: A language's sample: at most this many labelled texts, and none after those that reach this length together.
 SAMPLE_TEXTS = 40
 SAMPLE_CHARS = 30_000
 
@@ -24,8 +24,8 @@ _TOGETHER = 1_000_000
 _SPACE, _UNSEEN, _PAD = 0, 1, 2
 
 
-def suffix_automaton(text: list[int], symbols: int) -> np.ndarray:
-    """Next state by state and symbol, 0 being the start and -1 no such phrase."""
+def suffix_automaton(text: list[int]) -> list[dict[int, int]]:
+    """Next state by symbol for every state, 0 being the start."""
     after: list[dict[int, int]] = [{}]
     link, length, last = [-1], [0], 0
     for symbol in text:
@@ -50,10 +50,37 @@ def suffix_automaton(text: list[int], symbols: int) -> np.ndarray:
                 target = copy
             link[new] = target
         last = new
-    table = np.full((len(after), symbols), -1, np.int32)
-    for state, targets in enumerate(after):
-        table[state, list(targets)] = list(targets.values())
-    return table
+    return after
+
+
+def packed(after: list[dict[int, int]], symbols: int) -> tuple[np.ndarray, np.ndarray]:
+    """The transitions of all states in one array, and where each state's begin.
+
+    A state's transition by a symbol lies that many places after the state's own
+    begin, as (state << 32 | next state); the rows of different states interlock.
+    So the size follows the transitions there are, however many symbols exist.
+    """
+    places = 2 * sum(map(len, after)) + symbols
+    used, begins = bytearray(places + symbols), np.zeros(len(after), np.int32)
+    table = np.full(places + symbols, -1, np.int64)
+    for state in sorted((s for s, targets in enumerate(after) if len(targets) > 1), key=lambda s: -len(after[s])):
+        targets = after[state]
+        # Begins are spread by a hash of the state, and move on until all places are free.
+        begin = state * 2_654_435_761 % places
+        while any(used[begin + symbol] for symbol in targets):
+            begin = (begin + 1) % places
+        begins[state] = begin
+        for symbol, target in targets.items():
+            used[begin + symbol] = 1
+            table[begin + symbol] = state << 32 | target
+    single = [(state, *next(iter(targets.items()))) for state, targets in enumerate(after) if len(targets) == 1]
+    if single:
+        state, symbol, target = np.array(single, np.int64).T
+        # Begins may not be negative, so these fill the free places after the first row of symbols.
+        place = symbols + np.flatnonzero(np.frombuffer(used, np.uint8)[symbols:] == 0)[: len(single)]
+        begins[state] = place - symbol
+        table[place] = state << 32 | target
+    return table, begins
 
 
 class CrossParser:
@@ -62,23 +89,23 @@ class CrossParser:
     def __init__(self, samples: tuple[tuple[str, str], ...]):
         self.languages = [language for language, _ in samples]
         letters = sorted({c for _, text in samples for c in text.lower() if c.isalpha()})
-        self.symbol = np.fromiter((_UNSEEN if chr(c).isalpha() else _SPACE for c in range(0x110000)), np.uint16, 0x110000)
+        self.symbol = np.fromiter((_UNSEEN if chr(c).isalpha() else _SPACE for c in range(0x110000)), np.int32, 0x110000)
         self.symbol[[ord(c) for c in letters]] = np.arange(3, 3 + len(letters))
-        self.width, tables, self.starts, self.bits = 3 + len(letters), [], [], []
-        for _, text in samples:
-            own = self.symbols(text)
-            table = suffix_automaton(own.tolist(), self.width)
-            # A letter that no phrase begins with is a phrase alone: it leads to one more state.
-            first = np.where(table[0] < 0, len(table), table[0])
-            # Where a phrase ends the next one starts with the same letter: stored as its complement.
-            table = np.vstack([first, np.where(table[1:] < 0, ~first, table[1:]), ~first])
-            start = sum(map(len, tables))
-            table = np.where(table < 0, table - start, table + start)
-            table[:, _PAD] = np.arange(start, start + len(table))
-            tables.append(table)
+        states: list[dict[int, int]] = []
+        self.starts, self.bits = [], []
+        #: The state after a phrase's first letter, by language and symbol.
+        self.first = np.zeros((len(samples), 3 + len(letters)), np.int64)
+        for number, (_, text) in enumerate(samples):
+            own, start = self.symbols(text), len(states)
+            after = suffix_automaton(own.tolist())
+            # The start state gets no next ones, so that every letter after it begins a phrase.
+            # A letter that the sample lacks is a phrase alone and leads back to it.
+            self.first[number] = start
+            self.first[number, list(after[0])] = [start + target for target in after[0].values()]
+            states += [{}, *({symbol: start + target for symbol, target in targets.items()} for targets in after[1:])]
             self.starts.append(start)
             self.bits.append(np.log2(len(own) + 2))
-        self.table = np.concatenate(tables).astype(np.int32).ravel() if tables else None
+        self.table, self.begins = packed(states, 3 + len(letters)) if samples else (None, None)
 
     def symbols(self, text: str) -> np.ndarray:
         """Small letters as symbols; everything between them is one blank."""
@@ -93,12 +120,14 @@ class CrossParser:
         firsts = np.append(0, np.cumsum(blocks))
         for text, first in zip(texts, firsts):
             padded.reshape(-1)[first * _BLOCK : first * _BLOCK + len(text)] = text
-        state = np.repeat(np.array(self.starts, np.int32)[:, None], len(padded), axis=1)
-        ended = np.ones(state.shape, np.int32)
+        state = np.repeat(np.array(self.starts, np.int64)[:, None], len(padded), axis=1)
+        ended = np.zeros(state.shape, np.int32)
         for column in np.ascontiguousarray(padded.T):
-            following = self.table[state.astype(np.int64) * self.width + column]
-            ended += following < 0
-            state = following ^ (following >> 31)
+            found = self.table[self.begins[state] + column]
+            # Where a phrase ends the next one starts with the same letter.
+            new = (found >> 32 != state) & (column != _PAD)
+            ended += new
+            state = np.where(new, self.first[:, column], np.where(column != _PAD, found & 0xFFFFFFFF, state))
         return np.stack([ended[:, a:b].sum(axis=1) for a, b in zip(firsts, firsts[1:])])
 
     def predict(self, texts: list[str | None]) -> tuple[list[str], list[float]]:
@@ -137,18 +166,21 @@ def learn_samples(
     """A bounded sample of text for every language among the labelled rows.
 
     The rows are chosen by a hash of their id, so the same table gives the same
-    samples. Rows without a language or text are left out.
+    samples. Texts are taken whole; those longer than SAMPLE_CHARS come last, the
+    shortest first, for languages that have no others. Rows without an id, a
+    language or text are left out.
     """
-    usable = labelled.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull())
-    order = Window.partitionBy(lang_col).orderBy(F.xxhash64(id_col), id_col)
-    chosen = usable.select(lang_col, id_col).withColumn("_n", F.row_number().over(order)).where(F.col("_n") <= SAMPLE_TEXTS)
-    chosen = chosen.select(F.col(id_col).alias("_id"), "_n")
-    rows = usable.join(F.broadcast(chosen), F.col(id_col) == F.col("_id")).select(
-        F.col(lang_col).alias("lang"), "_n", F.left(text_col, F.lit(SAMPLE_CHARS)).alias("text")
-    )
+    usable = labelled.select(F.col(lang_col).alias("lang"), F.col(id_col).alias("_id"), F.col(text_col).alias("text")).dropna()
+    usable = usable.withColumn("_digest", F.xxhash64("text"))
+    sizes = usable.select("lang", "_id", "_digest", F.length("text").alias("_size"))
+    order = Window.partitionBy("lang").orderBy(F.greatest("_size", F.lit(SAMPLE_CHARS)), F.xxhash64("_id"), "_id", "_digest")
+    chosen = sizes.withColumn("_n", F.row_number().over(order)).where(F.col("_n") <= SAMPLE_TEXTS)
+    before = F.coalesce(F.sum("_size").over(Window.partitionBy("lang").orderBy("_n").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    chosen = chosen.withColumn("_before", before).where(F.col("_before") < SAMPLE_CHARS)
+    rows = usable.join(F.broadcast(chosen.select("lang", "_id", "_digest", "_n")), ["lang", "_id", "_digest"]).dropDuplicates(["lang", "_n"])
     texts: dict[str, str] = {}
-    for row in sorted(rows.collect(), key=lambda r: (r.lang, r._n, r.text)):
-        texts[row.lang] = (texts.get(row.lang, "") + " " + row.text)[:SAMPLE_CHARS]
+    for row in sorted(rows.collect(), key=lambda r: (r.lang, r._n)):
+        texts[row.lang] = (texts.get(row.lang, "") + " " + row.text).strip()
     return tuple(sorted((lang, text) for lang, text in texts.items() if any(map(str.isalpha, text))))
 
 
