@@ -92,59 +92,75 @@ def filters(vector: Column, codewords: int) -> Column:
     return passed(vector)
 
 
-def _compare(group: dict, least_cosine: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Of the vectors of one filter and one pair of parts: ids, links, smallest linked id.
+def _rows(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """All values of an array column, and where each row's begin and end."""
+    return column.flatten().to_numpy(), np.append(0, np.cumsum(np.diff(column.offsets.to_numpy())))
+
+
+def _compare(
+    units: np.ndarray, weights: np.ndarray, parts: np.ndarray | None, passed: np.ndarray, passing: np.ndarray, least_cosine: float
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Of the vectors of one filter and one pair of parts: the linked ones, their links, their smallest linked ones.
 
     Two vectors often pass several common filters; their link counts only where
-    the common filter with the lowest number is compared.
+    the common filter with the lowest number is compared. ``passed`` are the lower
+    filters that the vectors numbered in ``passing`` pass.
     """
-    ids, part, weights = group["id"], group["part"], group["weight"]
-    units = np.stack(group["vector"])
-    units = units / np.linalg.norm(units, axis=1, keepdims=True)
     linked = units @ units.T >= least_cosine
     np.fill_diagonal(linked, False)
-    if group["first"] != group["second"]:
-        linked &= part[:, None] != part[None, :]
+    if parts is not None:
+        linked &= parts[:, None] != parts[None, :]
+    if len(passed) and linked.any():
+        known, numbers = np.unique(passed, return_inverse=True)
+        passes = np.zeros((len(units), len(known)), np.float32)
+        passes[passing, numbers] = 1
+        linked &= passes @ passes.T == 0
     rows = np.flatnonzero(linked.any(axis=1))
     linked = linked[np.ix_(rows, rows)]
-    earlier = [[n for n in group["filters"][r] if n < group["number"]] for r in rows]
-    known, numbers = np.unique(np.concatenate([np.array(e, np.int64) for e in earlier] or [np.zeros(0, np.int64)]), return_inverse=True)
-    if len(known):
-        passes = np.zeros((len(rows), len(known)), np.float32)
-        passes[np.repeat(np.arange(len(rows)), [len(e) for e in earlier]), numbers] = 1
-        linked &= passes @ passes.T == 0
-    ids, weights, links = ids[rows], weights[rows], linked @ weights[rows] if len(rows) else np.zeros(0, np.int64)
-    roots = ids.copy()
+    roots = np.arange(len(rows))
     while len(rows):
-        near = np.minimum(roots, np.where(linked, roots[None, :], np.iinfo(np.int64).max).min(axis=1))
+        near = np.minimum(roots, np.where(linked, roots[None, :], len(rows)).min(axis=1))
         if (near == roots).all():
             break
         roots = near
-    return ids, links, roots
+    return rows, linked @ weights[rows], rows[roots]
 
 
 def _compared(members: DataFrame, least_cosine: float) -> DataFrame:
-    """Links and a connected smaller vector, for each vector in each compared group."""
+    """Links and a connected other vector, for each vector in each compared group."""
+
+    def compare(batch: pa.RecordBatch, keys: np.ndarray, cuts: list[int]) -> pa.RecordBatch:
+        """The results of whole groups, which lie between the cuts."""
+        ids, weights, parts = (batch.column(c).to_numpy() for c in ("id", "weight", "part"))
+        (values, places), (filters, bounds) = _rows(batch.column("vector")), _rows(batch.column("filters"))
+        found = []
+        for start, end in zip(cuts, cuts[1:]):
+            number, first, second = keys[:, start]
+            units = values[places[start] : places[end]].reshape(end - start, -1)
+            units = units / np.linalg.norm(units, axis=1, keepdims=True)
+            passed = filters[bounds[start] : bounds[end]]
+            passing = np.repeat(np.arange(end - start), np.diff(bounds[start : end + 1]))
+            lower = passed < number
+            rows, links, roots = _compare(
+                units, weights[start:end], None if first == second else parts[start:end], passed[lower], passing[lower], least_cosine
+            )
+            found.append((ids[start + rows], links, ids[start + roots]))
+        return pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*found)], names=["id", "links", "root"])
 
     def run(batches):
-        waiting: list[dict] = []
-
-        def finish():
-            rows = {k: [r[k] for r in waiting] for k in ("vector", "filters")}
-            rows |= {k: np.array([r[k] for r in waiting], np.int64) for k in ("id", "part", "weight")}
-            ids, links, roots = _compare(rows | {k: waiting[0][k] for k in ("number", "first", "second")}, least_cosine)
-            kept = links > 0
-            waiting.clear()
-            return pa.RecordBatch.from_arrays([pa.array(x[kept]) for x in (ids, links, roots)], names=["id", "links", "root"])
-
-        key = None
+        rest = None
         for batch in batches:
-            for row in batch.to_pylist():
-                if key != (key := (row["number"], row["first"], row["second"])) and waiting:
-                    yield finish()
-                waiting.append(row)
-        if waiting:
-            yield finish()
+            if not len(batch):
+                continue
+            batch = pa.concat_batches([rest, batch]) if rest else batch
+            keys = np.stack([batch.column(c).to_numpy() for c in ("number", "first", "second")])
+            cuts = [0, *(np.flatnonzero((keys[:, 1:] != keys[:, :-1]).any(axis=0)) + 1).tolist()]
+            if len(cuts) > 1:
+                yield compare(batch, keys, cuts)
+            # The last group may go on in the next batch.
+            rest = batch.slice(cuts[-1])
+        if rest:
+            yield compare(rest, np.stack([rest.column(c).to_numpy() for c in ("number", "first", "second")]), [0, len(rest)])
 
     return members.mapInArrow(run, "id bigint, links bigint, root bigint")
 
@@ -174,7 +190,10 @@ def near_duplicates(
     codewords = max(16, round((PASSED * 20 * known.count()) ** (1 / BLOCKS)))
     vectors = checkpointed(known.select("id", "weight", "vector", filters(F.col("vector"), codewords).alias("filters")))
     passed = vectors.select("id", F.explode("filters").alias("number"))
-    shared = passed.groupBy("number").count().where("count > 1")
+    # Close vectors pass the same filters. Of filters with equal members the lowest compares them all.
+    shared = passed.groupBy("number").agg(
+        F.count("*").alias("count"), F.bit_xor("id").alias("set"), F.bit_xor(F.xxhash64("id")).alias("check")
+    ).where("count > 1").groupBy("count", "set", "check").agg(F.min("number").alias("number"))
     shared = shared.select("number", F.ceil(F.col("count") / TOGETHER).cast("int").alias("parts"))
     members = passed.join(rekeyed(shared, "number"), "number").withColumn("part", F.pmod(F.xxhash64("id"), F.col("parts")).cast("int"))
     members = members.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).select(
