@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docflat.config import fresh_dir
-from docflat.llm.shared import rekeyed
+from docflat.llm.shared import checkpointed, rekeyed
 
 #: A run has at least this many whole sentences and words,
 LEAST_SENTENCES = 2
@@ -30,8 +30,10 @@ LEAST_INSIDE = 30
 LONG_SENTENCE = 16
 #: One word in so many ends a part of a long sentence, as commas do; a power of two.
 PART_WORDS = 8
-#: Bits of the filter that spares runs without a copy the shuffles.
+#: Bits of the filter that spares runs without a copy the shuffles,
 FILTER_BITS = 1 << 26
+#: and how many of them each repeated run needs for the filter to be worth it.
+BITS_EACH = 8
 
 # Sentences end at line breaks and after closing punctuation that white space follows.
 SENTENCE_ENDS = re.compile(r"(?<=[.!?…])\s+|\s*\n\s*|(?<=[。！？])")
@@ -146,9 +148,11 @@ def _with_copies(found: DataFrame) -> DataFrame:
     """The runs that occur more than once, and few others.
 
     Only hashes are shuffled to count them. Those that repeat set bits of a
-    filter of fixed size; the more there are, the more other runs pass too.
+    filter of fixed size. If there are too many for it, a join finds their runs.
     """
-    repeated = found.groupBy("run").count().where("count > 1")
+    repeated = checkpointed(found.groupBy("run").count().where("count > 1").select("run"))
+    if repeated.count() * BITS_EACH > FILTER_BITS:
+        return found.join(rekeyed(repeated, "run"), "run", "left_semi").select(found.columns)
     bit = F.pmod("run", F.lit(FILTER_BITS))
     rows = repeated.groupBy(F.shiftright(bit, 6).alias("word")).agg(
         F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(bit, F.lit(64)).cast("int"))).alias("bits")
@@ -212,10 +216,12 @@ def remove_repeated(
     later = found.join(rekeyed(firsts, "run"), "run").where(place != F.col("first"))
     covered = later.select("key", F.col("first.id").alias("first"), F.explode(F.sequence("start", F.expr("start + length - 1"))).alias("n"))
     gone = covered.groupBy("key").agg(F.collect_set("n").alias("_gone"), F.array_sort(F.collect_set("first")).alias("first_ids"))
-    joined = df.drop("n_removed", "first_ids").withColumn("_key", key).join(
-        gone.withColumnRenamed("key", "_key").hint("shuffle_hash"), "_key", "left"
+    # Longer than any column's name, so that no column of the caller is lost.
+    own_key, own_gone = (name.ljust(1 + max(map(len, df.columns)), "_") for name in ("_key", "_gone"))
+    joined = df.drop("n_removed", "first_ids").withColumn(own_key, key).join(
+        gone.withColumnsRenamed({"key": own_key, "_gone": own_gone}).hint("shuffle_hash"), own_key, "left"
     )
     return joined.withColumns({
-        text_col: _without(F.col(text_col), F.col("_gone")), "n_removed": F.coalesce(F.size("_gone"), F.lit(0)),
+        text_col: _without(F.col(text_col), F.col(own_gone)), "n_removed": F.coalesce(F.size(own_gone), F.lit(0)),
         "first_ids": F.coalesce("first_ids", F.array()),
-    }).drop("_key", "_gone")
+    }).drop(own_key, own_gone)

@@ -100,6 +100,16 @@ def test_repeated_passages_stay_once(spark):
         assert "".join(sentence_spans.sentences(text)) == text
 
 
+def test_a_join_finds_more_repeats_than_the_filter_holds(spark, monkeypatch):
+    notice = "This notice stands on every page of the site. It has a second sentence that makes it long enough to be found again. "
+    docs = spark.createDataFrame([(i, f"{notice}Page {i} ends.", f"k{i}") for i in range(5)], "doc_id long, text string, _key string")
+    filtered = sorted(sentence_spans.remove_repeated(docs).collect())
+    assert [(r.text, r._key) for r in filtered[1:]] == [(f"Page {i} ends.", f"k{i}") for i in range(1, 5)]
+    monkeypatch.setattr(sentence_spans, "BITS_EACH", sentence_spans.FILTER_BITS + 1)
+    assert sorted(sentence_spans.remove_repeated(docs).collect()) == filtered
+    assert sentence_spans.remove_repeated(docs.limit(0)).count() == 0
+
+
 def test_repeats_inside_long_sentences_are_cut(spark):
     rng = np.random.default_rng(3)
     words = lambda n: " ".join("".join(rng.choice(list("abcdefghij"), 6)) for _ in range(n))
