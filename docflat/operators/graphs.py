@@ -16,6 +16,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+#: Rounds of a closure after which its found pairs are written together again.
+MERGE_ROUNDS = 16
+
+
 def _cut(df: DataFrame) -> DataFrame:
     """Materialise and cut lineage with a reliable checkpoint."""
     return df.checkpoint(eager=True)
@@ -43,7 +47,9 @@ def transitive_closure(edges: DataFrame, groups: Sequence[str], src: str, dst: s
     Breadth-first: round ``k`` extends the pairs first reached in round
     ``k - 1`` by one edge and keeps the pairs not reached before, so each
     pair's first round is its shortest chain. A node on a cycle reaches
-    itself. Rounds stop when no new pair appears.
+    itself. Rounds stop when no new pair appears. A round writes its new pairs
+    only; all found ones are merged every MERGE_ROUNDS rounds, so that long
+    chains do not make long plans.
     """
     keys = list(groups)
     e = edges.where(F.col(src).isNotNull() & F.col(dst).isNotNull()).select(
@@ -60,7 +66,9 @@ def transitive_closure(edges: DataFrame, groups: Sequence[str], src: str, dst: s
         extended = frontier.join(hop, cond).select(*keys, "_from", F.col("_b").alias("_to")).distinct()
         new = extended.join(reached, [*keys, "_from", "_to"], "left_anti").withColumn("steps", F.lit(step))
         new = _cut(new)
-        reached = _cut(reached.unionByName(new))
+        reached = reached.unionByName(new)
+        if step % MERGE_ROUNDS == 0:
+            reached = _cut(reached)
         frontier = new
     return reached
 

@@ -13,6 +13,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from docflat.operators import graphs
 from docflat.plans import jobs
 
 
@@ -133,6 +134,15 @@ def bfs_pairs(edges):
     return out
 
 
+def test_closure_of_a_long_chain_and_a_loop(spark, monkeypatch):
+    monkeypatch.setattr(graphs, "MERGE_ROUNDS", 3)
+    edges = [("a", i, i + 1) for i in range(7)] + [("b", 1, 2), ("b", 2, 1), (None, 5, 6), ("b", 3, None)]
+    found = graphs.transitive_closure(spark.createDataFrame(edges, "form string, x int, y int"), ["form"], "x", "y").collect()
+    expected = {("a", i, j, j - i) for i in range(8) for j in range(i + 1, 8)}
+    expected |= {("b", 1, 2, 1), ("b", 2, 1, 1), ("b", 1, 1, 2), ("b", 2, 2, 2), (None, 5, 6, 1)}
+    assert len(found) == len(expected) and set(map(tuple, found)) == expected
+
+
 def test_skip_logic_reachability(spark, root):
     edges = jobs.skip_logic_edges(spark, root).toPandas().dropna(subset=["to_question_pos"])
     want = []
