@@ -46,3 +46,8 @@ def aggregated_columns(df: DataFrame) -> str:
     """The aggregation steps of the optimised plan as text, which name every column they move."""
     plan = df._jdf.queryExecution().optimizedPlan().toString()
     return "\n".join(line for line in plan.split("\n") if "Aggregate [" in line)
+
+
+def planned_size(df: DataFrame) -> int:
+    """The bytes that Spark expects of a table when it chooses how to join it."""
+    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

@@ -1,9 +1,11 @@
 """What the plans move: reports on header fields must not shuffle document texts."""
 
 import pytest
+from pyspark.sql import functions as F
 
+from docflat.operators import forms, submissions
 from docflat.plans import jobs
-from tests.helpers import aggregated_columns
+from tests.helpers import aggregated_columns, lines, planned_size
 
 HEADER_REPORTS = {
     "submissions_per_form_day": jobs.submissions_per_form_day,
@@ -28,3 +30,11 @@ def test_input_partitions_setting(spark, root_tiny):
     session = spark.newSession()
     session.conf.set("spark.docflat.input.partitions", "5")
     assert jobs.scan_submissions(session, root_tiny).rdd.getNumPartitions() == 5
+
+
+@pytest.mark.parametrize("table", [submissions.submission_table, forms.form_table])
+def test_tables_count_as_large_as_their_documents(spark, table):
+    """Joins broadcast what counts as small, through the driver."""
+    current = lines(spark, [{}], "any").withColumn("doc_id", F.lit("a"))
+    name = "submission_answer" if table is submissions.submission_table else "form_range_rule"
+    assert planned_size(table(current, name)) > planned_size(current) / 8
