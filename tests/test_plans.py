@@ -38,3 +38,9 @@ def test_tables_count_as_large_as_their_documents(spark, table):
     current = lines(spark, [{}], "any").withColumn("doc_id", F.lit("a"))
     name = "submission_answer" if table is submissions.submission_table else "form_range_rule"
     assert planned_size(table(current, name)) > planned_size(current) / 8
+
+
+def test_answered_questions_count_as_large_as_their_documents(spark):
+    current = lines(spark, [{}], "any").withColumn("doc_id", F.lit("a"))
+    parsed = submissions.parse_submissions(current, arrays=("question", "answer"))
+    assert planned_size(submissions.answered_questions(parsed)) > planned_size(current) / 8
