@@ -44,3 +44,8 @@ def test_answered_questions_count_as_large_as_their_documents(spark):
     current = lines(spark, [{}], "any").withColumn("doc_id", F.lit("a"))
     parsed = submissions.parse_submissions(current, arrays=("question", "answer"))
     assert planned_size(submissions.answered_questions(parsed)) > planned_size(current) / 8
+
+
+@pytest.mark.parametrize("job", [jobs.form_codebook])
+def test_answers_read_several_times_are_parsed_once(spark, root_tiny, job):
+    assert any("/answers-" in path for path in job(spark, root_tiny).inputFiles())
