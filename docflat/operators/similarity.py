@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from docflat.config import fresh_dir
 from docflat.functions import columns as C
 
 
@@ -34,10 +35,14 @@ def near_duplicates(answers: DataFrame, threshold: float = 0.9, bands: int = 10,
     """Pairs ``submission_a < submission_b`` of one form with Jaccard similarity >= threshold.
 
     Submissions with equal answer sets are matched as one set, however many
-    there are; each pair of sets then stands for all pairs of its submissions.
+    there are; each pair of sets then stands for all pairs of its submissions. The
+    sets are read several times and kept in the work folder, so answers are read once.
     """
     sets = answer_sets(answers).where(F.col("form_unique_id").isNotNull())
     sets = sets.withColumn("set_id", F.sha2(F.array_join("tokens", ",").cast("binary"), 256))
+    kept = fresh_dir(answers.sparkSession, "answer-sets")
+    sets.write.parquet(kept)
+    sets = answers.sparkSession.read.schema(sets.schema).parquet(kept)
     members = sets.select("form_unique_id", "set_id", "submission_id")
     distinct = sets.groupBy("form_unique_id", "set_id").agg(F.first("tokens").alias("tokens"))
 

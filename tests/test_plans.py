@@ -49,3 +49,7 @@ def test_answered_questions_count_as_large_as_their_documents(spark):
 @pytest.mark.parametrize("job", [jobs.form_codebook, jobs.surveyor_answer_deviation])
 def test_answers_read_several_times_are_parsed_once(spark, root_tiny, job):
     assert any("/answers-" in path for path in job(spark, root_tiny).inputFiles())
+
+
+def test_near_duplicates_read_answers_once(spark, root_tiny):
+    assert any("/answer-sets-" in path for path in jobs.near_duplicate_submissions(spark, root_tiny).inputFiles())
