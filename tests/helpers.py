@@ -51,3 +51,8 @@ def aggregated_columns(df: DataFrame) -> str:
 def planned_size(df: DataFrame) -> int:
     """The bytes that Spark expects of a table when it chooses how to join it."""
     return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def physical_plan(df: DataFrame) -> str:
+    """The steps that Spark runs, as text."""
+    return df._jdf.queryExecution().executedPlan().toString()

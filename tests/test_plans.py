@@ -4,8 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from docflat.operators import forms, submissions
-from docflat.plans import jobs
-from tests.helpers import aggregated_columns, lines, planned_size
+from docflat.plans import jobs, loads
+from tests.helpers import aggregated_columns, lines, physical_plan, planned_size
 
 HEADER_REPORTS = {
     "submissions_per_form_day": jobs.submissions_per_form_day,
@@ -53,3 +53,16 @@ def test_answers_read_several_times_are_parsed_once(spark, root_tiny, job):
 
 def test_near_duplicates_read_answers_once(spark, root_tiny):
     assert any("/answer-sets-" in path for path in jobs.near_duplicate_submissions(spark, root_tiny).inputFiles())
+
+
+def test_chosen_documents_are_not_shuffled(spark, tmp_path):
+    rows = [0, 1, 7, 8, 32767, 32768, 32769, (1 << 33), (1 << 33) + 5, (5 << 33) + 40000]
+    table = spark.createDataFrame([(r, f"d{r}") for r in rows], "row bigint, doc string")
+    table.write.parquet(f"{tmp_path}/lines")
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for documents of any size
+    staged = session.read.parquet(f"{tmp_path}/lines")
+    for chosen in (rows[::2], rows[1::2], rows, []):
+        found = loads.chosen_documents(staged, session.createDataFrame([(r,) for r in chosen], "row bigint"))
+        assert sorted(r.row for r in found.collect()) == chosen
+        assert "SortMergeJoin" not in physical_plan(found)
