@@ -12,6 +12,7 @@ from docflat.functions import columns as C
 from docflat.functions.parsing import with_document
 from docflat.functions.schemas import FORM_DDL, SUBMISSION_DDL
 from docflat.operators.versions import current_documents
+from docflat.sources.exports import envelope_lines
 
 
 def lookup_by_id(
@@ -39,10 +40,14 @@ def first_document(spark: SparkSession, root: str, collection: Collection) -> Da
     """The current document with the smallest id (code-point order); no row if empty.
 
     Strings compare by UTF-8 bytes in Spark, which orders code points the
-    same way. The min is a partial aggregate, so only one row per task moves.
+    same way. The min is a partial aggregate over all lines, so only one row per task moves:
+    the smallest id with its greatest version, by the order of :func:`docflat.operators.versions.version_rank_key`.
     """
-    current = current_documents(spark, root, collection)
-    first = current.agg(F.min_by(F.struct("doc_id", "line_no", "raw_json"), F.col("doc_id")).alias("d"))
+    greatest_first = [
+        part for rank in (F.unix_micros("version"), F.unix_micros("exported_at"), F.col("line_no")) for part in (rank.isNull(), -rank)
+    ]
+    valid = F.when(F.col("valid"), F.struct("doc_id", *greatest_first))
+    first = envelope_lines(spark, root, collection).agg(F.min_by(F.struct("doc_id", "line_no", "raw_json"), valid).alias("d"))
     return first.where("d IS NOT NULL").select("d.doc_id", "d.line_no", "d.raw_json")
 
 

@@ -66,3 +66,7 @@ def test_chosen_documents_are_not_shuffled(spark, tmp_path):
         found = loads.chosen_documents(staged, session.createDataFrame([(r,) for r in chosen], "row bigint"))
         assert sorted(r.row for r in found.collect()) == chosen
         assert "SortMergeJoin" not in physical_plan(found)
+
+
+def test_first_document_shuffles_no_text_by_id(spark, root_tiny):
+    assert "hashpartitioning" not in physical_plan(jobs.first_submission(spark, root_tiny))
