@@ -46,7 +46,7 @@ def test_answered_questions_count_as_large_as_their_documents(spark):
     assert planned_size(submissions.answered_questions(parsed)) > planned_size(current) / 8
 
 
-@pytest.mark.parametrize("job", [jobs.form_codebook, jobs.surveyor_answer_deviation])
+@pytest.mark.parametrize("job", [jobs.form_codebook, jobs.surveyor_answer_deviation, jobs.partitioned_answer_export])
 def test_answers_read_several_times_are_parsed_once(spark, root_tiny, job):
     assert any("/answers-" in path for path in job(spark, root_tiny).inputFiles())
 
