@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from docflat.functions import columns as C
 from docflat.operators.quality import defining_questions
 from docflat.operators.stats import lower_quantiles
+from docflat.operators.unnest import unnest_inner
 
 
 def _given(answers: DataFrame) -> DataFrame:
@@ -60,25 +61,23 @@ def form_codebook(answers: DataFrame, meta: DataFrame, questions: DataFrame, opt
     )
 
 
-def dynamic_choice_lists(
-    sources: DataFrame, mappings: DataFrame, meta: DataFrame, sub_questions: DataFrame, answers: DataFrame
-) -> DataFrame:
+def dynamic_choice_lists(sources: DataFrame, mappings: DataFrame, parsed: DataFrame) -> DataFrame:
     """The values that forms offer as choices because other forms' submissions gave them.
 
-    ``sources`` and ``mappings`` are the forms' dynamic options, ``meta`` has each
-    submission's ``formId``. One row per mapping and value, with the submissions that give it.
+    ``sources`` and ``mappings`` are the forms' dynamic options, ``parsed`` holds the typed
+    submissions. One row per mapping and value, with the submissions that give it.
+    A submission's form, questions and answers come from the same document, so none of them are joined.
     """
     wanted = mappings.join(sources.select("form_id", "option_pos", F.col("formId").alias("source_form")), ["form_id", "option_pos"]).select(
         "form_id", "option_pos", "mapping_pos", "source_form", F.col("toOrder").alias("to_order"), C.order_int("fromOrder").alias("order")
     ).where("order IS NOT NULL AND source_form IS NOT NULL")
-    text = F.coalesce("value", "textValue")
-    given = answers.where(C.non_blank(text)).select("submission_id", "question_pos", C.stripped(text).alias("value"))
-    ordered = sub_questions.select("submission_id", "question_pos", C.order_int("order").alias("order")).where("order IS NOT NULL")
+    questions = unnest_inner(parsed, "s.question", "question_pos", "q", keep=["submission_id", F.col("s.formId").alias("source_form")])
+    ordered = questions.select("submission_id", "source_form", C.order_int("q.order").alias("order"), F.col("q.answer").alias("answer"))
+    asked = ordered.join(wanted.select("source_form", "order").distinct(), ["source_form", "order"], "left_semi")
+    text = F.coalesce("a.value", "a.textValue")
     offered = (
-        ordered.join(meta.select("submission_id", F.col("formId").alias("source_form")), "submission_id")
-        .join(wanted.select("source_form", "order").distinct(), ["source_form", "order"], "left_semi")
-        .join(given, ["submission_id", "question_pos"])
-        .select("source_form", "order", "value", "submission_id").distinct()
+        unnest_inner(asked, "answer", "answer_pos", "a", keep=["source_form", "order", "submission_id"]).where(C.non_blank(text))
+        .select("source_form", "order", C.stripped(text).alias("value"), "submission_id").distinct()
         .groupBy("source_form", "order", "value").agg(F.count("*").alias("submissions"))
     )
     return wanted.join(offered, ["source_form", "order"]).select(

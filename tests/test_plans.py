@@ -70,3 +70,7 @@ def test_chosen_documents_are_not_shuffled(spark, tmp_path):
 
 def test_first_document_shuffles_no_text_by_id(spark, root_tiny):
     assert "hashpartitioning" not in physical_plan(jobs.first_submission(spark, root_tiny))
+
+
+def test_dynamic_choices_read_submissions_once(spark, root_tiny):
+    assert physical_plan(jobs.dynamic_choice_lists(spark, root_tiny)).count("submission_exports") == 1
