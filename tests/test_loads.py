@@ -132,3 +132,14 @@ def test_incremental_run_writes_its_summary(spark):
     loads.incremental_load_lines(offered, SUBMISSIONS, spark.createDataFrame([], EMPTY_STATE), target)
     row = spark.read.parquet(f"{target}/{tables.RUN_SUMMARY}").collect()[0]
     assert (row["lines"], row["processed"], row["skipped"], row["errored"]) == (4, 2, 0, 2)
+
+
+def test_latest_line_by_version_then_text(spark, tmp_path):
+    day = [None, *(dt.datetime(2024, 1, d, tzinfo=dt.timezone.utc) for d in (1, 2))]
+    rows = [
+        (0, "a", day[1], "z", True), (1, "a", day[2], "b", True), (2, "a", day[2], "c", True), (3, "a", day[2], "c", False),
+        (4, "b", day[0], "y", True), (5, "b", day[0], "x", True), (6, "c", day[0], "z", True), (7, "c", day[1], "a", True),
+        (8, None, day[2], "z", False),
+    ]
+    spark.createDataFrame(rows, "row bigint, doc_id string, version timestamp, raw_json string, valid boolean").write.parquet(f"{tmp_path}/lines")
+    assert sorted(r.row for r in loads.latest_by_text(spark.read.parquet(f"{tmp_path}/lines")).collect()) == [2, 4, 7]
