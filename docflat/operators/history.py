@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from docflat.functions.parsing import with_document
+from docflat.functions.parsing import parsed_once, with_document
 from docflat.functions.schemas import FORM_DDL, SUBMISSION_DDL, with_arrays
 from docflat.operators.stats import with_previous
 
@@ -114,11 +114,13 @@ def answer_changes(submission_lines: DataFrame) -> DataFrame:
     given = F.flatten(F.transform(answered, lambda q: F.transform(q["answer"], lambda a: F.struct(
         q["_id"]["$oid"].alias("id"), F.coalesce(a["value"], a["textValue"]).alias("text")
     ))))
-    given = F.array_sort(F.filter(given, lambda g: g["text"].isNotNull()))
+    given = F.sort_array(F.filter(given, lambda g: g["text"].isNotNull()))
     given = F.coalesce(given, F.array().cast("array<struct<id:string,text:string>>"))
-    # Documents shrink to their answers before the later of equal versions is chosen.
-    versions = parsed.groupBy("doc_id", "version").agg(F.max_by(given, F.struct("exported_at", "line_no")).alias("given"))
-    pairs = with_previous(versions, "doc_id", "version", "doc_id", F.struct("version", "given"), "before")
+    # Documents shrink to their answers before any are sorted to choose the later of equal versions.
+    shrunk = parsed_once(parsed, given, "given")
+    versions = shrunk.groupBy("doc_id", "version").agg(F.max_by("given", F.struct("exported_at", "line_no")).alias("given"))
+    versions = versions.select("doc_id", "version", F.struct("version", "given").alias("now"))
+    pairs = with_previous(versions, "doc_id", "version", "doc_id", F.col("now"), "before").withColumn("given", F.col("now.given"))
     changed = pairs.where("before IS NOT NULL AND before.given != given").withColumn(
         "question_id", F.explode(F.array_distinct(F.transform(F.concat("before.given", "given"), lambda g: g["id"])))
     )

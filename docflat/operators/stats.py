@@ -91,9 +91,9 @@ def with_previous(df: DataFrame, key: str, at: str, tie: str, value: Column, nam
     and a day's first row looks back through a summary of one row per day.
     """
     day = F.coalesce(F.floor(F.unix_micros(at) / F.lit(86_400_000_000)).cast("bigint"), F.lit(-(1 << 62)))
-    rows = df.withColumns({"_day": day, "_value": value})
+    rows = df.withColumn("_day", day)
     in_day = Window.partitionBy(key, "_day").orderBy(at, tie)
-    days = rows.groupBy(key, "_day").agg(F.max_by("_value", F.struct(at, tie)).alias("_last"))
+    days = rows.groupBy(key, "_day").agg(F.max_by(value, F.struct(at, tie)).alias("_last"))
     days = days.select(key, "_day", F.lag("_last").over(Window.partitionBy(key).orderBy("_day")).alias("_earlier"))
-    joined = rows.withColumn("_today", F.lag("_value").over(in_day)).join(days, [key, "_day"])
-    return joined.withColumn(name, F.coalesce("_today", "_earlier")).drop("_day", "_value", "_today", "_earlier")
+    joined = rows.withColumn("_today", F.lag(value).over(in_day)).join(days, [key, "_day"])
+    return joined.withColumn(name, F.coalesce("_today", "_earlier")).drop("_day", "_today", "_earlier")

@@ -74,3 +74,8 @@ def test_first_document_shuffles_no_text_by_id(spark, root_tiny):
 
 def test_dynamic_choices_read_submissions_once(spark, root_tiny):
     assert physical_plan(jobs.dynamic_choice_lists(spark, root_tiny)).count("submission_exports") == 1
+
+
+def test_versions_are_compared_by_answers_alone(spark, root_tiny):
+    aggregated = aggregated_columns(jobs.answer_changes_between_versions(spark, root_tiny))
+    assert "given" in aggregated and "question" not in aggregated
