@@ -3,7 +3,8 @@
 import pytest
 from pyspark.sql import functions as F
 
-from docflat.operators import forms, submissions
+from docflat.config import SUBMISSIONS
+from docflat.operators import errors, forms, submissions
 from docflat.plans import jobs, loads
 from tests.helpers import aggregated_columns, lines, physical_plan, planned_size
 
@@ -79,3 +80,8 @@ def test_dynamic_choices_read_submissions_once(spark, root_tiny):
 def test_versions_are_compared_by_answers_alone(spark, root_tiny):
     aggregated = aggregated_columns(jobs.answer_changes_between_versions(spark, root_tiny))
     assert "given" in aggregated and "question" not in aggregated
+
+
+def test_texts_are_checked_once(spark):
+    plan = physical_plan(errors.classify_lines(lines(spark, [{}], SUBMISSIONS.label), SUBMISSIONS))
+    assert plan.count("lengthOfJsonArray") == 1
