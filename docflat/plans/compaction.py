@@ -8,16 +8,36 @@ it once readers have moved to the new one.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docflat.config import COLLECTIONS, path_exists, work_dir
+from docflat.config import COLLECTIONS, Collection, path_exists, work_dir
 from docflat.plans import loads
 from docflat.sinks import tables
 from docflat.sinks.erased import ERASED, erased_ids
 
+# Replaced documents that every task may hold in memory; beyond, rows are shuffled to find the current ones.
+HELD = 500_000
+
+
+def current_filter(spark: SparkSession, target: str, collection: Collection, latest: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """A filter that keeps the current rows of any table of a collection; ``latest`` has each document's last run.
+
+    Most rows are current as a rule, so it looks for the others. A run writes every document to the header table, which
+    therefore names all that later runs replaced; runs without a current document, or never committed, are not read.
+    """
+    key = [loads.document_key(collection), tables.RUN_COLUMN]
+    kept = latest.select(F.col("doc_id").alias(key[0]), tables.RUN_COLUMN)
+    live = F.col(tables.RUN_COLUMN).isin([r[0] for r in kept.select(tables.RUN_COLUMN).distinct().collect()])
+    header = spark.read.parquet(f"{target}/{loads.table_names(collection)[-1]}").where(live).select(*key)
+    replaced = header.join(kept, key, "left_anti").checkpoint()
+    if replaced.count() > HELD:
+        return lambda rows: rows.where(live).join(kept, key, "left_semi")
+    return lambda rows: rows.where(live).join(F.broadcast(replaced), key, "left_anti")
+
 
 def compact(spark: SparkSession, target: str, compacted: str) -> DataFrame:
     """Copy the current rows of all tables, the record of loads and the load state.
@@ -32,12 +52,11 @@ def compact(spark: SparkSession, target: str, compacted: str) -> DataFrame:
         latest = tables.committed_runs(spark, target).where(F.col("collection") == collection.name).checkpoint()
         if not path_exists(spark, f"{target}/{loads.table_names(collection)[-1]}"):
             continue
-        kept = latest.select(F.col("doc_id").alias(loads.document_key(collection)), tables.RUN_COLUMN)
+        only_current = current_filter(spark, target, collection, latest)
 
         def copy(name: str) -> tuple[str, int, int]:
             rows = spark.read.parquet(f"{target}/{name}")
-            current = rows.join(kept, kept.columns, "left_semi").drop(tables.RUN_COLUMN)
-            return name, rows.count(), tables.write_rows(current, compacted, name, run_id)
+            return name, rows.count(), tables.write_rows(only_current(rows).drop(tables.RUN_COLUMN), compacted, name, run_id)
 
         with ThreadPoolExecutor(loads.WRITE_THREADS) as pool:
             report += pool.map(copy, loads.table_names(collection))

@@ -152,3 +152,32 @@ def test_form_loads_compact_alone(spark):
     loads.load_lines(lines(spark, [{"_id": oid("f1")}], FORMS.label), FORMS, target)
     report = compaction.compact(spark, target, f"{target}-compacted").collect()
     assert {r.destination_table for r in report} == set(loads.table_names(FORMS))
+
+
+@pytest.mark.parametrize("held", [0, 500_000])
+def test_compaction_drops_replaced_and_uncommitted_rows(spark, monkeypatch, held):
+    """Few replaced documents are looked up in every task, so that tables are not shuffled; many are joined."""
+    monkeypatch.setattr(compaction, "HELD", held, raising=False)
+    target = tempfile.mkdtemp(prefix="target-")
+    loads.load_lines(offered(spark, submission("s", 1, 3), submission("t", 1, 2)), SUBMISSIONS, target)
+    loads.load_lines(offered(spark, submission("s", 2, 1)), SUBMISSIONS, target)
+    with monkeypatch.context() as patch:  # stops before its commit
+        patch.setattr(tables, "commit_run", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            loads.load_lines(offered(spark, submission("t", 3, 5), submission("u", 3, 5)), SUBMISSIONS, target)
+    plans, write = {}, tables.write_rows
+
+    def written(rows, to, name, *others):
+        plans[name] = rows._jdf.queryExecution().executedPlan().toString()
+        return write(rows, to, name, *others)
+
+    monkeypatch.setattr(tables, "write_rows", written)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if every table were large
+    try:
+        report = compaction.compact(spark, target, compacted := f"{target}-compacted").collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert {r.destination_table: (r.rows_before, r.rows_after) for r in report}["submission_answer"] == (16, 3)
+    assert answers(spark, compacted) == {"s": 1, "t": 2}
+    assert ("SortMergeJoin" in plans["submission_answer"]) == (held == 0)
